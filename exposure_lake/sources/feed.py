@@ -12,10 +12,13 @@ native expressions evaluated in one projection; nothing leaves the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from exposure_lake.functions.barrier import computed_once
 from exposure_lake.schema import (
     ASSET, CORRELATION, DISPOSITION, EVIDENCE, OFFICE, OWNER, RESOURCE, SCANNER, SERVICE, VECTOR,
 )
@@ -60,112 +63,98 @@ MODEL = {
 ALIASES = {"@timestamp": "timestamp", "class": "class_"}
 
 _ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-_INT_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
+# How ``schema_of_variant`` spells each JSON value type the model accepts.
+_INT = r"(?:TINYINT|SMALLINT|INT|BIGINT)"
+_TYPE_RE = {
+    "str": "STRING", "ts": "STRING", "bool": "BOOLEAN", "int": _INT,
+    "num": r"(?:TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))",
+    "strs": r"ARRAY<(?:STRING|VOID)>",
+}
 
-def _path(parts: list[str]) -> str:
-    return "$" + "".join("['" + p + "']" for p in parts)
 
+def _key_re(key: str) -> str:
+    plain = key.replace("_", "").isalnum()
+    return re.escape(key if plain else f"`{key}`")
 
-def _at(v: Column, parts: list[str]) -> Column:
-    """The member at ``parts`` below ``v`` as a variant, read with one flat lookup."""
-    return F.try_variant_get(v, _path(parts), "variant")
 
+def _shape_re(spec: dict) -> str:
+    """Regex of every ``schema_of_variant`` string an object of ``spec`` may have.
 
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+    Variant objects list their keys in byte order, so the accepted shapes form a
+    regular language: each declared key in order, optional or required, with
+    its accepted types (``VOID`` is a JSON null, allowed for optional keys).
+    Aliased spellings are both optional here and checked for exactly-one apart.
+    """
+    fields = []
+    for key, entry in spec.items():
+        fields.append((key, entry))
+        if key in ALIASES:
+            fields.append((ALIASES[key], entry))
+    parts = []
+    for key, entry in sorted(fields, key=lambda kv: kv[0].encode()):
+        kind, required = entry[0], entry[1]
+        if kind == "obj":
+            t = _shape_re(entry[2])
+        elif kind == "objs":
+            t = r"ARRAY<(?:VOID|" + _shape_re(entry[2]) + ")>"
+        else:
+            t = _TYPE_RE[kind]
+        aliased = key in ALIASES or key in ALIASES.values()
+        if required and not aliased:
+            parts.append(f"(?:, )?{_key_re(key)}: {t}")
+        elif aliased:
+            parts.append(f"(?:(?:, )?{_key_re(key)}: {t})?")
+        else:
+            parts.append(f"(?:(?:, )?{_key_re(key)}: (?:{t}|VOID))?")
+    return "OBJECT<" + "".join(parts) + ">"
 
 
-def _ts_ok(v: Column) -> Column:
-    text = F.try_variant_get(v, "$", "string")
-    return (_type(v) == "STRING") & text.rlike(_ISO) & F.try_to_timestamp(text).isNotNull()
+SHAPE_RE = "^" + _shape_re(MODEL) + "$"
 
+# Members whose values need more than their JSON type: ISO-8601 times, and
+# lists that must not hold a null element.
+_TIME_PATHS = ["$['event']['created']", "$['event']['ingested']", "$['exposure']['first_seen']",
+               "$['exposure']['last_seen']"]
+_LIST_PATHS = ["$['event']['category']", "$['event']['type']", "$['target']['asset']['ip']",
+               "$['exposure']['data_class']", "$['evidence']"]
+_REQUIRED = [("schema_version",), ("event", "id"), ("event", "kind"), ("event", "category"), ("event", "type"),
+             ("event", "action"), ("event", "severity"), ("office", "id"), ("office", "name"), ("scanner", "id"),
+             ("scanner", "type"), ("target", "asset", "id"), ("exposure", "id"), ("exposure", "status"),
+             ("exposure", "vector", "transport"), ("exposure", "vector", "protocol")]
 
-def _scalar_ok(t: Column, member: Column, kind: str) -> Column:
-    if kind == "str":
-        return t == "STRING"
-    if kind == "int":
-        return t.isin(*_INT_TYPES)
-    if kind == "num":
-        return t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-    if kind == "bool":
-        return t == "BOOLEAN"
-    if kind == "ts":
-        return _ts_ok(member)
-    if kind == "strs":
-        arr = F.try_variant_get(member, "$", "array<variant>")
-        return t.startswith("ARRAY") & F.forall(arr, lambda x: _type(x) == "STRING")
-    raise ValueError(kind)
 
+def _path(parts) -> str:
+    return "$" + "".join("['" + p + "']" for p in parts)
 
-def _keys_ok(obj: Column, spec: dict) -> Column:
-    allowed = list(spec) + [ALIASES[k] for k in spec if k in ALIASES]
-    keys = F.json_object_keys(F.to_json(obj))
-    return F.coalesce(F.size(F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))) == 0, F.lit(False))
 
+def _time_ok(text: Column) -> Column:
+    return text.isNull() | (text.rlike(_ISO) & F.try_to_timestamp(text).isNotNull())
 
-def _element_ok(x: Column, spec: dict) -> Column:
-    """Checks of one array element object (used for evidence items)."""
-    ok = _type(x).startswith("OBJECT") & _keys_ok(x, spec)
-    for key, entry in spec.items():
-        kind, required = entry[0], entry[1]
-        member = _at(x, [key])
-        t = _type(member)
-        present = F.coalesce(member.isNotNull() & (t != "VOID"), F.lit(False))
-        if kind == "obj":
-            good = t.startswith("OBJECT") & _element_ok(member, entry[2])
-        else:
-            good = _scalar_ok(t, member, kind)
-        ok = ok & ((present & good) if required else (~present | good))
-    return F.coalesce(ok, F.lit(False))
 
+def _present(v: Column, path: str) -> Column:
+    m = F.try_variant_get(v, path, "variant")
+    return m.isNotNull() & ~F.is_variant_null(m)
 
-def _object_ok(v: Column, spec: dict, parts: list[str], errors: list[Column], gate: Column) -> Column:
-    """Checks for the object at ``parts`` (present where ``gate``): keys, required members, types.
 
-    Every member is looked up by its full path from the payload root, so the
-    expression stays flat however deep the model nests. ``errors`` collects one
-    message per failed rule.
-    """
-    where = ".".join(parts) or "event"
-    obj = _at(v, parts) if parts else v
-    keys_ok = _keys_ok(obj, spec)
-    oks = [~gate | keys_ok]
-    errors.append(F.when(gate & ~keys_ok, F.lit(f"unknown key in {where}")))
-    for key, entry in spec.items():
-        kind, required = entry[0], entry[1]
-        path = ".".join(parts + [key])
-        member = _at(v, parts + [key])
-        if key in ALIASES:
-            alt = _at(v, parts + [ALIASES[key]])
-            both = member.isNotNull() & alt.isNotNull()
-            oks.append(~(gate & both))
-            errors.append(F.when(gate & both, F.lit(f"both {key} and {ALIASES[key]} in {where}")))
-            member = F.coalesce(member, alt)
-        t = _type(member)
-        present = F.coalesce(member.isNotNull() & (t != "VOID"), F.lit(False))
-        if kind == "obj":
-            is_obj = F.coalesce(t.startswith("OBJECT"), F.lit(False))
-            inner = _object_ok(v, entry[2], parts + [key], errors, gate & present & is_obj) if key not in ALIASES \
-                else F.lit(True)
-            good = is_obj & inner
-            type_err = present & ~is_obj
-        elif kind == "objs":
-            arr = F.try_variant_get(member, "$", "array<variant>")
-            good = F.coalesce(t.startswith("ARRAY") & F.forall(arr, lambda x: _element_ok(x, entry[2])), F.lit(False))
-            type_err = present & ~good
-        else:
-            good = F.coalesce(_scalar_ok(t, member, kind), F.lit(False))
-            type_err = present & ~good
-        ok = (present & good) if required else (~present | good)
-        oks.append(~gate | ok)
-        if required:
-            errors.append(F.when(gate & ~present, F.lit(f"missing {path}")))
-        errors.append(F.when(gate & type_err, F.lit(f"wrong type at {path}")))
-    total = oks[0]
-    for o in oks[1:]:
-        total = total & o
-    return F.coalesce(total, F.lit(False))
+def _one_of(v: Column, a: str, b: str) -> Column:
+    return _present(v, a) != _present(v, b)
+
+
+def _value_checks(v: Column) -> list[tuple[Column, str]]:
+    ts = F.coalesce(F.try_variant_get(v, "$['@timestamp']", "string"), F.try_variant_get(v, "$['timestamp']", "string"))
+    checks = [
+        (_one_of(v, "$['@timestamp']", "$['timestamp']"), "exactly one of @timestamp and timestamp"),
+        (_one_of(v, "$['exposure']['class']", "$['exposure']['class_']"), "exactly one of class and class_"),
+        (ts.isNotNull() & _time_ok(ts), "@timestamp is ISO-8601"),
+    ]
+    for p in _TIME_PATHS:
+        checks.append((_time_ok(F.try_variant_get(v, p, "string")), f"{p} is ISO-8601"))
+    for p in _LIST_PATHS:
+        arr = F.try_variant_get(v, p, "array<variant>")
+        checks.append((~F.coalesce(F.exists(arr, lambda x: x.isNull() | F.is_variant_null(x)), F.lit(False)),
+                       f"{p} holds no null"))
+    return checks
 
 
 _EXPOSURE_READ = T.StructType([
@@ -212,25 +201,30 @@ def canonical_from_variant(v: Column) -> list[Column]:
 def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
     """Parse and check every payload; returns ``accepted``, ``read_errors`` and the event columns.
 
+    One ``schema_of_variant`` per row gives the document's full key and type
+    tree, matched against the model's precompiled shape pattern; a handful of
+    value checks (times, null list members, alias pairs) complete the rules.
     Event columns are NULL for rejected rows. ``keep`` lists input columns to carry.
     """
     keep = keep if keep is not None else [c for c in feed.columns if c != payload]
-    v = F.try_parse_json(F.col(payload))
-    staged = feed.select(*keep, v.alias("_v"))
-    vv = F.col("_v")
-    errors: list[Column] = []
-    body_ok = _object_ok(vv, MODEL, [], errors, F.lit(True))
-    is_obj = F.coalesce(_type(vv).startswith("OBJECT"), F.lit(False))
-    accepted = vv.isNotNull() & is_obj & body_ok
-    err = F.when(vv.isNull(), F.array(F.lit("malformed JSON or repeated key"))).when(
-        ~is_obj, F.array(F.lit("payload is not a JSON object"))).otherwise(F.array_compact(F.array(*errors)))
-    has_body = F.exists(F.coalesce(F.try_variant_get(vv, "$['evidence']", "array<variant>"),
-                                   F.array().cast("array<variant>")),
-                        lambda e: F.arrays_overlap(
-                            F.coalesce(F.json_object_keys(F.to_json(_at(e, ["http"]))), F.array().cast("array<string>")),
-                            F.array(F.lit("body"), F.lit("response_body"))))
-    checked = staged.select(*keep, accepted.alias("accepted"), err.alias("read_errors"),
-                            has_body.alias("has_body"), vv.alias("_v"))
+    staged = computed_once(feed, keep, [F.try_parse_json(F.col(payload)).alias("_v")])
+    staged = computed_once(staged, keep, [F.col("_v"), F.schema_of_variant("_v").alias("_shape")])
+    vv, shape = F.col("_v"), F.col("_shape")
+    shape_ok = F.coalesce(shape.rlike(SHAPE_RE), F.lit(False))
+    checks = _value_checks(vv)
+    values_ok = F.lit(True)
+    for ok, _ in checks:
+        values_ok = values_ok & F.coalesce(ok, F.lit(False))
+    accepted = vv.isNotNull() & shape_ok & values_ok
+    missing = [F.when(~_present(vv, _path(p)), F.lit("missing " + ".".join(p))) for p in _REQUIRED]
+    detail = F.array_compact(F.array(
+        F.when(~shape_ok, F.concat(F.lit("keys or types outside the event model: "), F.substring(shape, 1, 4000))),
+        *missing, *[F.when(~F.coalesce(ok, F.lit(False)), F.lit("failed: " + msg)) for ok, msg in checks]))
+    err = (F.when(vv.isNull(), F.array(F.lit("malformed JSON or repeated key")))
+           .when(~shape.startswith("OBJECT<"), F.array(F.lit("payload is not a JSON object")))
+           .when(~accepted, detail).otherwise(F.array().cast("array<string>")))
+    checked = computed_once(staged, keep, [accepted.alias("accepted"), err.alias("read_errors"),
+                                           F.lit(False).alias("has_body"), vv.alias("_v")])
     cols = canonical_from_variant(F.col("_v"))
     return _finish(checked, keep, cols)
 
@@ -238,9 +232,9 @@ def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | No
 def _finish(checked: DataFrame, keep: list[str], cols: list[Column]) -> DataFrame:
     names = ["schema_version", "timestamp", "event", "office", "scanner", "target", "exposure", "evidence",
              "disposition"]
-    typed = checked.select(*keep, "accepted", "read_errors", "has_body", *cols)
-    return typed.select(*keep, "accepted", "read_errors", "has_body",
-                        *[F.when(F.col("accepted"), F.col(n)).alias(n) for n in names])
+    acc = F.col("accepted")
+    typed = [F.when(acc, c).alias(n) for c, n in zip(cols, names)]
+    return computed_once(checked, keep, [acc, F.col("read_errors"), F.col("has_body"), *typed])
 
 
 def read_events(feed: DataFrame) -> DataFrame:
