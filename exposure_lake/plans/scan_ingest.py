@@ -113,10 +113,10 @@ def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, ba
         return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
     snapshot_before = store.current()
     staged = stage_batch(spark, files, batch_time, folder)
-    files_info = staged["files"].select("file_id", *[c for c in order_by if c != "file_id"])
     events = staged["events"]
-    if any(c not in events.columns for c in order_by):
-        events = events.join(files_info, "file_id")
+    missing = [c for c in order_by if c not in events.columns]
+    if missing:
+        events = events.join(staged["files"].select("file_id", *missing), "file_id")
     valid = sanitize_events(events.filter(F.col("valid")))
     invalid = events.filter(~F.col("valid"))
     order = _order(order_by)
