@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ from exposure_lake.schema import EXPOSURE_EVENTS, EXPOSURES_CURRENT, QUARANTINED
 HISTORY_COLUMNS = [f.name for f in EXPOSURE_EVENTS.fields]
 QUARANTINE_COLUMNS = [f.name for f in QUARANTINED_FILES.fields]
 
+_QUARANTINE_STORED = T.StructType(QUARANTINED_FILES.fields + [T.StructField("load_id", T.StringType())])
+
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()), T.StructField("seq", T.LongType()),
     T.StructField("batch_time", T.TimestampType()), T.StructField("stats", T.StringType()),
@@ -123,8 +126,8 @@ class ExposureStore:
         loads = [c["load_id"] for c in self.commits()]
         path = self._p("quarantined_files")
         if loads and self._exists(path):
-            parts.append(self.spark.read.parquet(path).filter(F.col("load_id").isin(*loads))
-                         .select(*QUARANTINE_COLUMNS))
+            parts.append(self.spark.read.schema(_QUARANTINE_STORED).parquet(path)
+                         .filter(F.col("load_id").isin(*loads)).select(*QUARANTINE_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], QUARANTINED_FILES)
         out = parts[0]
@@ -147,18 +150,24 @@ class ExposureStore:
         done = self.committed_load(load_id)
         if done is not None:
             return json.loads(done["stats"])
+        timings = {}
         if history is not None:
             (history.select(*HISTORY_COLUMNS).withColumn("load_id", F.lit(load_id))
              .withColumn("event_date", F.to_date("timestamp"))
              .write.mode("append").partitionBy("event_date").parquet(self._p("exposure_events")))
+        rejected = 0
         if quarantine is not None:
-            (quarantine.select(*QUARANTINE_COLUMNS).withColumn("load_id", F.lit(load_id))
-             .write.mode("append").parquet(self._p("quarantined_files")))
+            path = self._p("quarantined_files", f"load_id={load_id}")
+            quarantine.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
+            rejected = self.spark.read.parquet(path).count()
         if snapshot is not None:
             extras = [c for c in snapshot.columns if c.startswith("_")]
+            started = time.monotonic()
             snapshot.select(*CURRENT_COLUMNS, *extras).write.mode("overwrite").parquet(
                 self._p("exposures_current", f"load={load_id}"))
+            timings["merge_ms"] = int((time.monotonic() - started) * 1000)
         if callable(stats):
             stats = stats()
+        stats = {**stats, **timings, "quarantined": int(rejected)}
         self._commit(load_id, batch_time, stats)
         return stats
