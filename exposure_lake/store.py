@@ -2,9 +2,9 @@
 
 Layout below ``root``::
 
-    exposure_events/event_date=YYYY-MM-DD/...   history, appended per load
+    exposure_events/load_id=<id>/event_date=YYYY-MM-DD/...   history, one folder per load
     exposures_current/load=<load_id>/...       one full snapshot per load
-    quarantined_files/...                       dead letters, appended per load
+    quarantined_files/load_id=<id>/...          dead letters, one folder per load
     _commits/load=<load_id>/...                 one JSON record per committed load
 
 A load writes history and quarantine rows tagged with its ``load_id``, then a
@@ -34,6 +34,7 @@ from exposure_lake.schema import EXPOSURE_EVENTS, EXPOSURES_CURRENT, QUARANTINED
 HISTORY_COLUMNS = [f.name for f in EXPOSURE_EVENTS.fields]
 QUARANTINE_COLUMNS = [f.name for f in QUARANTINED_FILES.fields]
 
+_HISTORY_STORED = T.StructType(EXPOSURE_EVENTS.fields + [T.StructField("load_id", T.StringType())])
 _QUARANTINE_STORED = T.StructType(QUARANTINED_FILES.fields + [T.StructField("load_id", T.StringType())])
 
 _COMMIT_SCHEMA = T.StructType([
@@ -50,6 +51,8 @@ class ExposureStore:
         self.base_history = base_history
         self.base_current = base_current
         self.base_quarantine = base_quarantine
+        self._base_max: int | None = None
+        self._commits: list[dict] | None = None
 
     # paths -----------------------------------------------------------------
     def _p(self, *parts: str) -> str:
@@ -66,37 +69,48 @@ class ExposureStore:
 
     # commits ---------------------------------------------------------------
     def commits(self) -> list[dict]:
-        """Committed loads in commit order (small metadata, one row per load)."""
-        path = self._p("_commits")
-        if not self._exists(path):
-            return []
-        rows = self.spark.read.schema(_COMMIT_SCHEMA).json(path).orderBy("seq").collect()
-        return [r.asDict() for r in rows]
+        """Committed loads in commit order (small metadata, one row per load).
+
+        Read once per store object and kept up to date by its own commits; the
+        store assumes a single writer.
+        """
+        if self._commits is None:
+            path = self._p("_commits")
+            if not self._exists(path):
+                self._commits = []
+            else:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(path).orderBy("seq").collect()
+                self._commits = [r.asDict() for r in rows]
+        return list(self._commits)
 
     def committed_load(self, load_id: str) -> dict | None:
-        path = self._p("_commits", f"load={load_id}")
-        if not self._exists(os.path.join(path, "_SUCCESS")):
-            return None
-        row = self.spark.read.schema(_COMMIT_SCHEMA).json(path).first()
-        return None if row is None else row.asDict()
+        for c in self.commits():
+            if c["load_id"] == load_id:
+                return c
+        return None
 
     def _commit(self, load_id: str, batch_time: dt.datetime, stats: dict) -> None:
         seq = len(self.commits()) + 1
         rec = self.spark.createDataFrame(
             [(load_id, seq, batch_time, json.dumps(stats, sort_keys=True))], _COMMIT_SCHEMA)
         rec.coalesce(1).write.mode("errorifexists").json(self._p("_commits", f"load={load_id}"))
+        self._commits = None
 
     # reads -----------------------------------------------------------------
     def history(self) -> DataFrame:
-        """Stored history: the base table plus rows of committed loads."""
+        """Stored history: the base table plus rows of committed loads.
+
+        History folders are partitioned by load, so reading committed loads is
+        partition pruning, not a scan of every load's rows.
+        """
         parts = []
         if self.base_history:
             parts.append(self.spark.read.schema(EXPOSURE_EVENTS).parquet(self.base_history))
         loads = [c["load_id"] for c in self.commits()]
         path = self._p("exposure_events")
         if loads and self._exists(path):
-            own = (self.spark.read.parquet(path).filter(F.col("load_id").isin(*loads))
-                   .select(*HISTORY_COLUMNS))
+            own = (self.spark.read.schema(_HISTORY_STORED).parquet(path)
+                   .filter(F.col("load_id").isin(*loads)).select(*HISTORY_COLUMNS))
             parts.append(own)
         if not parts:
             return self.spark.createDataFrame([], EXPOSURE_EVENTS)
@@ -136,8 +150,21 @@ class ExposureStore:
         return out
 
     def next_arrival_seq(self) -> int:
-        row = self.history().agg(F.max("arrival_seq")).first()
-        return 0 if row is None or row[0] is None else int(row[0]) + 1
+        """One past the largest stored ``arrival_seq``.
+
+        Committed loads record their largest value, so only the base table is
+        ever scanned, once per store object.
+        """
+        if self._base_max is None:
+            self._base_max = -1
+            if self.base_history:
+                row = (self.spark.read.schema(EXPOSURE_EVENTS).parquet(self.base_history)
+                       .agg(F.max("arrival_seq")).first())
+                if row is not None and row[0] is not None:
+                    self._base_max = int(row[0])
+        own = [json.loads(c["stats"]).get("max_arrival_seq") for c in self.commits()]
+        own = [int(x) for x in own if x is not None]
+        return max([self._base_max, *own]) + 1
 
     # writes ----------------------------------------------------------------
     def write_load(self, load_id: str, batch_time: dt.datetime, history: DataFrame | None,
@@ -152,14 +179,17 @@ class ExposureStore:
             return json.loads(done["stats"])
         timings = {}
         if history is not None:
-            (history.select(*HISTORY_COLUMNS).withColumn("load_id", F.lit(load_id))
-             .withColumn("event_date", F.to_date("timestamp"))
-             .write.mode("append").partitionBy("event_date").parquet(self._p("exposure_events")))
+            path = self._p("exposure_events", f"load_id={load_id}")
+            (history.select(*HISTORY_COLUMNS).withColumn("event_date", F.to_date("timestamp"))
+             .write.mode("overwrite").partitionBy("event_date").parquet(path))
+            top = self.spark.read.schema(EXPOSURE_EVENTS).parquet(path).agg(F.max("arrival_seq")).first()[0]
+            if top is not None:
+                timings["max_arrival_seq"] = int(top)
         rejected = 0
         if quarantine is not None:
             path = self._p("quarantined_files", f"load_id={load_id}")
             quarantine.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
-            rejected = self.spark.read.parquet(path).count()
+            rejected = self.spark.read.schema(QUARANTINED_FILES).parquet(path).count()
         if snapshot is not None:
             extras = [c for c in snapshot.columns if c.startswith("_")]
             started = time.monotonic()

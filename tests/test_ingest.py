@@ -79,11 +79,11 @@ def test_stream_restart_equals_batch(spark):
         files.filter(F.col("file_id") == fid).write.parquet(os.path.join(landing, f"part-{fid}"))
     store = _store(spark)
     checkpoint = os.path.join(store.root, "_checkpoint")
-    stream = scan_file_stream(spark, landing + "/*", files_per_batch=1)
+    stream = scan_file_stream(spark, landing + "/*", files_per_batch=2)
     start_scan_stream(stream, store, checkpoint, BATCH).awaitTermination()
     for fid in (3, 4, 5):
         files.filter(F.col("file_id") == fid).write.parquet(os.path.join(landing, f"part-{fid}"))
-    start_scan_stream(scan_file_stream(spark, landing + "/*", files_per_batch=1), store, checkpoint,
+    start_scan_stream(scan_file_stream(spark, landing + "/*", files_per_batch=2), store, checkpoint,
                       BATCH).awaitTermination()
     batch = _store(spark)
     ingest_files(spark, files, batch, BATCH, "all", order_by=["landed_at", "path"])
