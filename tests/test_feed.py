@@ -108,3 +108,26 @@ def test_text_limits(spark):
         F.col("event.reason").alias("reason"), F.col("disposition.notes").alias("notes"),
         F.col("evidence")[0]["http"]["title"].alias("title")).first()
     assert cut.reason == "r" * 1000 + "..." and cut.notes == "n" * 2000 and cut.title == "t" * 500 + "..."
+
+
+def test_feed_load_statistics(spark, sf001):
+    from exposure_lake.plans.feed_jobs import checked_feed, ingest_event_feed
+    from exposure_lake.sources.tables import event_feed, exposures_current
+
+    got = ingest_event_feed(spark, sf001).first()
+    checked = checked_feed(event_feed(spark, sf001)).select(
+        "feed_seq", "valid", F.col("event.id").alias("eid"), F.col("office.id").alias("o"),
+        F.col("exposure.id").alias("x")).collect()
+    known = {(r.office_id, r.exposure_id) for r in exposures_current(spark, sf001).collect()}
+    seen, inserted, new_keys = set(), 0, set()
+    for r in sorted(checked, key=lambda r: r.feed_seq):
+        if not r.valid or r.eid in seen:
+            continue
+        seen.add(r.eid)
+        inserted += 1
+        if (r.o, r.x) not in known:
+            new_keys.add((r.o, r.x))
+    valid = sum(1 for r in checked if r.valid)
+    assert got.total_processed == valid and got.rejected == len(checked) - valid
+    assert got.events_inserted == inserted and got.duplicates_skipped == valid - inserted
+    assert got.exposures_inserted == len(new_keys) and got.exposures_updated == inserted - len(new_keys)

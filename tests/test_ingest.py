@@ -90,3 +90,31 @@ def test_stream_restart_equals_batch(spark):
     cols = ["office_id", "exposure_id", "status", "severity", "first_seen", "last_seen", "service_product"]
     assert sorted(store.current().select(*cols).collect()) == sorted(batch.current().select(*cols).collect())
     assert store.history().count() == batch.history().count() == 6
+
+
+def test_scan_report_matches_a_sequential_replay(spark, sf001):
+    from exposure_lake.operators.canonical import to_canonical_events
+    from exposure_lake.operators.validate import with_rule_errors
+    from exposure_lake.sources.adapters import normalize, screened_files
+    from exposure_lake.sources.tables import exposures_current, scan_files
+
+    files = scan_files(spark, sf001)
+    store = ExposureStore(spark, os.path.join(work_root(spark), f"test-store-{uuid.uuid4().hex[:8]}"),
+                          base_current=os.path.join(sf001, "exposures_current.parquet"))
+    report = {r.file_id: r for r in ingest_files(spark, files, store, BATCH, "sf").collect()}
+    events = with_rule_errors(to_canonical_events(normalize(screened_files(files), BATCH).observations, BATCH))
+    rows = events.filter("valid").select("path", "file_id", "item", "sub", F.col("office.id").alias("o"),
+                                         "exposure_id").collect()
+    known = {(r.office_id, r.exposure_id) for r in exposures_current(spark, sf001).collect()}
+    paths = {r.file_id: r.path for r in files.select("file_id", "path").collect()}
+    expected = {fid: [0, 0] for fid in paths}
+    for r in sorted(rows, key=lambda r: (r.path, r.item, r.sub)):
+        expected[r.file_id][0] += 1
+        if (r.o, r.exposure_id) not in known:
+            known.add((r.o, r.exposure_id))
+            expected[r.file_id][1] += 1
+    for fid, (n, new) in expected.items():
+        got = report[fid]
+        assert (got.events, got.exposures_new, got.exposures_updated) == (n, new, n - new), paths[fid]
+    assert store.history().count() == len(rows)
+    assert store.current().count() == len(known)
