@@ -7,7 +7,7 @@ import os
 import pytest
 
 from exposure_lake.functions.timecols import DEFAULT_AS_OF
-from exposure_lake.plans import report_jobs, state_jobs
+from exposure_lake.plans import report_jobs, scan_jobs, state_jobs
 from exposure_lake.plans.reports.common import reference_sql
 from exposure_lake.plans.reports.fleet import FLEET_REPORTS
 from exposure_lake.plans.reports.office import OFFICE_REPORTS
@@ -41,7 +41,11 @@ def _plan_sql(name: str) -> str:
         return fh.read().replace(":batch_time", "TIMESTAMPTZ '2024-08-01 00:00:00+00'")
 
 
-@pytest.mark.parametrize("name", ["merge_events_into_current", "rebuild_current_from_history"])
-def test_snapshot_jobs_match_sql(spark, sf001, con, name):
+@pytest.mark.parametrize("name", ["merge_events_into_current", "rebuild_current_from_history", "ingest_metrics"])
+def test_state_jobs_match_sql(spark, sf001, con, name):
     got = getattr(state_jobs, name)(spark, sf001)
     assert compare(got, con, _plan_sql(name), ordered=False) == []
+
+
+def test_file_digests_match_sql(spark, sf001, con):
+    assert compare(scan_jobs.hash_evidence(spark, sf001), con, _plan_sql("file_digests"), ordered=False) == []
