@@ -9,6 +9,7 @@ share that one chain, so the JSON is parsed a single time per job.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from exposure_lake.operators.validate import with_rule_errors
 from exposure_lake.session import ensure_utc, new_run_dir
 from exposure_lake.sources.feed import parse_events
 from exposure_lake.sources.feed import read_events as read_feed
-from exposure_lake.sources.tables import event_feed, exposure_events, exposures_current, table_path
+from exposure_lake.sources.tables import event_feed, exposures_current, table_path
 from exposure_lake.store import ExposureStore
 
 DEFAULT_BATCH_TIME = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
@@ -119,13 +120,35 @@ APPEND_COLUMNS = ["event_id", "feed_seq", "timestamp", "office_id", "asset_id",
                   "scan_run_id", "dedupe_key"]
 
 
+# Largest number of batch event ids shipped to every executor to filter the
+# stored history; beyond it the stored ids are shuffled against the batch.
+BROADCAST_ID_LIMIT = 5_000_000
+
+
+def stored_matches(stored_ids: DataFrame, batch_ids: DataFrame, batch_size: int | None) -> DataFrame:
+    """Stored event ids that also occur in the batch.
+
+    When the batch's id count is known and within ``BROADCAST_ID_LIMIT`` the
+    batch ids are broadcast and the history's id column is filtered where it
+    lies, with no shuffle of the history; otherwise both sides shuffle on the id.
+    """
+    ids = stored_ids.select("event_id")
+    if batch_size is not None and batch_size <= BROADCAST_ID_LIMIT:
+        return ids.join(F.broadcast(batch_ids.select("event_id").distinct()), "event_id", "left_semi")
+    return ids.join(batch_ids.select("event_id").distinct(), "event_id", "left_semi")
+
+
 def new_history_rows(events: DataFrame, stored_ids: DataFrame | None, load_time: dt.datetime,
-                     first_seq: int = 0) -> DataFrame:
-    """History rows of events whose id is neither stored nor held by an earlier row."""
+                     first_seq: int = 0, batch_size: int | None = None) -> DataFrame:
+    """History rows of events whose id is neither stored nor held by an earlier row.
+
+    ``batch_size`` (the number of events, if known) enables the broadcast
+    filter of the stored ids.
+    """
     firsts = first_of_each_id(events)
     rows = to_history_rows(firsts, load_time, keep=["feed_seq"])
     if stored_ids is not None:
-        rows = rows.join(stored_ids.select("event_id").distinct(), "event_id", "left_anti")
+        rows = rows.join(stored_matches(stored_ids, rows, batch_size).distinct(), "event_id", "left_anti")
     return rows.withColumn("arrival_seq", F.col("feed_seq") + F.lit(first_seq))
 
 
@@ -134,18 +157,20 @@ def append_events(spark: SparkSession, tables_dir: str, batch_time: dt.datetime
     ensure_utc(spark)
     store = ExposureStore(spark, new_run_dir(spark, "append"),
                           base_history=table_path(tables_dir, "exposure_events"))
-    events = valid_events(event_feed(spark, tables_dir))
+    staged = os.path.join(store.root, "_staged", "valid-events")
+    valid_events(event_feed(spark, tables_dir)).write.parquet(staged)
+    events = spark.read.parquet(staged)
+    valid = events.count()
     offset = store.next_arrival_seq()
-    rows = new_history_rows(events, store.history(), batch_time, offset)
+    rows = new_history_rows(events, store.history(), batch_time, offset, batch_size=valid)
 
     def stats():
-        appended = store.spark.read.parquet(store._p("exposure_events")).count()
-        valid = events.count()
+        appended = store.load_history("append-feed").count()
         return {"appended": appended, "skipped_repeated_ids": valid - appended}
 
     store.write_load("append-feed", batch_time, rows, None, None, stats)
-    own = store.history().join(exposure_events(spark, tables_dir).select("event_id"), "event_id", "left_anti")
-    return (own.withColumn("feed_seq", F.col("arrival_seq") - F.lit(offset)).select(*APPEND_COLUMNS))
+    own = store.load_history("append-feed")
+    return own.withColumn("feed_seq", F.col("arrival_seq") - F.lit(offset)).select(*APPEND_COLUMNS)
 
 
 def ingest_event_feed(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:

@@ -119,6 +119,11 @@ class ExposureStore:
             out = out.unionByName(p)
         return out
 
+    def load_history(self, load_id: str) -> DataFrame:
+        """History rows written by one load (committed or being committed)."""
+        path = self._p("exposure_events", f"load_id={load_id}")
+        return self.spark.read.schema(EXPOSURE_EVENTS).parquet(path).select(*HISTORY_COLUMNS)
+
     def snapshot_path(self, load_id: str) -> str:
         return self._p("exposures_current", f"load={load_id}")
 

@@ -131,3 +131,20 @@ def test_feed_load_statistics(spark, sf001):
     assert got.total_processed == valid and got.rejected == len(checked) - valid
     assert got.events_inserted == inserted and got.duplicates_skipped == valid - inserted
     assert got.exposures_inserted == len(new_keys) and got.exposures_updated == inserted - len(new_keys)
+
+
+def test_append_skips_stored_and_repeated_ids(spark, sf001):
+    from exposure_lake.plans.feed_jobs import append_events, checked_feed
+    from exposure_lake.sources.tables import event_feed, exposure_events
+
+    got = append_events(spark, sf001).select("event_id", "feed_seq").collect()
+    stored = {r.event_id for r in exposure_events(spark, sf001).select("event_id").collect()}
+    checked = checked_feed(event_feed(spark, sf001)).select(
+        "feed_seq", "valid", F.col("event.id").alias("eid")).collect()
+    expected, seen = set(), set()
+    for r in sorted(checked, key=lambda r: r.feed_seq):
+        if r.valid and r.eid not in seen:
+            seen.add(r.eid)
+            if r.eid not in stored:
+                expected.add((r.eid, r.feed_seq))
+    assert {(r.event_id, r.feed_seq) for r in got} == expected
