@@ -26,7 +26,7 @@ from exposure_lake.operators.flatten import to_current_rows, to_history_rows
 from exposure_lake.operators.merge import KEY, merge_current
 from exposure_lake.operators.sanitize import sanitize_events
 from exposure_lake.operators.validate import with_rule_errors
-from exposure_lake.sources.adapters import normalize, screened_files
+from exposure_lake.sources.adapters import failures, normalize, observations, screened_files
 from exposure_lake.store import ExposureStore
 
 FILE_COLUMNS = ["file_id", "path", "office_id", "scanner_id", "scanner_type", "landed_at", "length",
@@ -36,18 +36,24 @@ WHOLE_FILE_ERRORS = ["rejected_file", "parse_error"]
 
 
 def stage_batch(spark: SparkSession, files: DataFrame, batch_time: dt.datetime, folder: str) -> dict[str, DataFrame]:
-    """Screen, normalise and validate ``files`` once; write and re-read the results."""
+    """Screen, normalise and validate ``files`` once; write and re-read the results.
+
+    The screened files are kept for the two passes that read them (verdicts,
+    adapter rows); every file is parsed once, in the adapter pass, and the
+    events and failures are then derived from the staged rows.
+    """
+    paths = {name: os.path.join(folder, name) for name in ("files", "rows", "events", "failures")}
     screened = screened_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        adapted = normalize(screened, batch_time)
-        events = with_rule_errors(to_canonical_events(adapted.observations, batch_time))
-        paths = {name: os.path.join(folder, name) for name in ("files", "events", "failures")}
         screened.select(*FILE_COLUMNS).write.mode("overwrite").parquet(paths["files"])
-        events.write.mode("overwrite").parquet(paths["events"])
-        adapted.failures.write.mode("overwrite").parquet(paths["failures"])
+        normalize(screened, batch_time).write.mode("overwrite").parquet(paths["rows"])
     finally:
         screened.unpersist()
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+    rows = spark.read.parquet(paths["rows"])
+    events = with_rule_errors(to_canonical_events(observations(rows), batch_time))
+    events.write.mode("overwrite").parquet(paths["events"])
+    failures(rows).write.mode("overwrite").parquet(paths["failures"])
+    return {name: spark.read.parquet(paths[name]) for name in ("files", "events", "failures")}
 
 
 def _order(order_by: list[str]) -> F.Column:

@@ -24,7 +24,7 @@ from exposure_lake.plans.scan_ingest import ingest_files, quarantine_rows
 from exposure_lake.schema import SCHEMA_VERSION
 from exposure_lake.session import ensure_utc, new_run_dir
 from exposure_lake.sources import scans
-from exposure_lake.sources.adapters import normalize, screened_files
+from exposure_lake.sources.adapters import failures, normalize, observations, screened_files
 from exposure_lake.sources.tables import scan_files, table_path
 from exposure_lake.store import ExposureStore
 
@@ -59,7 +59,7 @@ def resolve_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _nmap_ports(spark: SparkSession, tables_dir: str, batch_time: dt.datetime) -> DataFrame:
-    return scans.nmap_ports(_nmap_hosts(spark, tables_dir), batch_time)
+    return scans.nmap_ports(scans.parse_nmap(_screened(spark, tables_dir)), batch_time)
 
 
 def nmap_ports(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
@@ -119,7 +119,7 @@ def score_findings(spark: SparkSession, tables_dir: str, batch_time: dt.datetime
 
 
 def _observations(spark: SparkSession, tables_dir: str, batch_time: dt.datetime) -> DataFrame:
-    return normalize(_screened(spark, tables_dir), batch_time).observations
+    return observations(normalize(_screened(spark, tables_dir), batch_time))
 
 
 def normalize_scans(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
@@ -185,8 +185,8 @@ def quarantine_failures(spark: SparkSession, tables_dir: str,
     ensure_utc(spark)
     store = ExposureStore(spark, new_run_dir(spark, "quarantine"),
                           base_quarantine=table_path(tables_dir, "quarantined_files"))
-    failures = normalize(_screened(spark, tables_dir), batch_time).failures
-    whole = failures.filter(F.col("error_type").isin("rejected_file", "parse_error"))
+    failed = failures(normalize(_screened(spark, tables_dir), batch_time))
+    whole = failed.filter(F.col("error_type").isin("rejected_file", "parse_error"))
     empty_invalid = spark.createDataFrame([], "file_id bigint, path string, item int, sub int, office_id string, "
                                               "scanner struct<type:string>, content_sha256 string, "
                                               "errors array<string>")

@@ -1,18 +1,19 @@
-"""Scanner adapters: one function per scanner type turning screened files into observations.
+"""Scanner adapters: one function per scanner type turning screened files into rows.
 
 An adapter takes the screened files of its type (``scan_files`` columns plus
 ``scanner``, ``accepted``, ``reason``, ``content_sha256``) and the batch time,
-and returns an ``Adapted`` pair: flat observations with ``OBSERVATION_COLUMNS``,
-and failures (whole files or single records) with ``FAILURE_COLUMNS``. nmap and
-Nuclei are built in; ``register_scanner`` adds more. Files of an unregistered
-type are rejected by the screen.
+and returns one DataFrame with ``ADAPTED_COLUMNS``: flat observations, and
+failures (a whole file or a single record) marked by a non-NULL
+``error_type``. Keeping both in one row set lets a load parse every file once
+and write the result in one pass. nmap and Nuclei are built in;
+``register_scanner`` adds more. Files of an unregistered type are rejected by
+the screen.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,53 +32,45 @@ OBSERVATION_COLUMNS = [
 ]
 FAILURE_COLUMNS = ["file_id", "path", "item", "office_id", "scanner_type", "length", "content_sha256",
                    "error_type", "error_message"]
+ADAPTED_COLUMNS = OBSERVATION_COLUMNS + ["scanner_type", "length", "error_type", "error_message"]
 
+Adapter = Callable[[DataFrame, dt.datetime], DataFrame]
 
-class Adapted(NamedTuple):
-    observations: DataFrame
-    failures: DataFrame
 
+def _null(dtype: str) -> Column:
+    return F.lit(None).cast(dtype)
 
-Adapter = Callable[[DataFrame, dt.datetime], Adapted]
 
-
-def _failures(df: DataFrame, item: Column | None, error_type: str, message: Column) -> DataFrame:
-    item_col = item if item is not None else F.lit(None)
-    return df.select("file_id", "path", item_col.cast("int").alias("item"), "office_id", "scanner_type", "length",
-                     "content_sha256", F.lit(error_type).alias("error_type"), message.alias("error_message"))
-
-
-def nmap_adapter(files: DataFrame, batch_time: dt.datetime) -> Adapted:
-    """Open ports of nmap hosts; files failing as a whole become failures."""
-    parsed = scans.parse_nmap(files)
-    hosts = scans.nmap_hosts(parsed)
-    ports = scans.nmap_ports(hosts, batch_time)
-    obs = ports.select(
+def nmap_adapter(files: DataFrame, batch_time: dt.datetime) -> DataFrame:
+    """Open ports of nmap hosts, and one failure row per file failing as a whole."""
+    rows = scans.nmap_rows(scans.parse_nmap(files), batch_time)
+    failed = F.col("file_error").isNotNull()
+    cls = port_class(F.col("port"), F.col("service_name"), F.col("service_product"))
+    out = rows.select(
         "file_id", "path", "item", "sub", "scanner", "office_id", "scanner_id", "content_sha256",
         F.col("asset_ip").alias("asset_id"), "asset_ip", "asset_mac", "asset_hostname",
         F.col("asset_ip").alias("dst_ip"), F.col("port").alias("dst_port"),
         F.col("service_name").alias("protocol"), F.col("service_name").alias("vector_protocol"),
         "transport", "service_name", "service_product", "service_version", "tls",
-        port_class(F.col("port"), F.col("service_name"), F.col("service_product")).alias("exposure_class"),
-        F.col("scan_time").alias("observed_at"), "scanner_version")
-    obs = obs.withColumn("severity", port_severity(F.col("exposure_class"), F.col("service_product")).cast("int"))
-    failed = parsed.filter(F.col("file_error").isNotNull())
-    return Adapted(obs.select(*OBSERVATION_COLUMNS),
-                   _failures(failed, None, "parse_error", F.col("file_error")))
+        cls.alias("exposure_class"),
+        port_severity(cls, F.col("service_product")).cast("int").alias("severity"),
+        F.col("scan_time").alias("observed_at"), "scanner_version", "scanner_type", "length",
+        F.when(failed, F.lit("parse_error")).alias("error_type"), F.col("file_error").alias("error_message"))
+    return out.select(*ADAPTED_COLUMNS)
 
 
-def nuclei_adapter(files: DataFrame, batch_time: dt.datetime) -> Adapted:
-    """Findings with a usable host; dropped findings become record failures."""
+def nuclei_adapter(files: DataFrame, batch_time: dt.datetime) -> DataFrame:
+    """Findings with a usable host; dropped findings become record failure rows."""
     findings = scans.nuclei_findings(files, batch_time)
-    kept = findings.filter(F.col("drop_reason").isNull())
     ep = endpoint_columns(F.col("host"))
-    resolved = kept.select(*kept.columns, *[c.alias("_" + n) for n, c in ep.items()])
-    usable = resolved.filter(F.col("_ip").isNotNull())
+    resolved = findings.select(*findings.columns, *[c.alias("_" + n) for n, c in ep.items()])
+    error = F.coalesce(F.col("drop_reason"),
+                       F.when(F.col("_ip").isNull(), F.lit("host has no usable address")))
     cls = finding_class(F.col("tags"), F.col("template_id"))
-    obs = usable.select(
+    out = resolved.select(
         "file_id", "path", "item", F.lit(0).alias("sub"), "scanner", "office_id", "scanner_id", "content_sha256",
         F.coalesce(F.col("_hostname"), F.col("_ip")).alias("asset_id"), F.col("_ip").alias("asset_ip"),
-        F.lit(None).cast("string").alias("asset_mac"), F.col("_hostname").alias("asset_hostname"),
+        _null("string").alias("asset_mac"), F.col("_hostname").alias("asset_hostname"),
         F.col("_ip").alias("dst_ip"), F.col("_port").alias("dst_port"),
         F.col("template_id").alias("protocol"),
         F.coalesce(F.col("_scheme"), F.col("finding_type")).alias("vector_protocol"),
@@ -85,15 +78,12 @@ def nuclei_adapter(files: DataFrame, batch_time: dt.datetime) -> Adapted:
         F.col("first_result").alias("service_product"),
         finding_version(F.col("first_result")).alias("service_version"),
         F.coalesce(F.col("_scheme") == "https", F.lit(False)).alias("tls"),
-        cls.alias("exposure_class"), F.col("found_at").alias("observed_at"),
-        F.lit("unknown").alias("scanner_version"), "severity_label")
-    obs = obs.withColumn("severity", finding_severity(F.col("exposure_class"), F.col("severity_label")).cast("int"))
-    dropped = findings.filter(F.col("drop_reason").isNotNull())
-    no_host = resolved.filter(F.col("_ip").isNull()).withColumn("drop_reason", F.lit("host has no usable address"))
-    cols = dropped.columns
-    bad = dropped.unionByName(no_host.select(*cols))
-    return Adapted(obs.select(*OBSERVATION_COLUMNS),
-                   _failures(bad, F.col("item"), "record_error", F.col("drop_reason")))
+        cls.alias("exposure_class"),
+        finding_severity(cls, F.col("severity_label")).cast("int").alias("severity"),
+        F.col("found_at").alias("observed_at"), F.lit("unknown").alias("scanner_version"),
+        "scanner_type", "length",
+        F.when(error.isNotNull(), F.lit("record_error")).alias("error_type"), error.alias("error_message"))
+    return out.select(*ADAPTED_COLUMNS)
 
 
 ADAPTERS: dict[str, Adapter] = {"nmap": nmap_adapter, "nuclei": nuclei_adapter}
@@ -115,18 +105,36 @@ def screened_files(files: DataFrame) -> DataFrame:
     return scans.screen_scans(with_sha, known=known)
 
 
-def normalize(screened: DataFrame, batch_time: dt.datetime) -> Adapted:
-    """Route each accepted file to its adapter and union the results."""
-    obs, fails = [], []
-    for name in registered_scanners():
-        part = ADAPTERS[name](screened.filter(F.col("scanner") == name), batch_time)
-        obs.append(part.observations.select(*OBSERVATION_COLUMNS))
-        fails.append(part.failures.select(*FAILURE_COLUMNS))
-    rejected = screened.filter(~F.col("accepted"))
-    fails.append(_failures(rejected, None, "rejected_file", F.col("reason")).select(*FAILURE_COLUMNS))
-    out_obs, out_fail = obs[0], fails[0]
-    for o in obs[1:]:
-        out_obs = out_obs.unionByName(o)
-    for f in fails[1:]:
-        out_fail = out_fail.unionByName(f)
-    return Adapted(out_obs, out_fail)
+def normalize(screened: DataFrame, batch_time: dt.datetime) -> DataFrame:
+    """Route each accepted file to its adapter; rejected files become failure rows."""
+    parts = [ADAPTERS[name](screened.filter(F.col("scanner") == name), batch_time).select(*ADAPTED_COLUMNS)
+             for name in registered_scanners()]
+    rejected = screened.filter(~F.col("accepted")).select(
+        "file_id", "path", _null("int").alias("item"), _null("int").alias("sub"), "scanner", "office_id",
+        "scanner_id", "content_sha256",
+        *[_null(dtype).alias(c) for c, dtype in _OBSERVATION_TYPES.items()],
+        "scanner_type", "length", F.lit("rejected_file").alias("error_type"), F.col("reason").alias("error_message"))
+    out = parts[0]
+    for part in parts[1:] + [rejected.select(*ADAPTED_COLUMNS)]:
+        out = out.unionByName(part)
+    return out
+
+
+# Types of the observation columns that a rejected file leaves empty.
+_OBSERVATION_TYPES = {
+    "asset_id": "string", "asset_ip": "string", "asset_mac": "string", "asset_hostname": "string",
+    "dst_ip": "string", "dst_port": "int", "protocol": "string", "vector_protocol": "string",
+    "transport": "string", "service_name": "string", "service_product": "string", "service_version": "string",
+    "tls": "boolean", "exposure_class": "string", "severity": "int", "observed_at": "timestamp",
+    "scanner_version": "string",
+}
+
+
+def observations(rows: DataFrame) -> DataFrame:
+    """The observation rows of ``normalize`` output."""
+    return rows.filter(F.col("error_type").isNull()).select(*OBSERVATION_COLUMNS)
+
+
+def failures(rows: DataFrame) -> DataFrame:
+    """The failure rows (whole files and single records) of ``normalize`` output."""
+    return rows.filter(F.col("error_type").isNotNull()).select(*FAILURE_COLUMNS)

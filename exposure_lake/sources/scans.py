@@ -198,17 +198,40 @@ def nmap_hosts(parsed: DataFrame) -> DataFrame:
     return out.filter(F.col("asset_ip").isNotNull())
 
 
-def nmap_ports(hosts: DataFrame, batch_time: dt.datetime) -> DataFrame:
-    """One row per open port of each host: scan time, address and service attributes."""
-    keep = [c for c in hosts.columns if c not in ("ports", "_start", "_version", "open_ports")]
-    exploded = hosts.select(*keep, "_start", "_version", F.posexplode("ports").alias("sub", "port"))
-    p = F.col("port")
+def nmap_rows(parsed: DataFrame, batch_time: dt.datetime) -> DataFrame:
+    """Open ports of addressed hosts, plus one row per file that failed as a whole.
+
+    Hosts and ports are flattened in one pass over the parsed document (``item``
+    and ``sub`` are the 0-based positions of the host and of the port within
+    it), so a caller that needs both the observations and the file failures
+    parses each file once. Failed files carry ``file_error`` and NULL port
+    columns.
+    """
+    keep = [c for c in parsed.columns if c != "doc"]
+    hosts = F.coalesce(F.col("doc.host"), F.array())
+
+    def host_ports(h: Column, i: Column) -> Column:
+        ip, mac = _first_ip(h["address"]), _last_mac(h["address"])
+        name = F.try_element_at(h["hostnames"]["hostname"], F.lit(1))["_name"]
+        return F.transform(F.coalesce(h["ports"]["port"], F.array()), lambda p, j: F.struct(
+            i.alias("item"), j.alias("sub"), ip.alias("asset_ip"), mac.alias("asset_mac"),
+            name.alias("asset_hostname"), p.alias("port")))
+
+    pairs = F.filter(F.flatten(F.transform(hosts, host_ports)),
+                     lambda x: (x["port"]["state"]["_state"] == "open") & x["asset_ip"].isNotNull())
+    exploded = parsed.select(*keep, F.col("doc._start").alias("_start"), F.col("doc._version").alias("_version"),
+                             F.explode_outer(F.when(F.col("file_error").isNull(), pairs)).alias("x"))
+    exploded = exploded.filter(F.col("file_error").isNotNull() | F.col("x").isNotNull())
+    x = F.col("x")
+    p = x["port"]
     svc = p["service"]
     tunnel = svc["_tunnel"]
     start = _as_int(F.col("_start"))
-    return exploded.filter(p["state"]["_state"] == "open").select(
-        *keep, F.col("sub").cast("int").alias("sub"),
+    return exploded.select(
+        *keep, x["item"].cast("int").alias("item"), x["sub"].cast("int").alias("sub"),
         F.coalesce(F.timestamp_seconds(start), F.lit(batch_time).cast("timestamp")).alias("scan_time"),
+        x["asset_ip"].alias("asset_ip"), x["asset_mac"].alias("asset_mac"),
+        x["asset_hostname"].alias("asset_hostname"),
         F.coalesce(_as_int(p["_portid"]), F.lit(0)).cast("int").alias("port"),
         F.when(F.coalesce(p["_protocol"], F.lit("tcp")) == "tcp", F.lit("tcp")).otherwise(F.lit("udp"))
         .alias("transport"),
@@ -218,6 +241,11 @@ def nmap_ports(hosts: DataFrame, batch_time: dt.datetime) -> DataFrame:
         F.coalesce(F.col("_version"), F.lit("unknown")).alias("scanner_version"))
 
 
+def nmap_ports(parsed: DataFrame, batch_time: dt.datetime) -> DataFrame:
+    """One row per open port of each addressed host: scan time, address and service attributes."""
+    return nmap_rows(parsed, batch_time).filter(F.col("file_error").isNull())
+
+
 # --- Nuclei -------------------------------------------------------------------
 
 # ISO-8601 in the forms Python's ``datetime.fromisoformat`` reads: extended or

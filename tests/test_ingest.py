@@ -95,14 +95,14 @@ def test_stream_restart_equals_batch(spark):
 def test_scan_report_matches_a_sequential_replay(spark, sf001):
     from exposure_lake.operators.canonical import to_canonical_events
     from exposure_lake.operators.validate import with_rule_errors
-    from exposure_lake.sources.adapters import normalize, screened_files
+    from exposure_lake.sources.adapters import normalize, observations, screened_files
     from exposure_lake.sources.tables import exposures_current, scan_files
 
     files = scan_files(spark, sf001)
     store = ExposureStore(spark, os.path.join(work_root(spark), f"test-store-{uuid.uuid4().hex[:8]}"),
                           base_current=os.path.join(sf001, "exposures_current.parquet"))
     report = {r.file_id: r for r in ingest_files(spark, files, store, BATCH, "sf").collect()}
-    events = with_rule_errors(to_canonical_events(normalize(screened_files(files), BATCH).observations, BATCH))
+    events = with_rule_errors(to_canonical_events(observations(normalize(screened_files(files), BATCH)), BATCH))
     rows = events.filter("valid").select("path", "file_id", "item", "sub", F.col("office.id").alias("o"),
                                          "exposure_id").collect()
     known = {(r.office_id, r.exposure_id) for r in exposures_current(spark, sf001).collect()}

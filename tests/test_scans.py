@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from exposure_lake.operators.endpoints import resolve_endpoints
 from exposure_lake.operators.identity import dedupe_key, event_id, exposure_id
 from exposure_lake.sources import scans
-from exposure_lake.sources.adapters import normalize, screened_files
+from exposure_lake.sources.adapters import normalize, observations, screened_files
 from scanfiles import files_df, host, nmap_doc, port
 
 BATCH = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
@@ -87,7 +87,7 @@ def test_nmap_ports_and_assets(spark):
     assert assets[(1, 0)].asset_ip == "fd00::6d" and assets[(1, 0)].asset_mac == "06:BB"
     assert assets[(1, 0)].asset_hostname == "NAS-1.corp" and assets[(1, 0)].open_ports == 4
     assert assets[(1, 2)].asset_ip == "10.0.0.7" and assets[(1, 2)].open_ports == 0
-    ports = {(r.file_id, r.item, r.sub): r for r in scans.nmap_ports(hosts, BATCH).collect()}
+    ports = {(r.file_id, r.item, r.sub): r for r in scans.nmap_ports(parsed, BATCH).collect()}
     assert sorted(k for k in ports if k[0] == 1) == [(1, 0, 0), (1, 0, 3), (1, 0, 4), (1, 0, 5)]
     ssh, sctp, tls_other, bare = ports[(1, 0, 0)], ports[(1, 0, 3)], ports[(1, 0, 4)], ports[(1, 0, 5)]
     assert ssh.tls is None and ssh.transport == "tcp" and ssh.service_product == "OpenSSH"
@@ -127,7 +127,7 @@ def test_nuclei_findings(spark):
     assert second.template_id == "unknown" and second.severity_label == "info" and second.tags == []
     assert second.found_at == dt.datetime(2024, 8, 1)
     assert found[5].first_result is None and found[5].found_at == dt.datetime(2024, 2, 1, 8, 0)
-    obs = {r.item: r for r in normalize(screened, BATCH).observations.collect()}
+    obs = {r.item: r for r in observations(normalize(screened, BATCH)).collect()}
     assert obs[0].exposure_class == "db_exposed" and obs[0].severity == 90
     assert obs[0].dst_ip == "10.0.0.5" and obs[0].dst_port == 3306 and obs[0].service_version == "8.0.33"
     assert obs[0].tls is False and obs[0].protocol == "mysql-detect"
@@ -145,7 +145,7 @@ def test_port_classes_and_scores(spark):
              + port("2222", service=svc.format("ssh", "x"))
              + port("50000", service=svc.format("x", "x"))
              + port("6379", service=svc.format("http", "Redis")))
-    obs = normalize(screened_files(files_df(spark, [(1, "p/1.xml", "o1", "nmap", nmap_doc(h))])), BATCH).observations
+    obs = observations(normalize(screened_files(files_df(spark, [(1, "p/1.xml", "o1", "nmap", nmap_doc(h))])), BATCH))
     got = {r.sub: (r.exposure_class, r.severity) for r in obs.collect()}
     assert got == {0: ("http_content_leak", 50), 1: ("http_content_leak", 60), 2: ("container_api_exposed", 95),
                    3: ("container_api_exposed", 95), 4: ("remote_admin_exposed", 70), 5: ("debug_port_exposed", 60),
