@@ -45,10 +45,13 @@ def conform(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
                      *[c for c in df.columns if c.startswith("_")])
 
 
-def merge_current(snapshot: DataFrame, rows: DataFrame, batch_time: dt.datetime | None,
+def merge_current(snapshot: DataFrame | None, rows: DataFrame, batch_time: dt.datetime | None,
                   updated_rule: str = "batch_time") -> DataFrame:
     """Merge ``rows`` (current-state shape plus an ``_ord`` order column) into ``snapshot``.
 
+    ``snapshot`` None means an empty starting state (a rebuild): the rows are
+    folded directly, with no key-set joins.
+
     ``updated_rule``: ``"batch_time"`` sets ``updated_at`` to ``batch_time`` when a
     key got a new row and now has more than one arrival, else keeps the snapshot
     value; ``"last_created"`` sets it to the last arrival's ``created_at`` when the
@@ -57,13 +60,17 @@ def merge_current(snapshot: DataFrame, rows: DataFrame, batch_time: dt.datetime
     ``_new_key`` (key absent from the snapshot) beside the columns.
     """
     new = conform(rows).withColumn("_src", F.lit(1))
-    touched = new.select(*KEY).distinct()
-    snap = conform(snapshot)
-    untouched = snap.join(touched, KEY, "left_anti")
-    hit = snap.join(touched, KEY, "left_semi")
-    order_type = new.schema["_ord"].dataType
-    hit = hit.withColumn("_src", F.lit(0)).withColumn("_ord", F.lit(None).cast(order_type))
-    both = hit.unionByName(new.select(*hit.columns))
+    untouched = None
+    if snapshot is None:
+        both = new
+    else:
+        touched = new.select(*KEY).distinct()
+        snap = conform(snapshot)
+        untouched = snap.join(touched, KEY, "left_anti")
+        hit = snap.join(touched, KEY, "left_semi")
+        order_type = new.schema["_ord"].dataType
+        hit = hit.withColumn("_src", F.lit(0)).withColumn("_ord", F.lit(None).cast(order_type))
+        both = hit.unionByName(new.select(*hit.columns))
 
     o = F.struct(F.col("_src"), F.col("_ord"))
     aggs = []
@@ -89,6 +96,8 @@ def merge_current(snapshot: DataFrame, rows: DataFrame, batch_time: dt.datetime
         F.col("id"), row_id(F.col("office_id"), F.col("exposure_id"))))
     folded = folded.withColumn("_new_key", F.col("_had_snapshot") == 0)
     merged = folded.select(*CURRENT_COLUMNS, "_arrivals", "_new_key")
+    if untouched is None:
+        return merged
     kept = untouched.select(*CURRENT_COLUMNS, F.lit(1).cast("long").alias("_arrivals"),
                             F.lit(False).alias("_new_key"))
     return merged.unionByName(kept)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from exposure_lake.functions.timecols import DEFAULT_AS_OF
 from exposure_lake.operators.flatten import history_to_current_rows
 from exposure_lake.operators.merge import merge_current
-from exposure_lake.schema import EXPOSURES_CURRENT
 from exposure_lake.session import ensure_utc, new_run_dir
 from exposure_lake.sources.tables import exposure_events, exposures_current, quarantined_files, table_path
 from exposure_lake.store import ExposureStore
@@ -45,8 +44,7 @@ def apply_history(snapshot: DataFrame, history: DataFrame, batch_time: dt.dateti
 
 def replay_history(spark: SparkSession, history: DataFrame) -> DataFrame:
     """A snapshot rebuilt from history alone (no starting state)."""
-    empty = spark.createDataFrame([], EXPOSURES_CURRENT)
-    return merge_current(empty, history_to_current_rows(history), None, updated_rule="last_created")
+    return merge_current(None, history_to_current_rows(history), None, updated_rule="last_created")
 
 
 def _store(spark: SparkSession, tables_dir: str, kind: str, seeded: bool = True) -> ExposureStore:
