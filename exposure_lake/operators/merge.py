@@ -46,11 +46,14 @@ def conform(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def merge_current(snapshot: DataFrame | None, rows: DataFrame, batch_time: dt.datetime | None,
-                  updated_rule: str = "batch_time") -> DataFrame:
+                  updated_rule: str = "batch_time", fold_all: bool = False) -> DataFrame:
     """Merge ``rows`` (current-state shape plus an ``_ord`` order column) into ``snapshot``.
 
     ``snapshot`` None means an empty starting state (a rebuild): the rows are
-    folded directly, with no key-set joins.
+    folded directly, with no key-set joins. ``fold_all`` folds every snapshot
+    row with the new rows instead of splitting the snapshot by the batch's key
+    set; it gives the same result and is cheaper when the batch touches most
+    keys (applying a whole history).
 
     ``updated_rule``: ``"batch_time"`` sets ``updated_at`` to ``batch_time`` when a
     key got a new row and now has more than one arrival, else keeps the snapshot
@@ -63,6 +66,11 @@ def merge_current(snapshot: DataFrame | None, rows: DataFrame, batch_time: dt.da
     untouched = None
     if snapshot is None:
         both = new
+    elif fold_all:
+        snap = conform(snapshot)
+        order_type = new.schema["_ord"].dataType
+        snap = snap.withColumn("_src", F.lit(0)).withColumn("_ord", F.lit(None).cast(order_type))
+        both = snap.unionByName(new.select(*snap.columns))
     else:
         touched = new.select(*KEY).distinct()
         snap = conform(snapshot)

@@ -37,9 +37,10 @@ REBUILD_COLUMNS = ["office_id", "exposure_id", "exposure_class", "asset_id", "st
                    "created_at", "updated_at"]
 
 
-def apply_history(snapshot: DataFrame, history: DataFrame, batch_time: dt.datetime) -> DataFrame:
+def apply_history(snapshot: DataFrame, history: DataFrame, batch_time: dt.datetime,
+                  fold_all: bool = False) -> DataFrame:
     """Snapshot merged with history rows ordered by ``arrival_seq``."""
-    return merge_current(snapshot, history_to_current_rows(history), batch_time)
+    return merge_current(snapshot, history_to_current_rows(history), batch_time, fold_all=fold_all)
 
 
 def replay_history(spark: SparkSession, history: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def merge_events_into_current(spark: SparkSession, tables_dir: str,
     """Apply the stored history to the snapshot; return the committed new snapshot."""
     ensure_utc(spark)
     store = _store(spark, tables_dir, "merge")
-    merged = apply_history(store.current(), store.history(), batch_time)
+    merged = apply_history(store.current(), store.history(), batch_time, fold_all=True)
     load_id = "merge-history"
     path = store.snapshot_path(load_id)
 
