@@ -88,7 +88,7 @@ def ingest_events(spark: SparkSession, tables_dir: str, batch_time: dt.datetime
     batch = exposure_events(spark, tables_dir)
     known = store.history().select("event_id")
     fresh = batch.join(known, "event_id", "left_anti")
-    merged = apply_history(store.current(), fresh, batch_time)
+    merged = apply_history(store.current(), fresh, batch_time, fold_all=True)
     load_id = "ingest-events"
     path = store.snapshot_path(load_id)
 
