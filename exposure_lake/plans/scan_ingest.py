@@ -45,14 +45,14 @@ def stage_batch(spark: SparkSession, files: DataFrame, batch_time: dt.datetime,
     paths = {name: os.path.join(folder, name) for name in ("files", "rows", "events", "failures")}
     screened = screened_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        screened.select(*FILE_COLUMNS).write.mode("overwrite").parquet(paths["files"])
-        normalize(screened, batch_time).write.mode("overwrite").parquet(paths["rows"])
+        screened.select(*FILE_COLUMNS).write.parquet(paths["files"])
+        normalize(screened, batch_time).write.parquet(paths["rows"])
     finally:
         screened.unpersist()
     rows = spark.read.parquet(paths["rows"])
     events = with_rule_errors(to_canonical_events(observations(rows), batch_time))
-    events.write.mode("overwrite").parquet(paths["events"])
-    failures(rows).write.mode("overwrite").parquet(paths["failures"])
+    events.write.parquet(paths["events"])
+    failures(rows).write.parquet(paths["failures"])
     return {name: spark.read.parquet(paths[name]) for name in ("files", "events", "failures")}
 
 
@@ -113,7 +113,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, ba
     rebuilt from the staged tables.
     """
     order_by = order_by or ["path"]
-    folder = os.path.join(store.root, "_staged", f"load={load_id}")
+    folder = os.path.join(store.root, "_staged", f"load={store.folder(load_id)}")
     report_path = os.path.join(folder, "report")
     if store.committed_load(load_id) is not None:
         return spark.read.parquet(report_path).select(*REPORT_COLUMNS)
@@ -135,7 +135,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, ba
     rows = to_current_rows(valid.withColumn("_ord", order), batch_time, keep=["_ord"])
     merged = merge_current(snapshot_before, rows, batch_time)
     quarantine = quarantine_rows(staged["failures"], invalid, batch_time)
-    file_report(staged, snapshot_before, order_by).write.mode("overwrite").parquet(report_path)
+    file_report(staged, snapshot_before, order_by).write.parquet(report_path)
     report = spark.read.parquet(report_path)
 
     def stats() -> dict:

@@ -2,10 +2,14 @@
 
 Layout below ``root``::
 
-    exposure_events/load_id=<id>/event_date=YYYY-MM-DD/...   history, one folder per load
-    exposures_current/load=<load_id>/...       one full snapshot per load
-    quarantined_files/load_id=<id>/...          dead letters, one folder per load
-    _commits/load=<load_id>/...                 one JSON record per committed load
+    exposure_events/load_id=<folder>/event_date=YYYY-MM-DD/...   history, one folder per load
+    exposures_current/load=<folder>/...        one full snapshot per load
+    quarantined_files/load_id=<folder>/...     dead letters, one folder per load
+    _commits/load=<load_id>/...                one JSON record per committed load
+
+``<folder>`` is the load id plus a token of the store object that wrote it, so
+a load retried after a crash writes fresh folders and never replaces files; the
+commit record names the folder that counts.
 
 A load writes history and quarantine rows tagged with its ``load_id``, then a
 new snapshot folder, and commits last by writing its record. Readers only see
@@ -23,6 +27,7 @@ import datetime as dt
 import json
 import os
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +48,10 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def _folder_of(commit: dict) -> str:
+    return json.loads(commit["stats"]).get("folder", commit["load_id"])
+
+
 class ExposureStore:
     def __init__(self, spark: SparkSession, root: str, base_history: str | None = None,
                  base_current: str | None = None, base_quarantine: str | None = None):
@@ -53,6 +62,7 @@ class ExposureStore:
         self.base_quarantine = base_quarantine
         self._base_max: int | None = None
         self._commits: list[dict] | None = None
+        self.token = uuid.uuid4().hex[:8]
 
     # paths -----------------------------------------------------------------
     def _p(self, *parts: str) -> str:
@@ -106,7 +116,7 @@ class ExposureStore:
         parts = []
         if self.base_history:
             parts.append(self.spark.read.schema(EXPOSURE_EVENTS).parquet(self.base_history))
-        loads = [c["load_id"] for c in self.commits()]
+        loads = [_folder_of(c) for c in self.commits()]
         path = self._p("exposure_events")
         if loads and self._exists(path):
             own = (self.spark.read.schema(_HISTORY_STORED).parquet(path)
@@ -119,19 +129,26 @@ class ExposureStore:
             out = out.unionByName(p)
         return out
 
+    def folder(self, load_id: str) -> str:
+        """The folder name of a load: the committed one, else this store object's own."""
+        done = self.committed_load(load_id)
+        if done is not None:
+            return _folder_of(done)
+        return f"{load_id}.{self.token}"
+
     def load_history(self, load_id: str) -> DataFrame:
         """History rows written by one load (committed or being committed)."""
-        path = self._p("exposure_events", f"load_id={load_id}")
+        path = self._p("exposure_events", f"load_id={self.folder(load_id)}")
         return self.spark.read.schema(EXPOSURE_EVENTS).parquet(path).select(*HISTORY_COLUMNS)
 
     def snapshot_path(self, load_id: str) -> str:
-        return self._p("exposures_current", f"load={load_id}")
+        return self._p("exposures_current", f"load={self.folder(load_id)}")
 
     def current(self) -> DataFrame:
         """The snapshot of the latest committed load, else the base snapshot."""
         commits = self.commits()
         for c in reversed(commits):
-            path = self._p("exposures_current", f"load={c['load_id']}")
+            path = self._p("exposures_current", f"load={_folder_of(c)}")
             if self._exists(path):
                 return self.spark.read.schema(EXPOSURES_CURRENT).parquet(path)
         if self.base_current:
@@ -142,7 +159,7 @@ class ExposureStore:
         parts = []
         if self.base_quarantine:
             parts.append(self.spark.read.schema(QUARANTINED_FILES).parquet(self.base_quarantine))
-        loads = [c["load_id"] for c in self.commits()]
+        loads = [_folder_of(c) for c in self.commits()]
         path = self._p("quarantined_files")
         if loads and self._exists(path):
             parts.append(self.spark.read.schema(_QUARANTINE_STORED).parquet(path)
@@ -182,24 +199,25 @@ class ExposureStore:
         done = self.committed_load(load_id)
         if done is not None:
             return json.loads(done["stats"])
-        timings = {}
+        folder = self.folder(load_id)
+        timings = {"folder": folder}
         if history is not None:
-            path = self._p("exposure_events", f"load_id={load_id}")
+            path = self._p("exposure_events", f"load_id={folder}")
             (history.select(*HISTORY_COLUMNS).withColumn("event_date", F.to_date("timestamp"))
-             .write.mode("overwrite").partitionBy("event_date").parquet(path))
+             .write.mode("errorifexists").partitionBy("event_date").parquet(path))
             top = self.spark.read.schema(EXPOSURE_EVENTS).parquet(path).agg(F.max("arrival_seq")).first()[0]
             if top is not None:
                 timings["max_arrival_seq"] = int(top)
         rejected = 0
         if quarantine is not None:
-            path = self._p("quarantined_files", f"load_id={load_id}")
-            quarantine.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(path)
+            path = self._p("quarantined_files", f"load_id={folder}")
+            quarantine.select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(path)
             rejected = self.spark.read.schema(QUARANTINED_FILES).parquet(path).count()
         if snapshot is not None:
             extras = [c for c in snapshot.columns if c.startswith("_")]
             started = time.monotonic()
-            snapshot.select(*CURRENT_COLUMNS, *extras).write.mode("overwrite").parquet(
-                self._p("exposures_current", f"load={load_id}"))
+            snapshot.select(*CURRENT_COLUMNS, *extras).write.mode("errorifexists").parquet(
+                self._p("exposures_current", f"load={folder}"))
             timings["merge_ms"] = int((time.monotonic() - started) * 1000)
         if callable(stats):
             stats = stats()
