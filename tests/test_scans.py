@@ -190,3 +190,33 @@ def test_event_ids(spark):
         assert [len(p) for p in parts] == [8, 4, 4, 4, 12] and e == e.lower()
         assert int(parts[0] + parts[1], 16) == millis
         assert parts[2][0] == "7" and parts[3][0] in "89ab"
+
+
+def test_added_scanner_adapter(spark):
+    from exposure_lake.sources import adapters
+
+    def one_line_adapter(files, batch_time):
+        # A made-up format for the test: "ip port service" in one line.
+        parts = F.split(F.trim(F.col("content").cast("string")), " ")
+        return files.select(
+            "file_id", "path", F.lit(0).alias("item"), F.lit(0).alias("sub"), "scanner", "office_id", "scanner_id",
+            "content_sha256", parts[0].alias("asset_id"), parts[0].alias("asset_ip"),
+            F.lit(None).cast("string").alias("asset_mac"), F.lit(None).cast("string").alias("asset_hostname"),
+            parts[0].alias("dst_ip"), parts[1].cast("int").alias("dst_port"), parts[2].alias("protocol"),
+            parts[2].alias("vector_protocol"), F.lit("tcp").alias("transport"), parts[2].alias("service_name"),
+            F.lit(None).cast("string").alias("service_product"), F.lit(None).cast("string").alias("service_version"),
+            F.lit(None).cast("boolean").alias("tls"), F.lit("remote_admin_exposed").alias("exposure_class"),
+            F.lit(70).alias("severity"), F.lit(BATCH).cast("timestamp").alias("observed_at"),
+            F.lit("1").alias("scanner_version"), "scanner_type", "length",
+            F.lit(None).cast("string").alias("error_type"), F.lit(None).cast("string").alias("error_message"))
+
+    adapters.register_scanner(" LineScan ", one_line_adapter)
+    try:
+        rows = [(1, "p/1.txt", "o1", "linescan", "10.0.0.9 22 ssh"), (2, "p/2.txt", "o1", "otherscan", "x")]
+        screened = screened_files(files_df(spark, rows))
+        verdicts = {r.file_id: r.accepted for r in screened.collect()}
+        assert verdicts == {1: True, 2: False}
+        obs = observations(normalize(screened, BATCH)).collect()
+        assert [(o.dst_ip, o.dst_port, o.scanner) for o in obs] == [("10.0.0.9", 22, "linescan")]
+    finally:
+        adapters.ADAPTERS.pop("linescan", None)
