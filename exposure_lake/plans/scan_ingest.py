@@ -27,7 +27,7 @@ from exposure_lake.operators.merge import KEY, merge_current
 from exposure_lake.operators.sanitize import sanitize_events
 from exposure_lake.operators.validate import with_rule_errors
 from exposure_lake.sources.adapters import failures, normalize, observations, screened_files
-from exposure_lake.store import ExposureStore
+from exposure_lake.store import HISTORY_COLUMNS, ExposureStore
 
 FILE_COLUMNS = ["file_id", "path", "office_id", "scanner_id", "scanner_type", "landed_at", "length",
                 "content_sha256", "scanner", "accepted", "reason"]
@@ -108,8 +108,9 @@ def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, ba
                  load_id: str, order_by: list[str] | None = None) -> DataFrame:
     """Apply one batch of files to ``store``; return the per-file report.
 
-    ``order_by`` names the file columns that set the arrival order of files
-    (default: path). A committed ``load_id`` is not applied twice; its report is
+    ``order_by`` names the columns that set the arrival order of files
+    (default: path; a stream uses landed_at then path). Backfills that should
+    apply in event time pass ``["timestamp", "path"]``. A committed ``load_id`` is not applied twice; its report is
     rebuilt from the staged tables.
     """
     order_by = order_by or ["path"]
@@ -127,11 +128,12 @@ def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, ba
     invalid = events.filter(~F.col("valid"))
     order = _order(order_by)
 
-    history = to_history_rows(valid, batch_time, keep=[*order_by, "item", "sub"])
+    carried = [c for c in order_by if c not in HISTORY_COLUMNS] + ["item", "sub"]
+    history = to_history_rows(valid, batch_time, keep=carried)
     base = store.next_arrival_seq()
     history = (history.orderBy(*order_by, "item", "sub")
                .withColumn("arrival_seq", F.monotonically_increasing_id() + F.lit(base))
-               .drop(*order_by, "item", "sub"))
+               .drop(*carried))
     rows = to_current_rows(valid.withColumn("_ord", order), batch_time, keep=["_ord"])
     merged = merge_current(snapshot_before, rows, batch_time)
     quarantine = quarantine_rows(staged["failures"], invalid, batch_time)

@@ -118,3 +118,12 @@ def test_scan_report_matches_a_sequential_replay(spark, sf001):
         assert (got.events, got.exposures_new, got.exposures_updated) == (n, new, n - new), paths[fid]
     assert store.history().count() == len(rows)
     assert store.current().count() == len(known)
+
+
+def test_event_time_order_for_backfills(spark):
+    store = _store(spark)
+    ingest_files(spark, _files(spark), store, BATCH, "backfill", order_by=["timestamp", "path"])
+    row = store.current().filter(F.col("dst_port") == 22).first()
+    # In event time the newer scan (file a, 2024-01-10) applies last.
+    assert row.last_seen == dt.datetime(2024, 1, 10, 12, 0) and row.service_product == "OpenSSH"
+    assert row.first_seen == dt.datetime(2024, 1, 9, 11, 33, 20)
