@@ -5,9 +5,10 @@ hash, then the widespread ones by how often they occur. That order serves twice.
 
 * Two similar sets must share one of the first n-grams of each (their prefix),
   so only documents that meet there are compared.
-* The order is cut into fragments. A pair's overlap is counted in each fragment
-  on its own, from the two documents' n-grams of that fragment, and the counts
-  are summed per pair.
+* The order is cut into fragments. How many n-grams two documents have in each
+  fragment bounds their overlap, which rules most pairs out. For the others the
+  overlap is counted in each fragment on its own, from the two documents'
+  n-grams of that fragment, and the counts are summed per pair.
 
 Documents with equal sets are one node of the graph. Inside a group that meets
 at an n-gram, each member is first compared with one pivot. What is linked then
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 
 from exposure_lake.llm.components import connected_components
 from exposure_lake.llm.words import mix, shingle_sets, utf8
-from exposure_lake.llm.workspace import stored
+from exposure_lake.llm.workspace import key_filter, may_hold, slot, stored
 
 #: n-grams that are kept last in the order and sent to every task: 16 bytes each.
 MAX_WIDESPREAD = 250_000
 #: Repeats within one batch of rows from which an n-gram counts as widespread.
 WIDESPREAD_IN_BATCH = 8
+#: Narrow fragments in which n-grams are only numbered, a byte for each.
+NARROW = 256
 #: Parts into which the n-grams of one widespread value are dealt.
 SPREAD = 64
 
@@ -44,31 +47,36 @@ def _signature(grams: np.ndarray) -> int:
 
 
 def set_summaries(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, n_shingles, node)``: the size and the signature of each document's set."""
+    """``(doc_id, n_shingles, node, lengths)`` for each document, and ``(gram, n)`` for n-grams that repeat.
+
+    ``lengths`` holds the number of n-grams in each narrow fragment, 255 at most.
+    Each row has one of the two; the counts are those of one batch of documents.
+    """
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "n_shingles", "node", "lengths", "gram", "n"]
+        bounds = np.arange(NARROW, dtype=np.uint64) << np.uint64(56)
         for batch in batches:
-            sets = [(len(g), _signature(g) if len(g) else None) for g in shingle_sets(utf8(batch["text"]), width)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([n for n, _ in sets], pa.int64()), pa.array([s for _, s in sets], pa.int64())],
-                ["doc_id", "n_shingles", "node"])
+            sets = list(shingle_sets(utf8(batch["text"]), width))
+            if not sets:
+                continue
+            sizes, nodes = pa.array([len(g) for g in sets], pa.int64()), pa.array([_signature(g) if len(g) else None for g in sets], pa.int64())
+            none = pa.nulls(len(sets), pa.int64())
+            lengths = [np.minimum(np.diff(np.append(np.searchsorted(g, bounds), len(g))), 255).astype(np.uint8).tobytes() for g in sets]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, nodes, pa.array(lengths, pa.binary()), none, none], names)
+            grams, n = np.unique(np.concatenate(sets), return_counts=True)
+            often = n >= WIDESPREAD_IN_BATCH
+            none = pa.nulls(int(often.sum()), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(none), batch["doc_id"].type), none, none, pa.nulls(len(none), pa.binary()), pa.array(grams[often].view(np.int64)), pa.array(n[often])], names)
     return docs.select("doc_id", "text").mapInArrow(
-        summarise, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long")
+        summarise, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, lengths binary, gram long, n long")
 
 
-def widespread_grams(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+def widespread_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams and their counts, sorted by n-gram.
 
     They only decide the order in which n-grams are looked at, never the result.
     """
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(utf8(batch["text"]), width))
-            if sets:
-                grams, n = np.unique(np.concatenate(sets), return_counts=True)
-                often = n >= WIDESPREAD_IN_BATCH
-                yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
-    top = (docs.select("text").mapInArrow(frequent, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "gram").limit(MAX_WIDESPREAD).toArrow())
+    top = counts.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(MAX_WIDESPREAD).toArrow()
     grams, n = top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(grams)
     return grams[order], n[order]
@@ -111,10 +119,13 @@ def _with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kept = pivot = None  # the last row, and the pivot of its group if that has begun to be written
     for batch in batches:
         table = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
+        gram, node = table["gram"].to_numpy(), table["node"].to_numpy()
+        if not len(gram):
+            continue
+        again = np.append(False, (gram[1:] == gram[:-1]) & (node[1:] == node[:-1]))  # equal sets
+        table = table.filter(pa.array(~again))
         cols = {c: table[c].to_numpy() for c in names[:5]}
         n = len(cols["gram"])
-        if not n:
-            continue
         new = np.ones(n, bool)
         new[1:] = (cols["gram"][1:] != cols["gram"][:-1]) | (cols["part"][1:] != cols["part"][:-1])
         first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
@@ -143,12 +154,27 @@ def _can_link(percent: int, size_a: str, rank_a: str, size_b: str, rank_b: str)
     return f"{size_a} - {rank_a} >= {need} and {size_b} - {rank_b} >= {need}"
 
 
-def count_overlaps(docs: DataFrame, summaries: DataFrame, pairs: DataFrame, width: int, percent: int, fragments: int) -> DataFrame:
+def rule_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Drop pairs whose n-grams are spread over the narrow fragments too differently to be similar."""
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, NARROW).astype(np.int16) for c in ("lengths_a", "lengths_b"))
+            apart = np.abs(one - two).sum(axis=1, dtype=np.int64)
+            yield batch.filter(pa.array((100 + percent) * apart <= (100 - percent) * batch["sizes"].to_numpy())).select(["a", "b"])
+
+    of_a = sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("lengths").alias("lengths_a"))
+    of_b = sets.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("lengths").alias("lengths_b"))
+    return (pairs.join(of_a, "a").join(of_b, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "lengths_a", "lengths_b")
+            .mapInArrow(close, "a long, b long"))
+
+
+def count_overlaps(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int, fragments: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes that are similar enough, by partial overlaps summed per pair."""
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift = np.uint64(64 - fragments.bit_length() + 1)
         for batch in batches:
             rows = []
+            batch = batch.filter(pa.array(may_hold(wanted.value, batch["slot"].to_numpy())))
             for g in shingle_sets(utf8(batch["text"]), width):
                 cuts = np.searchsorted(g >> shift, np.arange(fragments + 1, dtype=np.uint64))
                 rows += [(_signature(g), f, len(g), g[cuts[f]:cuts[f + 1]].view(np.int64)) for f in range(fragments) if cuts[f + 1] > cuts[f]]
@@ -157,9 +183,9 @@ def count_overlaps(docs: DataFrame, summaries: DataFrame, pairs: DataFrame, widt
                 ["node", "fragment", "size", "grams"])
 
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one_each = summaries.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
-    parts = (docs.select("doc_id", "text").join(one_each.select("doc_id"), "doc_id", "left_semi").select("text")
-             .mapInArrow(segments, "node long, fragment int, size int, grams array<long>"))
+    one_each = sets.join(nodes, "node", "left_semi")
+    wanted = key_filter(one_each, "doc_id")
+    parts = docs.select(slot("doc_id"), "text").mapInArrow(segments, "node long, fragment int, size int, grams array<long>")
     parts = stored(parts, "segments").dropDuplicates(["node", "fragment"])
     of_a = parts.select(F.col("node").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("grams").alias("grams_a"))
     of_b = parts.select(F.col("node").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("grams").alias("grams_b"))
@@ -179,8 +205,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments
     repeat a ``doc_id`` each return a row. ``fragments`` is a power of two.
     """
     spark = docs.sparkSession
-    summaries = stored(set_summaries(docs, width), "sets")
-    grams, counts = widespread_grams(docs, width)
+    both = stored(set_summaries(docs, width), "sets")
+    summaries = both.where("gram is null").select("doc_id", "n_shingles", "node")
+    sets = stored(both.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("lengths").alias("lengths")), "distinct-sets")
+    grams, counts = widespread_grams(both.where("gram is not null"))
     grams, counts = spark.sparkContext.broadcast(grams), spark.sparkContext.broadcast(counts)
     prefixes = prefix_rows(docs, width, percent, grams, counts)
     meetings = stored(prefixes.repartition("gram", "part").sortWithinPartitions("gram", "part", "rank", "size", "node").mapInArrow(
@@ -188,10 +217,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments
 
     pairs = (meetings.where("node <> pivot").where(_can_link(percent, "size", "rank", "pivot_size", "pivot_rank"))
              .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-    links = stored(count_overlaps(docs, summaries, stored(pairs, "pairs"), width, percent, fragments), "links")
+    pairs = stored(pairs, "pairs")
+    links = stored(count_overlaps(docs, sets, stored(rule_out(pairs, sets, percent), "close-pairs"), width, percent, fragments), "links")
     found = stored(connected_components(links), "components")
 
-    member = meetings.select("gram", "rank", "size", "node").distinct().join(found, "node", "left").withColumn(
+    member = meetings.select("gram", "rank", "size", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     member = stored(member, "members")
     largest = (member.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram")
@@ -200,13 +230,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments
     outside = open_groups.where("component <> main").select("gram", *[F.col(c).alias(f"{c}_o") for c in ("rank", "size", "node", "component")])
     rest = (outside.join(open_groups, "gram").where("component <> component_o").where(_can_link(percent, "size", "rank", "size_o", "rank_o"))
             .select(F.greatest("node", "node_o").alias("a"), F.least("node", "node_o").alias("b")).distinct())
-    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = stored(rule_out(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "close-pairs")
     if not rest.isEmpty():
-        more = stored(count_overlaps(docs, summaries, rest, width, percent, fragments), "links")
+        more = stored(count_overlaps(docs, sets, rest, width, percent, fragments), "links")
         found = stored(connected_components(links.union(more)), "components")
 
-    of_set = summaries.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("low"))
-    of_set = of_set.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    of_set = sets.select("node", F.col("doc_id").alias("low")).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = of_set.groupBy("component").agg(F.min("low").alias("component_id"))
     ids = of_set.join(lowest, "component").select("node", "component_id")
     return summaries.join(ids, "node", "left").select(

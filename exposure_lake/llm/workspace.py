@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def held_out(doc_id) -> F.Column:
     """True for the quarter of documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+#: Places of a filter: four megabytes, however many keys it holds.
+SLOTS = 1 << 25
+
+
+def slot(key: str) -> F.Column:
+    """The place of a key in every filter."""
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).alias("slot")
+
+
+def key_filter(keys: DataFrame, key: str) -> Broadcast:
+    """A small filter for rows that may have one of the keys, to use before a join.
+
+    It holds a bit for each slot. Rows of other keys may pass, never the reverse,
+    so the join that follows decides; large texts needn't be shuffled for it.
+    """
+    place = keys.select((slot(key) + 1).alias("place"))
+    parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toArrow()
+    bits = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for part, some in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        bits[part - 1] = np.frombuffer(some, np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
+def may_hold(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Which slots are set in a filter."""
+    return (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
