@@ -21,17 +21,18 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: The split pattern that belongs to the rank files of this kind of vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a worker remembers; beyond this it starts afresh.
-REMEMBERED_PIECES = 200_000
+#: Encoded pieces that a worker remembers in each of two generations.
+REMEMBERED_PIECES = 120_000
 #: Answers about neighbouring tokens that a worker remembers.
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 200_000
 #: Texts are returned in batches of about this many tokens.
-BATCH_TOKENS = 2_000_000
+BATCH_TOKENS = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,6 +46,7 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.key = hash(frozenset(ranks.items()))
         self.longest = max(map(len, ranks), default=1)
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.halves: dict[int, tuple[int, int]] = {}
@@ -104,7 +106,7 @@ class PrefixEncoding:
         self.data += more
         data, last = self.data, self.last
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - longest), end):
+            for start in range(end - 1, max(-1, end - longest - 1), -1):  # most tokens are short
                 token = token_of(data[start:end])
                 if token is None:
                     continue
@@ -134,19 +136,42 @@ class PrefixEncoding:
 
 
 class _Pieces(dict):
-    """Encodings of split pieces, worked out when first asked for."""
+    """Encodings of split pieces, worked out when first asked for.
+
+    When there are too many, those not asked for since the last time are dropped.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
+        if piece in self.older:
+            self[piece] = ids = self.older[piece]
+            return ids
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = tuple(PrefixEncoding(self.vocabulary, data).ids()) if whole is None else (whole,)
         self[piece] = ids
         return ids
 
+    def trim(self) -> None:
+        if len(self) > REMEMBERED_PIECES:
+            self.older = dict(self)
+            self.clear()
+
+
+_remembered: dict[int, _Pieces] = {}
+
+
+def _pieces_of(shared: Broadcast) -> _Pieces:
+    """What this worker has encoded with a vocabulary, also for earlier tasks."""
+    if shared.value.key not in _remembered:
+        _remembered.clear()
+        _remembered[shared.value.key] = _Pieces(shared.value)
+    return _remembered[shared.value.key]
+
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
@@ -163,12 +188,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, pieces = regex.compile(pattern).findall, _Pieces(shared.value)
+        split, pieces = regex.compile(pattern).findall, _pieces_of(shared)
         for batch in batches:
             first, size, parts = 0, 0, []
-            for i, text in enumerate(batch["text"].to_pylist()):
-                if len(pieces) > REMEMBERED_PIECES:
-                    pieces.clear()
+            for i, text in enumerate(map(pa.Scalar.as_py, batch["text"])):
+                pieces.trim()
                 parts.append(np.frombuffer(array("i", chain.from_iterable(map(pieces.__getitem__, split(text or "")))), np.int32))
                 size += len(parts[-1])
                 if size > BATCH_TOKENS:

@@ -113,9 +113,10 @@ def prefix_rows(docs: DataFrame, width: int, percent: int, grams, counts) -> Dat
 def _with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From sorted prefix rows keep n-grams that occur twice, and name the first holder of each.
 
-    The last rows of a batch wait for the next one, so a group may span batches.
+    ``more`` is false where two sets meet alone, which comparing them settles. The
+    last row of a batch waits for the next one, so a group may span batches.
     """
-    names = ["gram", "part", "rank", "size", "node", "pivot", "pivot_size", "pivot_rank"]
+    names = ["gram", "part", "rank", "size", "node", "pivot", "pivot_size", "pivot_rank", "more"]
     kept = pivot = None  # the last row, and the pivot of its group if that has begun to be written
     for batch in batches:
         table = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
@@ -131,21 +132,25 @@ def _with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.maximum.accumulate(np.where(new, np.arange(n), 0))
         heads = {"pivot": cols["node"][first], "pivot_size": cols["size"][first], "pivot_rank": cols["rank"][first]}
         alone = new & np.append(new[1:], True)
+        starts = np.flatnonzero(new)
+        lengths = np.diff(np.append(starts, n))
+        more = np.repeat((lengths != 2) | (starts + lengths == n) | (cols["part"][starts] > 0), lengths)
         if pivot is not None:
             for c in heads:
                 heads[c] = np.where(first == 0, pivot[c], heads[c])
             alone[0] = False
+            more |= first == 0
         write = ~alone | (cols["part"] > 0)
         write[-1] = False
         last = {c: heads[c][-1] for c in heads}
         pivot = last if first[-1] != n - 1 or (first[-1] == 0 and pivot is not None) else None
         kept = table.slice(n - 1)
-        yield pa.RecordBatch.from_arrays([pa.array(x[write]) for x in (*cols.values(), *heads.values())], names)
+        yield pa.RecordBatch.from_arrays([pa.array(x[write]) for x in (*cols.values(), *heads.values(), more)], names)
     if kept is not None and kept.num_rows and (pivot is not None or kept["part"][0].as_py() > 0):
         own = {c: kept[c].to_numpy() for c in names[:5]}
         pivot = pivot or {"pivot": own["node"][0], "pivot_size": own["size"][0], "pivot_rank": own["rank"][0]}
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in own.values()] + [pa.array([pivot[c]], kind) for c, kind in zip(names[5:], (pa.int64(), pa.int32(), pa.int32()), strict=True)], names)
+            [pa.array(x) for x in own.values()] + [pa.array([pivot[c]], kind) for c, kind in zip(names[5:8], (pa.int64(), pa.int32(), pa.int32()), strict=True)] + [pa.array([True])], names)
 
 
 def _can_link(percent: int, size_a: str, rank_a: str, size_b: str, rank_b: str) -> str:
@@ -213,7 +218,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments
     grams, counts = spark.sparkContext.broadcast(grams), spark.sparkContext.broadcast(counts)
     prefixes = prefix_rows(docs, width, percent, grams, counts)
     meetings = stored(prefixes.repartition("gram", "part").sortWithinPartitions("gram", "part", "rank", "size", "node").mapInArrow(
-        _with_pivots, "gram long, part int, rank int, size int, node long, pivot long, pivot_size int, pivot_rank int"), "meetings")
+        _with_pivots, "gram long, part int, rank int, size int, node long, pivot long, pivot_size int, pivot_rank int, more boolean"), "meetings")
 
     pairs = (meetings.where("node <> pivot").where(_can_link(percent, "size", "rank", "pivot_size", "pivot_rank"))
              .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
@@ -221,7 +226,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments
     links = stored(count_overlaps(docs, sets, stored(rule_out(pairs, sets, percent), "close-pairs"), width, percent, fragments), "links")
     found = stored(connected_components(links), "components")
 
-    member = meetings.select("gram", "rank", "size", "node").join(found, "node", "left").withColumn(
+    member = meetings.where("more").select("gram", "rank", "size", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     member = stored(member, "members")
     largest = (member.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram")

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from exposure_lake.llm.workspace import stored
 
+#: Redrawn surrogates that may stand in the query itself; more of them are joined.
+MAX_LISTED = 1000
 #: Common given names that mark the next capitalised word as a family name.
 FEMALE_NAMES = """Maria Anna Emma Sophie Laura Julia Sarah Lisa Katharina Christine Claudia Sabine Petra Monika Mary Jennifer Linda Elizabeth
  Susan Jessica Karen Emily Carmen Lucía Isabel Pilar Camille Chloé Juliette Nathalie Мария Анна Елена Ольга Наталья Татьяна Екатерина""".split()
@@ -188,7 +190,10 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """
     redrawn = _redrawn(docs, key)
     attempts = F.create_map().cast("map<string,int>")
-    if redrawn is not None:
+    few = [] if redrawn is None else redrawn.limit(MAX_LISTED + 1).collect()
+    if few and len(few) <= MAX_LISTED:
+        attempts = F.create_map(*[F.lit(x) for r in few for x in (f"{r['kind']}|{r['value']}", r["attempt"])])
+    elif few:
         one = docs.select(F.xxhash64("text").alias("text_hash"), F.explode(_entities()).alias("e"))
         per_text = (one.select("text_hash", F.explode(_units(F.col("e"))).alias("u")).select("text_hash", "u.kind", "u.value").distinct().join(redrawn, ["kind", "value"])
                     .groupBy("text_hash").agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("|", "kind", "value"), "attempt"))).alias("_attempts")))
