@@ -11,10 +11,11 @@ hash, then the widespread ones by how often they occur. That order serves twice.
   n-grams of that fragment, and the counts are summed per pair.
 
 Documents with equal sets are one node of the graph. Inside a group that meets
-at an n-gram, each member is first compared with one pivot. What is linked then
-needs no further comparison; members left outside the largest linked part are
-compared with all others of their group. So a large group of near copies costs
-one comparison per member, and no link between different groups is missed.
+at an n-gram, each member is first compared with one pivot, then, if it is not yet
+in the largest linked part, with one set of that part. What is linked by then needs
+no further comparison; members still outside are compared with all others of their
+group. So a large group of near copies costs two comparisons per member, and no
+link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -200,6 +201,21 @@ def count_overlaps(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: in
             .where(f"{100 + percent} * n >= {percent} * (size_a + size_b)").select("a", "b"))
 
 
+def open_groups(meetings: DataFrame, found: DataFrame) -> DataFrame:
+    """The sets that meet at an n-gram without all being linked yet.
+
+    ``main`` is the component that most of them belong to, and ``main_node`` its
+    first set there.
+    """
+    member = stored(meetings.where("more").select("gram", "rank", "size", "node").join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")), "members")
+    parts = member.groupBy("gram", "component").agg(
+        F.count("*").alias("n"), F.min("node").alias("main_node"), F.min_by("size", "node").alias("main_size"), F.min_by("rank", "node").alias("main_rank"))
+    largest = (parts.groupBy("gram").agg(F.count("*").alias("parts"), F.max_by(F.struct(F.col("component").alias("main"), "main_node", "main_size", "main_rank"), "n").alias("largest"))
+               .where("parts > 1").select("gram", "largest.*"))
+    return stored(member.join(largest, "gram"), "open")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments: int = 8) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` in a hundred.
 
@@ -226,16 +242,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments
     links = stored(count_overlaps(docs, sets, stored(rule_out(pairs, sets, percent), "close-pairs"), width, percent, fragments), "links")
     found = stored(connected_components(links), "components")
 
-    member = meetings.where("more").select("gram", "rank", "size", "node").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    member = stored(member, "members")
-    largest = (member.groupBy("gram", "component").agg(F.count("*").alias("n")).groupBy("gram")
-               .agg(F.count("*").alias("parts"), F.max_by("component", "n").alias("main")).where("parts > 1").select("gram", "main"))
-    open_groups = stored(member.join(largest, "gram"), "open")
-    outside = open_groups.where("component <> main").select("gram", *[F.col(c).alias(f"{c}_o") for c in ("rank", "size", "node", "component")])
-    rest = (outside.join(open_groups, "gram").where("component <> component_o").where(_can_link(percent, "size", "rank", "size_o", "rank_o"))
+    groups = open_groups(meetings, found)
+    near = (groups.where("component <> main").where(_can_link(percent, "size", "rank", "main_size", "main_rank"))
+            .select(F.greatest("node", "main_node").alias("a"), F.least("node", "main_node").alias("b")).distinct())
+    near = stored(near.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if not near.isEmpty():
+        links = links.union(stored(count_overlaps(docs, sets, stored(rule_out(near, sets, percent), "close-pairs"), width, percent, fragments), "links"))
+        found = stored(connected_components(links), "components")
+        groups = open_groups(meetings, found)
+
+    outside = groups.where("component <> main").select("gram", *[F.col(c).alias(f"{c}_o") for c in ("rank", "size", "node", "component")])
+    rest = (outside.join(groups, "gram").where("component <> component_o").where(_can_link(percent, "size", "rank", "size_o", "rank_o"))
             .select(F.greatest("node", "node_o").alias("a"), F.least("node", "node_o").alias("b")).distinct())
-    rest = stored(rule_out(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent), "close-pairs")
+    rest = stored(rule_out(rest.join(pairs.union(near), ["a", "b"], "left_anti"), sets, percent), "close-pairs")
     if not rest.isEmpty():
         more = stored(count_overlaps(docs, sets, rest, width, percent, fragments), "links")
         found = stored(connected_components(links.union(more)), "components")
