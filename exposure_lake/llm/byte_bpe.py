@@ -191,7 +191,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         split, pieces = regex.compile(pattern).findall, _pieces_of(shared)
         for batch in batches:
             first, size, parts = 0, 0, []
-            for i, text in enumerate(map(pa.Scalar.as_py, batch["text"])):
+            for i, text in enumerate(value.as_py() for value in batch["text"]):
                 pieces.trim()
                 parts.append(np.frombuffer(array("i", chain.from_iterable(map(pieces.__getitem__, split(text or "")))), np.int32))
                 size += len(parts[-1])
