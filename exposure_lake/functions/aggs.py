@@ -61,11 +61,11 @@ def value_list(col: str) -> Column:
 
 def pct(num: Column, den: Column) -> Column:
     """``100 * num / den`` rounded half away from zero to 2 places; NULL if den is 0."""
-    exact = F.try_divide((num * 100).cast("decimal(38,0)"), den.cast("decimal(38,0)"))
+    exact = F.try_divide((num * 100).cast("decimal(20,0)"), den.cast("decimal(15,0)"))
     return F.round(exact, 2).cast("double")
 
 
 def ratio2(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to 2 places; NULL if den is 0."""
-    exact = F.try_divide(num.cast("decimal(38,10)"), den.cast("decimal(38,0)"))
+    exact = F.try_divide(num.cast("decimal(24,8)"), den.cast("decimal(12,0)"))
     return F.round(exact, 2).cast("double")

@@ -32,7 +32,8 @@ def to_history_rows(events: DataFrame, load_time: dt.datetime, keep: list[str] |
     e, x, v = F.col("event"), F.col("exposure"), F.col("exposure.vector")
     payload = F.to_json(F.struct(*[F.col(c) for c in
                                    ["schema_version", "timestamp", "event", "office", "scanner", "target",
-                                    "exposure", "evidence", "disposition"]]))
+                                    "exposure", "evidence", "disposition"]]),
+                        {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"})
     payload = F.regexp_replace(payload, r'^\{"schema_version":("[^"]*"|null),"timestamp":', '{"schema_version":$1,"@timestamp":')
     return events.select(
         e["id"].alias("event_id"), F.col("timestamp"),

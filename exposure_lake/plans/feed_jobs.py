@@ -108,7 +108,9 @@ def merge_current(spark: SparkSession, tables_dir: str, batch_time: dt.datetime
     ensure_utc(spark)
     store = ExposureStore(spark, new_run_dir(spark, "merge-feed"),
                           base_current=table_path(tables_dir, "exposures_current"))
-    rows = flatten_current(valid_events(event_feed(spark, tables_dir)), batch_time, keep=["feed_seq"])
+    staged = os.path.join(store.root, "_staged", "current-rows")
+    flatten_current(valid_events(event_feed(spark, tables_dir)), batch_time, keep=["feed_seq"]).write.parquet(staged)
+    rows = spark.read.parquet(staged)
     merged = merge_rows(store.current(), rows.withColumnRenamed("feed_seq", "_ord"), batch_time)
     store.write_load("merge-feed", batch_time, None, merged, None, {})
     return store.current().select(*MERGE_CURRENT_COLUMNS)
@@ -120,35 +122,13 @@ APPEND_COLUMNS = ["event_id", "feed_seq", "timestamp", "office_id", "asset_id",
                   "scan_run_id", "dedupe_key"]
 
 
-# Largest number of batch event ids shipped to every executor to filter the
-# stored history; beyond it the stored ids are shuffled against the batch.
-BROADCAST_ID_LIMIT = 5_000_000
-
-
-def stored_matches(stored_ids: DataFrame, batch_ids: DataFrame, batch_size: int | None) -> DataFrame:
-    """Stored event ids that also occur in the batch.
-
-    When the batch's id count is known and within ``BROADCAST_ID_LIMIT`` the
-    batch ids are broadcast and the history's id column is filtered where it
-    lies, with no shuffle of the history; otherwise both sides shuffle on the id.
-    """
-    ids = stored_ids.select("event_id")
-    if batch_size is not None and batch_size <= BROADCAST_ID_LIMIT:
-        return ids.join(F.broadcast(batch_ids.select("event_id").distinct()), "event_id", "left_semi")
-    return ids.join(batch_ids.select("event_id").distinct(), "event_id", "left_semi")
-
-
 def new_history_rows(events: DataFrame, stored_ids: DataFrame | None, load_time: dt.datetime,
-                     first_seq: int = 0, batch_size: int | None = None) -> DataFrame:
-    """History rows of events whose id is neither stored nor held by an earlier row.
-
-    ``batch_size`` (the number of events, if known) enables the broadcast
-    filter of the stored ids.
-    """
+                     first_seq: int = 0) -> DataFrame:
+    """History rows of events whose id is neither stored nor held by an earlier row."""
     firsts = first_of_each_id(events)
     rows = to_history_rows(firsts, load_time, keep=["feed_seq"])
     if stored_ids is not None:
-        rows = rows.join(stored_matches(stored_ids, rows, batch_size).distinct(), "event_id", "left_anti")
+        rows = rows.join(stored_ids.select("event_id"), "event_id", "left_anti")
     return rows.withColumn("arrival_seq", F.col("feed_seq") + F.lit(first_seq))
 
 
@@ -162,7 +142,7 @@ def append_events(spark: SparkSession, tables_dir: str, batch_time: dt.datetime
     events = spark.read.parquet(staged)
     valid = events.count()
     offset = store.next_arrival_seq()
-    rows = new_history_rows(events, store.history(), batch_time, offset, batch_size=valid)
+    rows = new_history_rows(events, store.history(), batch_time, offset)
 
     def stats():
         appended = store.load_history("append-feed").count()

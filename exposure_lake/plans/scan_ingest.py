@@ -114,6 +114,8 @@ def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, ba
     rebuilt from the staged tables.
     """
     order_by = order_by or ["path"]
+    if store.committed_load(load_id) is None:
+        store.new_attempt()
     folder = os.path.join(store.root, "_staged", f"load={store.folder(load_id)}")
     report_path = os.path.join(folder, "report")
     if store.committed_load(load_id) is not None:

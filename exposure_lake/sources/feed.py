@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exposure_lake.functions.barrier import computed_once
+from exposure_lake.functions.jsontext import whole_json
 from exposure_lake.schema import (
     ASSET, CORRELATION, DISPOSITION, EVIDENCE, OFFICE, OWNER, RESOURCE, SCANNER, SERVICE, VECTOR,
 )
@@ -207,7 +208,7 @@ def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | No
     Event columns are NULL for rejected rows. ``keep`` lists input columns to carry.
     """
     keep = keep if keep is not None else [c for c in feed.columns if c != payload]
-    staged = computed_once(feed, keep, [F.try_parse_json(F.col(payload)).alias("_v")])
+    staged = computed_once(feed, keep, [whole_json(F.col(payload)).alias("_v")])
     staged = computed_once(staged, keep, [F.col("_v"), F.schema_of_variant("_v").alias("_shape")])
     vv, shape = F.col("_v"), F.col("_shape")
     shape_ok = F.coalesce(shape.rlike(SHAPE_RE), F.lit(False))
@@ -218,7 +219,7 @@ def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | No
     accepted = vv.isNotNull() & shape_ok & values_ok
     missing = [F.when(~_present(vv, _path(p)), F.lit("missing " + ".".join(p))) for p in _REQUIRED]
     detail = F.array_compact(F.array(
-        F.when(~shape_ok, F.concat(F.lit("keys or types outside the event model: "), F.substring(shape, 1, 4000))),
+        F.when(~shape_ok, F.concat(F.lit("keys or types outside the event model: "), shape)),
         *missing, *[F.when(~F.coalesce(ok, F.lit(False)), F.lit("failed: " + msg)) for ok, msg in checks]))
     err = (F.when(vv.isNull(), F.array(F.lit("malformed JSON or repeated key")))
            .when(~shape.startswith("OBJECT<"), F.array(F.lit("payload is not a JSON object")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exposure_lake.functions.barrier import computed_once
+from exposure_lake.functions.jsontext import whole_json
 from exposure_lake.schema import MAX_FILE_BYTES, MAX_XML_DEPTH
 
 KNOWN_SCANNERS = ["nmap", "nuclei"]
@@ -53,7 +54,7 @@ def xml_problem(data: bytes | None) -> str | None:
         if not root:
             root.append(name)
             if name != "nmaprun":
-                raise _Rejected(f"root element is {name[:60]}, not nmaprun")
+                raise _Rejected(f"root element is {name}, not nmaprun")
         if depth[0] > MAX_XML_DEPTH:
             raise _Rejected(f"element nesting deeper than {MAX_XML_DEPTH}")
 
@@ -111,7 +112,7 @@ def screen_scans(files: DataFrame, known: list[str] | None = None) -> DataFrame:
     nmap_ok = (F.col("scanner") == "nmap") & F.col("_pre").isNull()
     nuclei_ok = (F.col("scanner") == "nuclei") & F.col("_pre").isNull()
     xml_reason = _xml_screen(F.when(nmap_ok, F.col("content")))
-    parsed = F.try_parse_json(F.when(nuclei_ok, text))
+    parsed = whole_json(F.when(nuclei_ok, text))
     json_reason = (F.when(parsed.isNull(), F.lit("malformed JSON or repeated key"))
                    .when(F.try_variant_get(parsed, "$", "array<variant>").isNull(),
                          F.lit("top-level JSON value is not an array")))
@@ -138,6 +139,8 @@ NMAP_HOST = T.StructType([
 ])
 NMAP_RUN = T.StructType([_s("_start"), _s("_version"), T.StructField("host", T.ArrayType(NMAP_HOST))])
 
+#: Epoch seconds of the years 1 to 9999.
+START_RANGE = (-62_135_596_800, 253_402_300_799)
 _INTEGER = r"^\s*[+-]?\d+\s*$"
 
 
@@ -148,8 +151,8 @@ def _as_int(text: Column) -> Column:
 def parse_nmap(screened: DataFrame) -> DataFrame:
     """Accepted nmap files with the parsed document and a whole-file failure.
 
-    ``file_error`` is set when the root ``start`` is present but not an integer
-    or any ``portid`` is not an integer within 0-65535; such files yield no rows.
+    ``file_error`` is set when the root ``start`` is present but no integer or
+    beyond the years 1 to 9999, or any ``portid`` is not an integer within 0-65535; such files yield no rows.
     """
     nmap = screened.filter(F.col("accepted") & (F.col("scanner") == "nmap"))
     doc = F.from_xml(F.col("content").cast("string"), NMAP_RUN, {"ignoreSurroundingSpaces": "false"})
@@ -157,11 +160,11 @@ def parse_nmap(screened: DataFrame) -> DataFrame:
     ports = F.flatten(F.transform(F.coalesce(F.col("doc.host"), F.array()),
                                   lambda h: F.coalesce(h["ports"]["port"], F.array())))
     start = F.col("doc._start")
-    bad_start = start.isNotNull() & _as_int(start).isNull()
+    bad_start = start.isNotNull() & ~F.coalesce(_as_int(start).between(*START_RANGE), F.lit(False))
     bad_port = F.exists(ports, lambda p: p["_portid"].isNotNull() & (
         _as_int(p["_portid"]).isNull() | ~_as_int(p["_portid"]).between(0, 65535)))
     error = (F.when(F.col("doc").isNull(), F.lit("nmap document could not be read"))
-             .when(bad_start, F.lit("scan start is not an integer"))
+             .when(bad_start, F.lit("scan start is not a time in epoch seconds"))
              .when(bad_port, F.lit("port id is not an integer in 0-65535")))
     return parsed.withColumn("file_error", error)
 
@@ -229,7 +232,7 @@ def nmap_rows(parsed: DataFrame, batch_time: dt.datetime) -> DataFrame:
     start = _as_int(F.col("_start"))
     return exploded.select(
         *keep, x["item"].cast("int").alias("item"), x["sub"].cast("int").alias("sub"),
-        F.coalesce(F.timestamp_seconds(start), F.lit(batch_time).cast("timestamp")).alias("scan_time"),
+        F.coalesce(F.timestamp_seconds(F.when(start.between(*START_RANGE), start)), F.lit(batch_time).cast("timestamp")).alias("scan_time"),
         x["asset_ip"].alias("asset_ip"), x["asset_mac"].alias("asset_mac"),
         x["asset_hostname"].alias("asset_hostname"),
         F.coalesce(_as_int(p["_portid"]), F.lit(0)).cast("int").alias("port"),
@@ -333,5 +336,5 @@ def nuclei_findings(screened: DataFrame, batch_time: dt.datetime) -> DataFrame:
             .when(not_str(sev), F.lit("info.severity is not a string"))
             .when(bad_tags, F.lit("info.tags is not a list of strings"))
             .when(not_str(host), F.lit("host is not a string"))
-            .when(~host_text.contains("//"), F.lit("host has no '//' after its scheme")))
+            .when(~host_text.rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:)?//"), F.lit("host has no '//' after its scheme")))
     return computed_once(items, keep, [*cols, drop.alias("drop_reason")])

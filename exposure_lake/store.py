@@ -62,6 +62,10 @@ class ExposureStore:
         self.base_quarantine = base_quarantine
         self._base_max: int | None = None
         self._commits: list[dict] | None = None
+        self.new_attempt()
+
+    def new_attempt(self) -> None:
+        """Let loads from now on write to new folders, so what a failed attempt left is not in the way."""
         self.token = uuid.uuid4().hex[:8]
 
     # paths -----------------------------------------------------------------
@@ -103,7 +107,7 @@ class ExposureStore:
         seq = len(self.commits()) + 1
         rec = self.spark.createDataFrame(
             [(load_id, seq, batch_time, json.dumps(stats, sort_keys=True))], _COMMIT_SCHEMA)
-        rec.coalesce(1).write.mode("errorifexists").json(self._p("_commits", f"load={load_id}"))
+        rec.coalesce(1).write.mode("errorifexists").json(self._p("_commits", f"load={self.folder(load_id)}"))
         self._commits = None
 
     # reads -----------------------------------------------------------------
@@ -199,11 +203,19 @@ class ExposureStore:
         done = self.committed_load(load_id)
         if done is not None:
             return json.loads(done["stats"])
+        try:
+            return self._write(load_id, batch_time, history, snapshot, quarantine, stats)
+        except BaseException:
+            self.new_attempt()
+            raise
+
+    def _write(self, load_id: str, batch_time: dt.datetime, history: DataFrame | None,
+               snapshot: DataFrame | None, quarantine: DataFrame | None, stats) -> dict:
         folder = self.folder(load_id)
         timings = {"folder": folder}
         if history is not None:
             path = self._p("exposure_events", f"load_id={folder}")
-            (history.select(*HISTORY_COLUMNS).withColumn("event_date", F.to_date("timestamp"))
+            (history.select(*HISTORY_COLUMNS).withColumn("event_date", F.to_date("timestamp")).hint("rebalance", "event_date")
              .write.mode("errorifexists").partitionBy("event_date").parquet(path))
             top = self.spark.read.schema(EXPOSURE_EVENTS).parquet(path).agg(F.max("arrival_seq")).first()[0]
             if top is not None:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from exposure_lake.plans.scan_ingest import ingest_files
@@ -127,3 +128,19 @@ def test_event_time_order_for_backfills(spark):
     # In event time the newer scan (file a, 2024-01-10) applies last.
     assert row.last_seen == dt.datetime(2024, 1, 10, 12, 0) and row.service_product == "OpenSSH"
     assert row.first_seen == dt.datetime(2024, 1, 9, 11, 33, 20)
+
+
+def test_failed_load_can_run_again(spark, monkeypatch):
+    clean, broken = _store(spark), _store(spark)
+    ingest_files(spark, _files(spark), clean, BATCH, "b1")
+
+    def fail(*args):
+        raise OSError("the storage is away")
+    with monkeypatch.context() as m:
+        m.setattr(broken, "_commit", fail)
+        with pytest.raises(OSError):
+            ingest_files(spark, _files(spark), broken, BATCH, "b1")
+    assert broken.history().count() == 0
+    ingest_files(spark, _files(spark), broken, BATCH, "b1")
+    assert broken.history().count() == clean.history().count()
+    assert [r[:-1] for r in _snapshot(broken)] == [r[:-1] for r in _snapshot(clean)]
