@@ -104,6 +104,15 @@ def file_report(staged: dict[str, DataFrame], snapshot: DataFrame, order_by: lis
                       F.col("error"))
 
 
+def load_history(store: ExposureStore) -> DataFrame:
+    """One row per stored scan load: its files, events, exposures, rejects and the duration of its merge."""
+    counts = ["files", "file_errors", "events", "rejected_findings", "exposures_new", "merge_ms"]
+    stats = F.from_json("stats", ", ".join(f"{name} bigint" for name in counts))
+    loads = store.load_records().select("load_id", "batch_time", F.inline(F.array(stats))).filter(F.col("files").isNotNull())
+    return loads.select("load_id", "batch_time", "files", F.col("file_errors").alias("rejected_files"), "events", "rejected_findings",
+                        "exposures_new", (F.col("events") - F.col("exposures_new")).alias("exposures_updated"), "merge_ms")
+
+
 def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, batch_time: dt.datetime,
                  load_id: str, order_by: list[str] | None = None) -> DataFrame:
     """Apply one batch of files to ``store``; return the per-file report.
@@ -143,10 +152,12 @@ def ingest_files(spark: SparkSession, files: DataFrame, store: ExposureStore, ba
     report = spark.read.parquet(report_path)
 
     def stats() -> dict:
-        spark_report = report.agg(F.sum("events").alias("events"), F.sum("exposures_new").alias("new"),
-                                  F.count_if(F.col("status") == "error").alias("errors")).first()
-        return {"events": int(spark_report["events"] or 0), "exposures_new": int(spark_report["new"] or 0),
-                "file_errors": int(spark_report["errors"] or 0)}
+        totals = report.agg(F.count(F.lit(1)).alias("files"), F.sum("events").alias("events"), F.sum("exposures_new").alias("new"),
+                            F.count_if(F.col("status") == "error").alias("errors")).first()
+        dropped = staged["failures"].filter(F.col("error_type") == "record_error").count()
+        broken = staged["events"].filter(~F.col("valid") & (F.col("scanner.type") == "nuclei")).count()
+        return {"files": totals["files"], "events": int(totals["events"] or 0), "exposures_new": int(totals["new"] or 0),
+                "file_errors": int(totals["errors"] or 0), "rejected_findings": dropped + broken}
 
     store.write_load(load_id, batch_time, history, merged, quarantine, stats)
     return report.select(*REPORT_COLUMNS)

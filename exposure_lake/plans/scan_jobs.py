@@ -20,7 +20,7 @@ from exposure_lake.operators.canonical import (
 )
 from exposure_lake.operators.endpoints import endpoint_columns
 from exposure_lake.operators.rules import finding_class, finding_severity, port_class, port_severity
-from exposure_lake.plans.scan_ingest import ingest_files, quarantine_rows
+from exposure_lake.plans.scan_ingest import ingest_files, load_history, quarantine_rows
 from exposure_lake.schema import SCHEMA_VERSION
 from exposure_lake.session import ensure_utc, new_run_dir
 from exposure_lake.sources import scans
@@ -209,3 +209,15 @@ __all__ = ["screen_scans", "hash_evidence", "resolve_assets", "nmap_ports", "cla
            "nuclei_findings", "resolve_endpoints", "classify_findings", "score_findings", "normalize_scans",
            "fingerprint_services", "with_exposure_id", "with_dedupe_key", "with_event_id", "to_canonical",
            "quarantine_failures", "ingest_scan_files"]
+
+
+def scan_load_history(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Load the landed files month by month over the stored snapshot; return the record that each load left."""
+    ensure_utc(spark)
+    store = ExposureStore(spark, new_run_dir(spark, "monthly-loads"), base_current=table_path(tables_dir, "exposures_current"))
+    files = scan_files(spark, tables_dir)
+    month = F.trunc("landed_at", "month")
+    for row in files.select(month.alias("month")).distinct().orderBy("month").collect():
+        ingest_files(spark, files.filter(month.eqNullSafe(F.lit(row.month))), store, batch_time, str(row.month))
+    return load_history(store).select(F.to_timestamp("load_id").alias("load_start"), "files", "rejected_files", "events",
+                                      "rejected_findings", "exposures_new", "exposures_updated", "merge_ms")

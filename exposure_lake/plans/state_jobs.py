@@ -43,7 +43,7 @@ def apply_history(snapshot: DataFrame, history: DataFrame, batch_time: dt.dateti
     return merge_current(snapshot, history_to_current_rows(history), batch_time, fold_all=fold_all)
 
 
-def replay_history(spark: SparkSession, history: DataFrame) -> DataFrame:
+def replay_history(history: DataFrame) -> DataFrame:
     """A snapshot rebuilt from history alone (no starting state)."""
     return merge_current(None, history_to_current_rows(history), None, updated_rule="last_created")
 
@@ -55,28 +55,33 @@ def _store(spark: SparkSession, tables_dir: str, kind: str, seeded: bool = True)
                          base_quarantine=table_path(tables_dir, "quarantined_files") if seeded else None)
 
 
-def merge_events_into_current(spark: SparkSession, tables_dir: str,
-                              batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
-    """Apply the stored history to the snapshot; return the committed new snapshot."""
-    ensure_utc(spark)
-    store = _store(spark, tables_dir, "merge")
+def merge_stored_history(store: ExposureStore, batch_time: dt.datetime, load_id: str = "merge-history") -> dict:
+    """Apply a store's history to its snapshot as one load; return the inserted and updated counts."""
     merged = apply_history(store.current(), store.history(), batch_time, fold_all=True)
-    load_id = "merge-history"
     path = store.snapshot_path(load_id)
 
     def stats():
-        row = spark.read.parquet(path).agg(F.count_if(F.col("_new_key")).alias("ins")).first()
+        row = store.spark.read.parquet(path).agg(F.count_if(F.col("_new_key")).alias("ins")).first()
         total = store.history().count()
         return {"exposures_inserted": int(row["ins"]), "exposures_updated": total - int(row["ins"])}
 
-    store.write_load(load_id, batch_time, None, merged, None, stats)
+    done = store.write_load(load_id, batch_time, None, merged, None, stats)
+    return {name: done[name] for name in ("exposures_inserted", "exposures_updated")}
+
+
+def merge_events_into_current(spark: SparkSession, tables_dir: str,
+                              batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Apply the stored history to the snapshot; return the committed new snapshot."""
+    ensure_utc(spark)
+    store = _store(spark, tables_dir, "merge")
+    merge_stored_history(store, batch_time)
     return store.current().select(*MERGE_COLUMNS)
 
 
 def rebuild_current_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every stored event, in arrival order, into an empty state."""
     ensure_utc(spark)
-    rebuilt = replay_history(spark, exposure_events(spark, tables_dir))
+    rebuilt = replay_history(exposure_events(spark, tables_dir))
     return rebuilt.withColumnRenamed("_arrivals", "observations").select(*REBUILD_COLUMNS)
 
 
@@ -136,11 +141,5 @@ def ingest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("exposure_class").asc_nulls_last())
 
 
-def load_report(store: ExposureStore) -> DataFrame:
-    """Committed loads with their recorded statistics and merge timing."""
-    rows = [(c["load_id"], c["seq"], c["batch_time"], c["stats"]) for c in store.commits()]
-    return store.spark.createDataFrame(rows, "load_id string, seq bigint, batch_time timestamp, stats string")
-
-
 __all__ = ["merge_events_into_current", "rebuild_current_from_history", "ingest_events", "ingest_metrics",
-           "apply_history", "replay_history", "ingest_metrics_of", "load_report"]
+           "apply_history", "replay_history", "ingest_metrics_of", "merge_stored_history"]

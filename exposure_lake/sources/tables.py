@@ -8,10 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from exposure_lake.schema import TABLE_SCHEMAS
+from exposure_lake.sources.scans import MAX_FILE_BYTES
+
+RAW_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def table_path(base: str, name: str) -> str:
@@ -51,10 +55,30 @@ def landed_files(spark: SparkSession, landing_dir: str, office_id: str | None =
     Files are found recursively. ``office_id`` and ``scanner_id`` default to the
     path layout ``.../<office>/<scanner>/<file>`` when not given; the scanner type
     defaults to the file extension (``xml`` means nmap, ``json`` Nuclei).
-    Zero-byte files are kept so that they reach the quarantine.
+    Files above the size limit are kept so that they reach the quarantine, but
+    their content is never read. Zero-byte files don't appear: Spark's file
+    reader passes over them.
     """
-    raw = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-           .load(landing_dir))
+    return _as_scan_files(spark.read, landing_dir, office_id, scanner_id, scanner_type)
+
+
+def landed_file_stream(spark: SparkSession, landing_dir: str, office_id: str | None = None, scanner_id: str | None = None,
+                       scanner_type: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """``landed_files`` as a stream: files appear in it once, after they land.
+
+    Scanners should write elsewhere and move finished files into the folder.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _as_scan_files(reader, landing_dir, office_id, scanner_id, scanner_type)
+
+
+def _as_scan_files(reader: DataFrameReader | DataStreamReader, landing_dir: str, office_id: str | None, scanner_id: str | None,
+                   scanner_type: str | None) -> DataFrame:
+    files = reader.format("binaryFile").schema(RAW_FILE).option("recursiveFileLookup", "true").load(landing_dir)
+    too_big = F.col("length") > MAX_FILE_BYTES
+    raw = files.where(~too_big).unionByName(files.where(too_big).withColumn("content", F.lit(None).cast("binary")))
     parts = F.split(F.col("path"), "/")
     office = F.lit(office_id) if office_id is not None else F.element_at(parts, -3)
     scanner = F.lit(scanner_id) if scanner_id is not None else F.element_at(parts, -2)

@@ -33,13 +33,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from exposure_lake.functions.timecols import to_utc
 from exposure_lake.operators.merge import CURRENT_COLUMNS
 from exposure_lake.schema import EXPOSURE_EVENTS, EXPOSURES_CURRENT, QUARANTINED_FILES
 
 HISTORY_COLUMNS = [f.name for f in EXPOSURE_EVENTS.fields]
 QUARANTINE_COLUMNS = [f.name for f in QUARANTINED_FILES.fields]
 
-_HISTORY_STORED = T.StructType(EXPOSURE_EVENTS.fields + [T.StructField("load_id", T.StringType())])
+_HISTORY_STORED = T.StructType(EXPOSURE_EVENTS.fields + [T.StructField("load_id", T.StringType()),
+                                                         T.StructField("event_date", T.DateType())])
 _QUARANTINE_STORED = T.StructType(QUARANTINED_FILES.fields + [T.StructField("load_id", T.StringType())])
 
 _COMMIT_SCHEMA = T.StructType([
@@ -89,14 +91,16 @@ class ExposureStore:
         store assumes a single writer.
         """
         if self._commits is None:
-            path = self._p("_commits")
-            if not self._exists(path):
-                self._commits = []
-            else:
-                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(path).orderBy("seq").collect()
-                self._commits = [r.asDict() for r in rows]
+            self._commits = [r.asDict() for r in self.load_records().orderBy("seq").collect()]
         return list(self._commits)
 
+    def load_records(self) -> DataFrame:
+        """One row per committed load; ``stats`` is the JSON text of its statistics."""
+        path = self._p("_commits")
+        if not self._exists(path):
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(path)
+
     def committed_load(self, load_id: str) -> dict | None:
         for c in self.commits():
             if c["load_id"] == load_id:
@@ -111,20 +115,23 @@ class ExposureStore:
         self._commits = None
 
     # reads -----------------------------------------------------------------
-    def history(self) -> DataFrame:
+    def history(self, since: dt.datetime | None = None) -> DataFrame:
         """Stored history: the base table plus rows of committed loads.
 
-        History folders are partitioned by load, so reading committed loads is
-        partition pruning, not a scan of every load's rows.
+        History folders are partitioned by load and date, so only committed
+        loads are read. ``since`` keeps events from that time on and skips the
+        folders of earlier dates; pass it to reports with a time window.
         """
         parts = []
+        recent = F.lit(True) if since is None else F.col("timestamp") >= F.lit(since)
+        dated = F.lit(True) if since is None else F.col("event_date") >= F.lit(to_utc(since).date())
         if self.base_history:
-            parts.append(self.spark.read.schema(EXPOSURE_EVENTS).parquet(self.base_history))
+            parts.append(self.spark.read.schema(EXPOSURE_EVENTS).parquet(self.base_history).filter(recent))
         loads = [_folder_of(c) for c in self.commits()]
         path = self._p("exposure_events")
         if loads and self._exists(path):
             own = (self.spark.read.schema(_HISTORY_STORED).parquet(path)
-                   .filter(F.col("load_id").isin(*loads)).select(*HISTORY_COLUMNS))
+                   .filter(F.col("load_id").isin(*loads) & dated & recent).select(*HISTORY_COLUMNS))
             parts.append(own)
         if not parts:
             return self.spark.createDataFrame([], EXPOSURE_EVENTS)

@@ -1,7 +1,7 @@
 """Continuous ingestion of landed scanner files with Structured Streaming.
 
-Files are read incrementally from a folder of ``scan_files``-shaped parquet
-(or, with ``landed_files``, raw files via ``binaryFile``). Each micro-batch is
+Files are read incrementally from a folder of ``scan_files``-shaped parquet, or,
+with ``sources.tables.landed_file_stream``, from a folder of raw files. Each micro-batch is
 applied to the store by ``ingest_files`` under the load id ``stream-<batch id>``,
 so a batch replayed after a restart finds its commit and is skipped; the
 stream's checkpoint records which files were read. No watermark is used:
@@ -36,13 +36,18 @@ def scan_file_stream(spark: SparkSession, folder: str, files_per_batch: int | No
 
 
 def start_scan_stream(stream: DataFrame, store: ExposureStore, checkpoint: str, batch_time: dt.datetime,
-                      available_now: bool = True):
-    """Start the query that applies every micro-batch to ``store``; returns the ``StreamingQuery``."""
+                      available_now: bool = True, interval: str = "1 minute"):
+    """Start the query that applies every micro-batch to ``store``; returns the ``StreamingQuery``.
+
+    With ``available_now`` it stops after the files present; else it looks for
+    new ones every ``interval``. Each batch rewrites the snapshot, so a large one
+    calls for longer intervals.
+    """
     spark = store.spark
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ingest_files(spark, batch, store, batch_time, f"stream-{batch_id:08d}", order_by=STREAM_ORDER)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -9,8 +9,10 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from exposure_lake.plans.scan_ingest import ingest_files
+from exposure_lake.plans.scan_ingest import ingest_files, load_history
 from exposure_lake.session import work_root
+from exposure_lake.sources.scans import MAX_FILE_BYTES
+from exposure_lake.sources.tables import landed_file_stream, landed_files
 from exposure_lake.store import ExposureStore
 from exposure_lake.streaming.scan_stream import scan_file_stream, start_scan_stream
 from scanfiles import files_df, host, nmap_doc, port
@@ -144,3 +146,45 @@ def test_failed_load_can_run_again(spark, monkeypatch):
     ingest_files(spark, _files(spark), broken, BATCH, "b1")
     assert broken.history().count() == clean.history().count()
     assert [r[:-1] for r in _snapshot(broken)] == [r[:-1] for r in _snapshot(clean)]
+
+
+def test_load_history_and_dates(spark):
+    store = _store(spark)
+    files = _files(spark)
+    ingest_files(spark, files.filter("file_id <= 2"), store, BATCH, "first")
+    ingest_files(spark, files.filter("file_id > 2"), store, BATCH, "second")
+    loads = {r.load_id: r for r in load_history(store).collect()}
+    assert all(r.merge_ms >= 0 for r in loads.values())
+    assert {k: tuple(r)[2:-1] for k, r in loads.items()} == {"first": (2, 0, 3, 0, 2, 1), "second": (3, 1, 3, 1, 1, 2)}
+    recent = store.history(since=dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc))
+    assert recent.count() == store.history().filter("timestamp >= '2024-01-10'").count() == 5
+    filters = [line for line in recent._jdf.queryExecution().toString().splitlines() if "PartitionFilters" in line]
+    assert filters and all("event_date" in line.split("PartitionFilters")[1] for line in filters)
+
+
+def test_stream_of_raw_files_loads_each_once(spark):
+    landing = os.path.join(work_root(spark), f"test-raw-{uuid.uuid4().hex[:8]}")
+    folder = os.path.join(landing, "o1", "scanner-1")
+    os.makedirs(folder)
+
+    def drop(rows):
+        for row in rows:
+            with open(os.path.join(folder, os.path.basename(row.path)), "wb") as out:
+                out.write(row.content)
+
+    files = _files(spark).orderBy("file_id").collect()
+    store = _store(spark)
+    checkpoint = os.path.join(store.root, "_checkpoint")
+    drop(files[:2])
+    start_scan_stream(landed_file_stream(spark, landing), store, checkpoint, BATCH).awaitTermination()
+    assert store.history().count() == 3
+    drop(files[2:])
+    with open(os.path.join(folder, "huge.xml"), "wb") as out:
+        out.truncate(MAX_FILE_BYTES + 1)
+    start_scan_stream(landed_file_stream(spark, landing), store, checkpoint, BATCH).awaitTermination()
+    assert store.history().count() == 6
+    rejected = {os.path.basename(r.filename): r for r in store.quarantine().filter("error_type = 'rejected_file'").collect()}
+    assert set(rejected) == {"huge.xml"} and rejected["huge.xml"].file_size == MAX_FILE_BYTES + 1
+    landed = {os.path.basename(r.path): r for r in landed_files(spark, landing).collect()}
+    assert len(landed) == 5 and landed["huge.xml"].content is None and landed["c.json"].scanner_type == "nuclei"
+    assert landed["a.xml"].office_id == "o1" and landed["a.xml"].scanner_id == "scanner-1"
