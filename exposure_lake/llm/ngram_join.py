@@ -37,7 +37,7 @@ MAX_WIDESPREAD = 250_000
 WIDESPREAD_IN_BATCH = 8
 #: Narrow fragments in which n-grams are only numbered, a byte for each.
 NARROW = 256
-#: Parts into which the n-grams of one widespread value are dealt.
+#: Parts, from 1, into which the holders of a widespread n-gram are dealt; part 0 has all holders of any other.
 SPREAD = 64
 
 
@@ -101,7 +101,7 @@ def prefix_rows(docs: DataFrame, width: int, percent: int, grams, counts) -> Dat
                 size = len(g)
                 first = size - -(-percent * size // 100) + 1
                 order = np.argsort(n, kind="stable")[:first]
-                part = np.where(n[order] > 0, node % SPREAD, 0)
+                part = np.where(n[order] > 0, 1 + node % SPREAD, 0)
                 rows.append((g[order].view(np.int64), part, np.arange(len(order)), np.full(len(order), size), np.full(len(order), node)))
             if rows:
                 columns = [np.concatenate(x) for x in zip(*rows, strict=True)]
