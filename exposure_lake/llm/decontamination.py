@@ -8,19 +8,24 @@ items stand in blocks, the index keeps each word's largest weight per block, and
 a passage is scored against the items of a block only if those weights could add
 up to the threshold. What is retrieved counts only if the passage also has the
 word sequences of the item's question and of its answer.
+
+A word is a run of letters, their marks and digits, compared without case in every
+script, so punctuation and whatever else touches an item don't hide it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exposure_lake.llm.words import chunks, hash_words, rolling, utf8
+from exposure_lake.llm.words import chunks, rolling, utf8
 
 #: Items in a block share their upper bounds.
 BLOCK_ITEMS = 16
@@ -42,6 +47,28 @@ class ItemIndex:
     longest: int
 
 
+@cache
+def _letter_codes() -> np.ndarray:
+    """A random number for each letter, mark and digit of Unicode, and 0 for all other characters."""
+    codes = np.random.default_rng(7).integers(1, 2**63, 0x110000, dtype=np.uint64)
+    codes[[category(chr(i))[0] not in "LMN" for i in range(len(codes))]] = 0
+    return codes
+
+
+def _folded(column) -> list[str]:
+    """The texts of an Arrow string column without case; null becomes empty."""
+    return [t.decode("utf-8", "replace").casefold() for t in utf8(column)]
+
+
+def _hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of all texts, and the offsets at which each text's words begin."""
+    codes = _letter_codes()[np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le"), np.uint32)]
+    edge = np.flatnonzero(np.diff(codes != 0, prepend=False))
+    starts, ends = edge[0::2], edge[1::2]
+    bounds = np.cumsum([0] + [len(t) + 1 for t in texts])
+    return rolling(codes, starts, ends), np.searchsorted(starts, bounds)
+
+
 def _grams(words: np.ndarray) -> np.ndarray:
     """Hashes of all runs of five words; fewer words are one run."""
     starts = np.arange(max(1, len(words) - GRAM + 1))
@@ -54,10 +81,10 @@ def build_index(items: pa.Table, k1: float = 1.2, b: float = 0.75) -> ItemIndex
     Of a plain text, the last quarter, but at least five words, counts as the answer.
     """
     split = {"question", "answer"} <= set(items.column_names)
-    parts = [utf8(items[c].combine_chunks()) for c in (("question", "answer") if split else ("text",))]
+    parts = [_folded(items[c].combine_chunks()) for c in (("question", "answer") if split else ("text",))]
     hashed = []
     for columns in zip(*parts, strict=True):
-        words, offsets = hash_words([c.lower() for c in columns])
+        words, offsets = _hash_words(list(columns))
         cut = offsets[1] if split else max(len(words) - max(GRAM, len(words) // 4), 0)
         hashed.append((words, int(cut)))
     kept = [i for i, (w, _) in enumerate(hashed) if len(w)]
@@ -143,8 +170,8 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_
             index = shared.value
             for batch in batches if index else ():
                 found: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for first, group in chunks([t.lower() for t in utf8(batch["text"])]):
-                    words, begin = hash_words(group)
+                for first, group in chunks(_folded(batch["text"])):
+                    words, begin = _hash_words(group)
                     for text, start, end, item, score in _retrieve(index, words, begin, threshold):
                         grams = _grams(words[start:end])
                         overlaps = [float(np.isin(g[item], grams).mean()) for g in (index.question_grams, index.answer_grams)]

@@ -58,6 +58,14 @@ def test_benchmark_items_are_found_whole_and_not_by_topic(spark):
     assert decontamination.contaminated(docs, items.where("item_id = 'none'")).count() == 0
 
 
+def test_benchmark_items_are_found_in_capitals_and_between_other_characters(spark):
+    item = "Älä unohda että vesi kiehuu korkealla vuorella nopeammin kuin meren rannalla, sanoi vanha opettaja meille, ja me keitimme sitä."
+    items = spark.createDataFrame([(1, item)], "item_id int, text string")
+    texts = [item.upper(), f"%%%{item}%%%", f"abc ({item[:-1]}) def", f"#{item[:-1]}", item.replace(" ", "\u00a0"), "Älä unohda vettä."]
+    found = decontamination.contaminated(_docs(spark, texts), items).collect()
+    assert sorted((r["doc_id"], r["question_overlap"], r["answer_overlap"]) for r in found) == [(i, 1.0, 1.0) for i in range(5)]
+
+
 def test_surrogates_keep_format_and_identity(spark):
     texts = ["Write to anna.berg@example.org or call +49 170 555 0123.", "ANNA.BERG@example.org again, and bert@example.org",
              "Card 4111 1111 1111 1111, host 10.20.30.40", "Mrs Keller met Mr Keller.", "nothing private", "", None]
