@@ -42,8 +42,8 @@ class ItemIndex:
     words: np.ndarray
     weights: np.ndarray
     block_weights: np.ndarray
-    question_grams: list[np.ndarray]
-    answer_grams: list[np.ndarray]
+    questions: list[tuple[int, np.ndarray]]
+    answers: list[tuple[int, np.ndarray]]
     longest: int
 
 
@@ -69,10 +69,16 @@ def _hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return rolling(codes, starts, ends), np.searchsorted(starts, bounds)
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of five words; fewer words are one run."""
-    starts = np.arange(max(1, len(words) - GRAM + 1))
-    return rolling(words, starts, np.minimum(starts + GRAM, len(words)))
+def _grams(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of ``width`` words."""
+    starts = np.arange(max(0, len(words) - width + 1))
+    return rolling(words, starts, starts + width)
+
+
+def _part(words: np.ndarray) -> tuple[int, np.ndarray]:
+    """The word sequences of a question or an answer and their width: five words, or all of a shorter part."""
+    width = min(GRAM, len(words))
+    return width, _grams(words, width)
 
 
 def build_index(items: pa.Table, k1: float = 1.2, b: float = 0.75) -> ItemIndex | None:
@@ -103,7 +109,7 @@ def build_index(items: pa.Table, k1: float = 1.2, b: float = 0.75) -> ItemIndex
     weights = (weights / weights.sum(axis=0)).astype(np.float32)
     blocks = np.maximum.reduceat(weights, np.arange(0, len(texts), BLOCK_ITEMS), axis=1)
     return ItemIndex(items["item_id"].combine_chunks().take(pa.array(kept)), words, weights, blocks,
-                     [_grams(w[:c]) if c else _grams(w) for w, c in texts], [_grams(w[c:]) if len(w) > c else _grams(w) for w, c in texts],
+                     [_part(w[:c] if c else w) for w, c in texts], [_part(w[c:] if len(w) > c else w) for w, c in texts],
                      max(len(w) for w, _ in texts))
 
 
@@ -152,8 +158,9 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_
     ``text`` (or ``question`` and ``answer``); other columns are ignored. Returns
     one row for each pair: ``doc_id``, ``item_id``, the best ``score`` (1: all the
     item's words), and ``question_overlap`` and ``answer_overlap``, the shares of
-    the five-word sequences found, both at least ``min_overlap``. Null and blank
-    texts on either side match nothing.
+    the five-word sequences found, both at least ``min_overlap``; a question or
+    answer of fewer words is one sequence. Null and blank texts on either side
+    match nothing.
     """
     doc_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (items, "item_id")))
     schema = f"doc_id {doc_type}, item_id {item_type}, score double, question_overlap double, answer_overlap double"
@@ -173,8 +180,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.5, min_
                 for first, group in chunks(_folded(batch["text"])):
                     words, begin = _hash_words(group)
                     for text, start, end, item, score in _retrieve(index, words, begin, threshold):
-                        grams = _grams(words[start:end])
-                        overlaps = [float(np.isin(g[item], grams).mean()) for g in (index.question_grams, index.answer_grams)]
+                        overlaps = [float(np.isin(grams, _grams(words[start:end], width)).mean()) for width, grams in (index.questions[item], index.answers[item])]
                         if min(overlaps) >= min_overlap:
                             key = first + int(text), int(item)
                             found[key] = max(found.get(key, (0.0, 0.0, 0.0)), (score, *overlaps))

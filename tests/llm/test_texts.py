@@ -66,6 +66,17 @@ def test_benchmark_items_are_found_in_capitals_and_between_other_characters(spar
     assert sorted((r["doc_id"], r["question_overlap"], r["answer_overlap"]) for r in found) == [(i, 1.0, 1.0) for i in range(5)]
 
 
+def test_benchmark_items_with_short_parts_are_found(spark):
+    pairs = [("which metal is liquid at room temperature", "mercury"), ("who painted the old harbour", "a young sailor"), ("why", "nobody ever found out about it")]
+    filler = " ".join(f"word{i}" for i in range(80))
+    docs = _docs(spark, [f"{filler} {q}? {a}. {filler}" for q, a in pairs] + [f"{filler} {pairs[0][0]}? {filler}"])
+    items = spark.createDataFrame([(i, q, a) for i, (q, a) in enumerate(pairs)], "item_id int, question string, answer string")
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.contaminated(docs, items).collect()) == [(0, 0), (1, 1), (2, 2)]
+    texts = [" ".join(f"n{n}x{i}" for i in range(n)) for n in range(1, 12)]
+    found = decontamination.contaminated(_docs(spark, [f"{filler} {t} {filler}" for t in texts]), spark.createDataFrame(enumerate(texts), "item_id int, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in range(11)]
+
+
 def test_surrogates_keep_format_and_identity(spark):
     texts = ["Write to anna.berg@example.org or call +49 170 555 0123.", "ANNA.BERG@example.org again, and bert@example.org",
              "Card 4111 1111 1111 1111, host 10.20.30.40", "Mrs Keller met Mr Keller.", "nothing private", "", None]
