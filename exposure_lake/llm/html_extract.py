@@ -4,7 +4,8 @@ Every paragraph earns points for its length and its commas and passes them to
 the elements around it, fewer the further away they are. Points shrink with the
 share of an element's text that is links. The element with the best score is the
 article; neighbours that score well or read like paragraphs of it are added.
-Menus, forms, adverts, comments and the like are left out wherever they stand.
+Menus, forms, adverts, comments and the like are left out wherever they stand; of
+a form that holds the article only the controls are.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from pyspark.sql import DataFrame
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3
  h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-SKIPPED = frozenset("""aside audio button canvas datalist dialog embed footer form head iframe input math menu nav noscript object
+SKIPPED = frozenset("""aside audio button canvas datalist dialog embed footer head iframe input math menu nav noscript object
  option script select style svg template textarea title video""".split())
+#: Elements that can stand in a head; any other ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements that a new one of the same kind ends, and the elements that keep them open.
 SIBLINGS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var".split())
@@ -54,6 +57,10 @@ def _marks(tag: str, attrs: list[tuple[str, str | None]], parent: Node) -> tuple
             names |= {x.lower() for x in _NAME.findall(value)}
         elif key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and value and "display:none" in value.replace(" ", "").lower():
             return True, 0.0
+    if tag in ("label", "legend"):
+        while parent and parent.tag != "form":
+            parent = parent.parent
+        return parent is not None, 0.0
     if tag == "header":
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
@@ -69,10 +76,13 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("html", None)
+        self.forms: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "html":
             return
+        if tag == "body" or self.open.tag == "head" and tag not in IN_HEAD:
+            self._end("head", ("html",))
         if tag in BLOCKS:
             self._end("p", BLOCKS)
         if tag in SIBLINGS:
@@ -80,6 +90,8 @@ class _Tree(HTMLParser):
                 self._end(other, SIBLINGS[tag])
         node = Node(tag, self.open, *_marks(tag, attrs, self.open))
         self.open.children.append(node)
+        if tag == "form" and not node.skipped:
+            self.forms.append(node)
         if tag not in VOID:
             self.open = node
 
@@ -99,6 +111,8 @@ class _Tree(HTMLParser):
             self._end(tag, BLOCKS - {tag} if tag in INLINE else ("html",))
 
     def handle_data(self, data: str) -> None:
+        if self.open.tag == "head" and data.strip():
+            self._end("head", ("html",))
         self.open.children.append(data)
 
 
@@ -113,6 +127,16 @@ def _walk(node: Node) -> Iterator[tuple[Node, bool]]:
             stack += [(c, False) for c in reversed(node.children) if isinstance(c, Node) and not c.skipped]
 
 
+def _leave_out_forms(root: Node, forms: list[Node]) -> None:
+    """Skip all forms but one that holds more than half of the page's text outside links."""
+    sizes: dict[Node, int] = {}
+    for node, done in _walk(root):
+        if done:
+            sizes[node] = 0 if node.tag == "a" else sum(len(c.strip()) if isinstance(c, str) else sizes.get(c, 0) for c in node.children)
+    for form in forms:
+        form.skipped = 2 * sizes.get(form, 0) <= sizes[root]
+
+
 def _measure(root: Node) -> list[Node]:
     """Count texts and links, then let paragraphs pass points upwards."""
     containers = []
@@ -174,6 +198,8 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    if tree.forms:
+        _leave_out_forms(tree.root, tree.forms)
     containers = _measure(tree.root)
     best = max(containers, key=lambda n: n.score, default=tree.root)
     if not best.score:

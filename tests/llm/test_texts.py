@@ -102,6 +102,16 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert [got[i] for i in range(1, 5)] == ["", "", "", "deep"]
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><body><p>{0}</p><p>{0}</p></body></html>",
+    "<html><head><title>t</title><meta charset=utf-8><div><p>{0}</p><p>{0}</p></div></html>",
+    "<head><title>t</title></head><body><form id=aspnetForm><input name=q><label>Search</label><div><p>{0}</p><p>{0}</p></div><button>Go</button></form></body>",
+    "<body><div><p>{0}</p><p>{0}</p></div><form><p>Write to us, we will answer soon.</p><textarea></textarea></form></body>"])
+def test_main_text_survives_an_open_head_and_a_form_around_the_page(page):
+    words = "The harvest was late this year, the farmers said, because the rain had not stopped since early spring."
+    assert html_extract.main_text(page.format(words)) == f"{words}\n\n{words}"
+
+
 def test_empty_tables_give_empty_results(spark, ranks):
     none = _docs(spark, ["a"]).where("doc_id < 0")
     assert byte_bpe.token_digests(none, ranks).count() == 0
