@@ -185,8 +185,6 @@ def _blocks(node: Node) -> list[str]:
             block = item.tag in BLOCKS
             if block:
                 end()
-                if item is not node and item.tag in ("ul", "ol", "div", "table", "section", "p") and item.length and item.link_length > 0.8 * item.length and item.length < 400:
-                    continue
                 stack.append(None)
             stack += reversed(item.children)
     end()

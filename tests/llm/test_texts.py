@@ -112,6 +112,12 @@ def test_main_text_survives_an_open_head_and_a_form_around_the_page(page):
     assert html_extract.main_text(page.format(words)) == f"{words}\n\n{words}"
 
 
+def test_links_inside_the_article_stay():
+    words = "The harvest was late this year, the farmers said, because the rain had not stopped since early spring."
+    page = f"<article><p>{words}</p><p><a href=r>See the full report</a></p><ul><li><a href=a>Source A</a><li><a href=b>Source B</a></ul><nav><a href=n>Next</a></nav></article>"
+    assert html_extract.main_text(page) == f"{words}\n\nSee the full report\n\nSource A\n\nSource B"
+
+
 def test_empty_tables_give_empty_results(spark, ranks):
     none = _docs(spark, ["a"]).where("doc_id < 0")
     assert byte_bpe.token_digests(none, ranks).count() == 0
