@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exposure_lake.llm import (byte_bpe, decontamination, embedding_dedup, html_extract, language_id, license_scan, ngram_join, substring_dedup,
-                               surrogates, toxicity)
+                               surrogates, token_alignment, toxicity, word_bpe)
 from exposure_lake.llm.workspace import held_out
 
 #: The share of toxic texts below which a score is more likely a false alarm.
@@ -30,6 +30,12 @@ def surrogate_key() -> str:
     return os.environ.get("SURROGATE_KEY", "no secret key is set")
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A file of the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def rank_file() -> str:
     """The multilingual vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -90,3 +96,14 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's encoding and its decoding."""
     return byte_bpe.token_digests(_table(spark, tables_dir, "documents"), byte_bpe.read_ranks(rank_file()))
+
+
+def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document under a vocabulary of lower-case words."""
+    return word_bpe.token_digests(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json").decode())
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer correspond in every document."""
+    return token_alignment.alignment_statistics(
+        _table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))

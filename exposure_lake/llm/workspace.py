@@ -30,6 +30,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_shared(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write one new file where every executor can read it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def held_out(doc_id) -> F.Column:
     """True for the quarter of documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
