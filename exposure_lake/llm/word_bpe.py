@@ -15,13 +15,13 @@ import re
 import unicodedata
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,14 +29,16 @@ from tokenizers import Tokenizer
 from exposure_lake.llm.word_lexicon import LONGEST_WORD, Lexicon, build
 from exposure_lake.llm.workspace import shared_folder, write_shared
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 #: Words in a lexicon. More of them save merging, fewer save work before the job begins.
 LEXICON_WORDS = 50_000
 #: Characters of distinct pieces of text that a worker remembers before it starts afresh.
-REMEMBERED_CHARACTERS = 3_000_000
+REMEMBERED_CHARACTERS = 1_200_000
 #: Different pieces of text that a task counts before it passes the counts on.
-COUNTED_PIECES = 300_000
+COUNTED_PIECES = 150_000
 #: Texts are handled in runs of about this many characters.
-RUN_CHARACTERS = 4_000_000
+RUN_CHARACTERS = 1_000_000
 
 #: The split pattern of this kind of vocabulary; what lies between matches is dropped.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -193,24 +195,14 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
     yield batch["doc_id"][first:], texts
 
 
-def encode(docs: DataFrame, source: str, lexicon: str | None = None) -> DataFrame:
-    """Encode whole texts; returns ``(doc_id, ids)``.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``source`` is the
-    JSON text of a vocabulary file, ``lexicon`` the name that ``share_lexicon`` returned;
-    by default the words of ``docs`` make one. Special tokens in a text keep their own id.
-    A null or blank text has no tokens, and a repeated row is encoded again.
-    """
-    shared, lexicon = docs.sparkSession.sparkContext.broadcast(source), lexicon or share_lexicon(docs, source)
-
+def _encoder(shared: Broadcast, lexicon: str) -> BatchFunction:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, frequent = WordVocabulary(shared.value), Lexicon(SparkFiles.get(lexicon))
-        splitter, known, size = _Splitter(vocabulary), dict[str, tuple[int, ...]](), 0
+        splitter, known, size = _Splitter(vocabulary), dict[str, tuple[int, ...]](), REMEMBERED_CHARACTERS + 1
         for batch in batches:
             for doc_ids, texts in _runs(batch):
                 if size > REMEMBERED_CHARACTERS:
-                    known, size = {}, 0
-                known.update((token, (i,)) for token, i in vocabulary.special.items())
+                    known, size = {token: (i,) for token, i in vocabulary.special.items()}, 0
                 cut = [splitter.pieces(text) for text in texts]
                 fresh = {piece: splitter.words(piece) for piece in set(chain.from_iterable(cut)) - known.keys()}
                 words = list(set(chain.from_iterable(fresh.values())))
@@ -221,34 +213,52 @@ def encode(docs: DataFrame, source: str, lexicon: str | None = None) -> DataFram
                 offsets = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
                 yield pa.RecordBatch.from_arrays([doc_ids, ids], ["doc_id", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
-
+    return encoded
 
-def decode(encoded: DataFrame, source: str) -> DataFrame:
-    """Turn ``(doc_id, ids)`` into text; adds ``decoded``, the tokens as the file writes them, joined by spaces. Null ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(source)
 
+def _decoder(shared: Broadcast) -> BatchFunction:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = WordVocabulary(shared.value).tokens.__getitem__
         for batch in batches:
             out = [" ".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else "" for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(out, pa.string())], ["doc_id", "ids", "decoded"])
+    return decoded
+
+
+def encode(docs: DataFrame, source: str, lexicon: str | None = None) -> DataFrame:
+    """Encode whole texts; returns ``(doc_id, ids)``.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``source`` is the
+    JSON text of a vocabulary file, ``lexicon`` the name that ``share_lexicon`` returned;
+    by default the words of ``docs`` make one. Special tokens in a text keep their own id.
+    A null or blank text has no tokens, and a repeated row is encoded again.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(source)
+    return docs.select("doc_id", "text").mapInArrow(
+        _encoder(shared, lexicon or share_lexicon(docs, source)), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+
+
+def decode(encoded: DataFrame, source: str) -> DataFrame:
+    """Turn ``(doc_id, ids)`` into text; adds ``decoded``, the tokens as the file writes them, joined by spaces. Null ids give an empty text."""
+    shared = encoded.sparkSession.sparkContext.broadcast(source)
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {kind}, ids array<int>, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(shared), f"doc_id {kind}, ids array<int>, decoded string")
 
 
 def token_digests(docs: DataFrame, source: str, lexicon: str | None = None) -> DataFrame:
-    """Encode and decode every text; returns counts and digests instead of the tokens.
+    """Encode every text and decode its tokens in one pass; returns counts and digests instead of both.
 
     ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: the digests are of the ids as
     little-endian unsigned 32-bit integers and of the decoded text in UTF-8.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(source)
+    encoded, decoded = _encoder(shared, lexicon or share_lexicon(docs, source)), _decoder(shared)
+
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in decoded(encoded(batches)):
             ids = [hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() for row in batch["ids"]]
-            sizes = batch["ids"].value_lengths().cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array(ids, pa.string()), batch["decoded"]], ["doc_id", "n_tokens", "ids_sha256", "decoded"])
+            texts = [hashlib.sha256(row.as_py().encode()).hexdigest() for row in batch["decoded"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"].value_lengths().cast(pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return decode(encode(docs, source, lexicon), source).mapInArrow(
-        digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded string").select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return docs.select("doc_id", "text").mapInArrow(digests, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
