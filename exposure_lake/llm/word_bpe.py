@@ -14,13 +14,13 @@ import json
 import re
 import unicodedata
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,14 +34,12 @@ BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 #: Words in a lexicon. More of them save merging, fewer save work before the job begins.
 LEXICON_WORDS = 50_000
 #: Characters of distinct pieces of text that a worker remembers before it starts afresh.
-REMEMBERED_CHARACTERS = 1_200_000
+REMEMBERED_CHARACTERS = 3_000_000
 #: Different pieces of text that a task counts before it passes the counts on.
 COUNTED_PIECES = 150_000
 #: Texts are handled in runs of about this many characters.
 RUN_CHARACTERS = 1_000_000
 
-#: The split pattern of this kind of vocabulary; what lies between matches is dropped.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: Below this character all versions of Unicode agree on letters, digits and case.
 SETTLED = "԰"
 #: Control characters that Python takes for white space and the vocabulary doesn't.
@@ -49,6 +47,12 @@ _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _SPACE = re.compile(rf"[^\S{_SEPARATORS}]+")
 
 
+def _settled_pattern() -> str:
+    """What this kind of vocabulary takes for a word, for text of settled characters and no white space but line feeds."""
+    letters, numbers = ("".join(re.escape(c) for c in map(chr, range(ord(SETTLED))) if unicodedata.category(c)[0] == kind) for kind in "LN")
+    return rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^\n{letters}{numbers}]+"
+
+
 def byte_alphabet() -> list[str]:
     """The character that stands for each byte in vocabulary files: itself if printable, else one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -67,34 +71,65 @@ class WordVocabulary:
         self.source = source
         self.tokens = {i: token for token, i in ids.items()} | {t["id"]: t["content"] for t in config["added_tokens"]}
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
-        self.inner, self.final = [ids[c] for c in alphabet], [ids[c + end] for c in alphabet]
+        self.inner, self.final = np.array([ids[c] for c in alphabet]), np.array([ids[c + end] for c in alphabet])
         self.byte_of = {c: b for b, c in enumerate(alphabet)}
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks: dict[tuple[int, int], int] = {}
-        self.made: list[int] = []
-        for rank, (a, b) in enumerate(pairs):
-            self.ranks[ids[a], ids[b]] = rank
-            self.made.append(ids[a + b])
-
-    def merge(self, word: bytes) -> tuple[int, ...]:
-        """Encode a word: join the pair that comes first among the merges, the leftmost of equals, until none is left."""
-        ids = [*map(self.inner.__getitem__, word[:-1]), self.final[word[-1]]]
-        if len(ids) > 200:
-            return self._merge_long(ids)
-        rank_of, made, none = self.ranks.get, self.made, len(self.made)
-        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) < none:
-            i = ranks.index(best)
-            ids[i] = made[best]
-            del ids[i + 1], ranks[i]
-            if i:
-                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), none)
-            if i < len(ranks):
-                ranks[i] = rank_of((ids[i], ids[i + 1]), none)
-        return tuple(ids)
+        ranked = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(ranked)}
+        self.made = np.array([new for *_, new in ranked])
+        keys = np.array([a << 32 | b for a, b, _ in ranked])
+        self.by_key = np.argsort(keys, kind="stable")
+        self.keys = keys[self.by_key]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place among the merges of each pair of neighbours; one behind all if it has none."""
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.by_key[at], len(self.keys))
+
+    def merge(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """Encode words: in each, join the pair that comes first among the merges, the leftmost of equals, until none is left.
+
+        All words take a step at a time together. Very long ones are merged apart, or the others would wait for them.
+        """
+        out: list[tuple[int, ...]] = [()] * len(words)
+        for i, word in enumerate(words):
+            if len(word) > 100:
+                out[i] = self._merge_long([*self.inner[np.frombuffer(word[:-1], np.uint8)].tolist(), int(self.final[word[-1]])])
+        which = np.array([i for i, word in enumerate(words) if 0 < len(word) <= 100], np.int64)
+        sizes = np.array([len(words[i]) for i in which], np.int64)
+        data, none = np.frombuffer(b"".join(words[i] for i in which), np.uint8), len(self.keys)
+        ids, last = self.inner[data], np.cumsum(sizes) - 1
+        ids[last] = self.final[data[last]]
+        ranks = self._ranks_of(ids, np.append(ids[1:], 0))
+        ranks[last] = none
+        while len(which):
+            start = np.cumsum(sizes) - sizes
+            best = np.minimum.reduceat(ranks, start)
+            going = best < none
+            if going.mean() < 0.7:  # take out the words that are done
+                done = np.repeat(~going, sizes)
+                values, ends = ids[done].tolist(), np.cumsum(sizes[~going]).tolist()
+                for i, a, b in zip(which[~going].tolist(), [0, *ends], ends):
+                    out[i] = tuple(values[a:b])
+                ids, ranks, which, sizes, best = ids[~done], ranks[~done], which[going], sizes[going], best[going]
+                continue
+            hits = np.flatnonzero(ranks == np.repeat(np.where(going, best, -1), sizes))
+            at = hits[np.searchsorted(hits, start[going])]
+            ids[at] = self.made[best[going]]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            ranks[at] = np.where(at + 1 < start[going] + sizes[going] - 1, 0, none)  # is there a right neighbour?
+            ids, ranks, at = ids[kept], ranks[kept], at - np.arange(len(at))
+            sizes = sizes - going
+            right = at[ranks[at] < none]
+            left = at[at > (np.cumsum(sizes) - sizes)[going]] - 1
+            changed = np.concatenate([left, right])
+            ranks[changed] = self._ranks_of(ids[changed], ids[changed + 1])
+        return out
 
     def _merge_long(self, ids: list[int]) -> tuple[int, ...]:
-        """The same with a heap of pairs and linked neighbours, whose time hardly grows faster than the word."""
+        """The same for one word with a heap of pairs and linked neighbours, whose time hardly grows faster than the word."""
         before, after = [*range(-1, len(ids) - 1)], [*range(1, len(ids)), -1]
         heap = [(self.ranks[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
         heapq.heapify(heap)
@@ -103,7 +138,7 @@ class WordVocabulary:
             right = after[i]
             if ids[i] < 0 or right < 0 or self.ranks.get((ids[i], ids[right])) != rank:
                 continue  # one of the two has been merged with another neighbour
-            ids[i], ids[right], after[i] = self.made[rank], -1, after[right]
+            ids[i], ids[right], after[i] = int(self.made[rank]), -1, after[right]
             if after[i] >= 0:
                 before[after[i]] = i
             for left in (before[i], i):
@@ -117,8 +152,8 @@ class _Splitter:
     """Cuts text into the pieces between white space, and those into words."""
 
     def __init__(self, vocabulary: WordVocabulary):
-        self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-        self.words_in = regex.compile(WORD_PATTERN).findall
+        self.special = re.compile("(" + "|".join(map(re.escape, vocabulary.special)) + ")") if vocabulary.special else None
+        self.words_in = re.compile("\n|" + _settled_pattern()).findall
         self.vocabulary, self.public = vocabulary, None
 
     def pieces(self, text: str) -> list[str]:
@@ -133,14 +168,22 @@ class _Splitter:
             return [p for p in _SPACE.split(text) if p]
         return text.split()
 
-    def words(self, piece: str) -> list[bytes]:
-        """The words of a piece in lower case. Scripts that newer versions of Unicode changed are left to the public library."""
-        if max(piece) < SETTLED:
-            lower = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()  # sigma has one small form here
-            return [w.encode() for w in self.words_in(lower)]
-        self.public = self.public or Tokenizer.from_str(self.vocabulary.source)
-        split = self.public.pre_tokenizer.pre_tokenize_str(self.public.normalizer.normalize_str(piece))
-        return [bytes(map(self.vocabulary.byte_of.__getitem__, word)) for word, _ in split]
+    def words(self, pieces: list[str]) -> list[list[str]]:
+        """The words of each piece in lower case. Pieces with characters that newer versions of Unicode changed are left to the public library."""
+        settled = [p if p.isascii() or max(p) < SETTLED else "" for p in pieces]
+        lower = unicodedata.normalize("NFC", "\n".join(settled)).replace("Σ", "σ").lower()  # sigma has one small form here
+        found: list[list[str]] = [[]]
+        for word in self.words_in(lower):
+            if word == "\n":
+                found.append([])
+            else:
+                found[-1].append(word)
+        for i, piece in enumerate(pieces):
+            if not settled[i] and piece:
+                self.public = self.public or Tokenizer.from_str(self.vocabulary.source)
+                split = self.public.pre_tokenizer.pre_tokenize_str(self.public.normalizer.normalize_str(piece))
+                found[i] = [bytes(map(self.vocabulary.byte_of.__getitem__, word)).decode() for word, _ in split]
+        return found
 
 
 def word_counts(docs: DataFrame, source: str) -> DataFrame:
@@ -151,32 +194,34 @@ def word_counts(docs: DataFrame, source: str) -> DataFrame:
         splitter, seen = _Splitter(WordVocabulary(shared.value)), Counter()
 
         def passed_on() -> pa.RecordBatch:
+            for token in splitter.vocabulary.special:
+                del seen[token]
             words = Counter()
-            for piece, n in seen.items():
-                for word in splitter.words(piece) if piece not in splitter.vocabulary.special else ():
-                    if len(word) <= LONGEST_WORD:
-                        words[word] += n
+            for some, n in zip(splitter.words(list(seen)), seen.values()):
+                for word in some:
+                    words[word] += n
             seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
         for batch in batches:
             for text in batch["text"]:
                 seen.update(splitter.pieces(text.as_py() or ""))
                 if len(seen) > COUNTED_PIECES:
                     yield passed_on()
         yield passed_on()
-    return docs.select("text").mapInArrow(count, "word binary, n long")
+    return docs.select("text").mapInArrow(count, "word string, n long").where(F.octet_length("word") <= LONGEST_WORD)
 
 
-def frequent_words(docs: DataFrame, source: str, size: int = LEXICON_WORDS) -> list[bytes]:
+def frequent_words(docs: DataFrame, source: str, size: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words of all documents, ``size`` at most. They decide how fast texts are encoded, never the result."""
     top = word_counts(docs, source).groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [bytes(r["word"]) for r in top.collect()]
+    return [r["word"] for r in top.collect()]
 
 
 def share_lexicon(docs: DataFrame, source: str, size: int = LEXICON_WORDS) -> str:
     """Compile the frequent words, send the file to every executor and return its name."""
     spark, vocabulary = docs.sparkSession, WordVocabulary(source)
-    compiled = build({word: vocabulary.merge(word) for word in frequent_words(docs, source, size)})
+    words = [word.encode() for word in frequent_words(docs, source, size)]
+    compiled = build(dict(zip(words, vocabulary.merge(words))))
     name = f"lexicon-{uuid.uuid4().hex}"
     write_shared(spark, f"{shared_folder(spark)}/{name}", compiled.tobytes())
     spark.sparkContext.addFile(f"{shared_folder(spark)}/{name}")
@@ -198,18 +243,22 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
 def _encoder(shared: Broadcast, lexicon: str) -> BatchFunction:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, frequent = WordVocabulary(shared.value), Lexicon(SparkFiles.get(lexicon))
-        splitter, known, size = _Splitter(vocabulary), dict[str, tuple[int, ...]](), REMEMBERED_CHARACTERS + 1
+        splitter, known, size = _Splitter(vocabulary), dict[str, bytes](), REMEMBERED_CHARACTERS + 1
         for batch in batches:
             for doc_ids, texts in _runs(batch):
                 if size > REMEMBERED_CHARACTERS:
-                    known, size = {token: (i,) for token, i in vocabulary.special.items()}, 0
+                    known, size = {token: array("i", [i]).tobytes() for token, i in vocabulary.special.items()}, 0
                 cut = [splitter.pieces(text) for text in texts]
-                fresh = {piece: splitter.words(piece) for piece in set(chain.from_iterable(cut)) - known.keys()}
-                words = list(set(chain.from_iterable(fresh.values())))
-                ids_of = {word: ids or vocabulary.merge(word) for word, ids in zip(words, frequent.look_up(words))}
-                known.update((piece, tuple(chain.from_iterable(map(ids_of.__getitem__, some)))) for piece, some in fresh.items())
+                fresh = list(set(chain.from_iterable(cut)) - known.keys())
+                words_of = splitter.words(fresh)
+                words = list(set(chain.from_iterable(words_of)))
+                in_bytes = [word.encode() for word in words]
+                found = frequent.look_up(in_bytes)
+                unseen = iter(vocabulary.merge([word for word, ids in zip(in_bytes, found) if ids is None]))
+                ids_of = {word: array("i", next(unseen) if ids is None else ids).tobytes() for word, ids in zip(words, found)}
+                known.update((piece, b"".join(map(ids_of.__getitem__, some))) for piece, some in zip(fresh, words_of))
                 size += sum(map(len, fresh))
-                parts = [np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32) for pieces in cut]
+                parts = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in cut]
                 offsets = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
                 yield pa.RecordBatch.from_arrays([doc_ids, ids], ["doc_id", "ids"])
