@@ -61,7 +61,7 @@ def endpoint_columns(url: Column) -> dict[str, Column]:
     default = _default_port(scheme)
     port = F.when(F.coalesce(port_num, F.lit(0)) != 0, port_num).otherwise(default)
     return {
-        "scheme": F.when(unbalanced, F.lit(None)).otherwise(scheme_name),
+        "scheme": scheme_name,
         "ip": F.when(broken, F.coalesce(quad, parsed_ip)).otherwise(parsed_ip),
         "hostname": parsed_hostname,
         "port": F.when(broken, loose_port).otherwise(port),

@@ -39,9 +39,9 @@ def to_history_rows(events: DataFrame, load_time: dt.datetime, keep: list[str] |
         e["id"].alias("event_id"), F.col("timestamp"),
         F.col("office.id").alias("office_id"), F.col("target.asset.id").alias("asset_id"),
         x["id"].alias("exposure_id"), x["class"].alias("exposure_class"), x["status"].alias("exposure_status"),
-        e["action"].alias("event_action"), e["kind"].alias("event_kind"), e["severity"].alias("severity"),
+        e["action"].alias("event_action"), e["kind"].alias("event_kind"), e["severity"].try_cast("int").alias("severity"),
         e["risk_score"].alias("risk_score"), x["confidence"].alias("confidence"),
-        v["dst"]["ip"].alias("dst_ip"), v["dst"]["port"].alias("dst_port"), v["protocol"].alias("protocol"),
+        v["dst"]["ip"].alias("dst_ip"), v["dst"]["port"].try_cast("int").alias("dst_port"), v["protocol"].alias("protocol"),
         v["transport"].alias("transport"), v["network_direction"].alias("network_direction"),
         struct_json(x["service"]).alias("service_json"), struct_json(x["resource"]).alias("resource_json"),
         F.col("scanner.id").alias("scanner_id"), F.col("scanner.type").alias("scanner_type"),
@@ -62,9 +62,9 @@ def to_current_rows(events: DataFrame, batch_time: dt.datetime, keep: list[str]
     return events.select(
         F.lit(None).cast("string").alias("id"),
         o["id"].alias("office_id"), x["id"].alias("exposure_id"), x["class"].alias("exposure_class"),
-        x["status"].alias("status"), v["dst"]["ip"].alias("dst_ip"), v["dst"]["port"].alias("dst_port"),
+        x["status"].alias("status"), v["dst"]["ip"].alias("dst_ip"), v["dst"]["port"].try_cast("int").alias("dst_port"),
         v["protocol"].alias("protocol"), v["transport"].alias("transport"),
-        v["network_direction"].alias("network_direction"), e["severity"].alias("severity"),
+        v["network_direction"].alias("network_direction"), e["severity"].try_cast("int").alias("severity"),
         e["risk_score"].alias("risk_score"), x["confidence"].alias("confidence"),
         F.coalesce(x["first_seen"], F.col("timestamp")).alias("first_seen"),
         F.coalesce(x["last_seen"], F.col("timestamp")).alias("last_seen"),

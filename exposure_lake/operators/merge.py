@@ -45,10 +45,20 @@ def conform(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
                      *[c for c in df.columns if c.startswith("_")])
 
 
+def _before(snapshot: DataFrame, new: DataFrame) -> DataFrame:
+    """Snapshot rows with the order columns of new rows, before all of them."""
+    kept = [c for c in snapshot.columns if not c.startswith("_")]
+    order = {c: F.lit(0) if c == "_src" else F.lit(None).cast(new.schema[c].dataType) for c in new.columns if c.startswith("_")}
+    return snapshot.select(*kept, *[value.alias(c) for c, value in order.items()])
+
+
 def merge_current(snapshot: DataFrame | None, rows: DataFrame, batch_time: dt.datetime | None,
                   updated_rule: str = "batch_time", fold_all: bool = False) -> DataFrame:
     """Merge ``rows`` (current-state shape plus an ``_ord`` order column) into ``snapshot``.
 
+    A column ``_resets`` may list columns whose NULL in that row is a value of its own,
+    which clears what was known before.
+
     ``snapshot`` None means an empty starting state (a rebuild): the rows are
     folded directly, with no key-set joins. ``fold_all`` folds every snapshot
     row with the new rows instead of splitting the snapshot by the batch's key
@@ -67,18 +77,12 @@ def merge_current(snapshot: DataFrame | None, rows: DataFrame, batch_time: dt.da
     if snapshot is None:
         both = new
     elif fold_all:
-        snap = conform(snapshot)
-        order_type = new.schema["_ord"].dataType
-        snap = snap.withColumn("_src", F.lit(0)).withColumn("_ord", F.lit(None).cast(order_type))
-        both = snap.unionByName(new.select(*snap.columns))
+        both = _before(conform(snapshot), new).unionByName(new)
     else:
         touched = new.select(*KEY).distinct()
         snap = conform(snapshot)
         untouched = snap.join(touched, KEY, "left_anti")
-        hit = snap.join(touched, KEY, "left_semi")
-        order_type = new.schema["_ord"].dataType
-        hit = hit.withColumn("_src", F.lit(0)).withColumn("_ord", F.lit(None).cast(order_type))
-        both = hit.unionByName(new.select(*hit.columns))
+        both = _before(snap.join(touched, KEY, "left_semi"), new).unionByName(new)
 
     o = F.struct(F.col("_src"), F.col("_ord"))
     aggs = []
@@ -90,7 +94,10 @@ def merge_current(snapshot: DataFrame | None, rows: DataFrame, batch_time: dt.da
         elif c in LAST_ARRIVAL:
             aggs.append(F.max_by(F.col(c), o).alias(c))
         else:
-            aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), o)).alias(c))
+            told = F.col(c).isNotNull()
+            if "_resets" in both.columns:
+                told = told | F.coalesce(F.array_contains("_resets", c), F.lit(False))
+            aggs.append(F.max_by(F.col(c), F.when(told, o)).alias(c))
     aggs += [F.count(F.lit(1)).alias("_arrivals"), F.count_if(F.col("_src") == 0).alias("_had_snapshot"),
              F.max_by(F.col("updated_at"), F.when(F.col("_src") == 0, o)).alias("_snap_updated"),
              F.max_by(F.col("created_at"), o).alias("_last_created")]

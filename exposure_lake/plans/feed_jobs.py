@@ -20,7 +20,8 @@ from exposure_lake.operators.merge import merge_current as merge_rows
 from exposure_lake.operators.sanitize import sanitize_events as cut_texts
 from exposure_lake.operators.validate import with_rule_errors
 from exposure_lake.session import ensure_utc, new_run_dir
-from exposure_lake.sources.feed import parse_events
+from exposure_lake.sources.drift import schema_drift
+from exposure_lake.sources.feed import parse_events, reset_columns
 from exposure_lake.sources.feed import read_events as read_feed
 from exposure_lake.sources.tables import event_feed, exposures_current, table_path
 from exposure_lake.store import ExposureStore
@@ -116,6 +117,29 @@ def merge_current(spark: SparkSession, tables_dir: str, batch_time: dt.datetime
     return store.current().select(*MERGE_CURRENT_COLUMNS)
 
 
+RESET_COLUMNS = ["office_id", "exposure_id", "status", "severity", "risk_score", "confidence", "dst_port", "first_seen", "last_seen",
+                 "asset_hostname", "asset_os", "asset_managed", "service_product", "service_version", "service_tls", "service_auth",
+                 "disposition_ticket", "disposition_owner"]
+
+
+def merge_with_resets(spark: SparkSession, tables_dir: str, batch_time: dt.datetime = DEFAULT_BATCH_TIME) -> DataFrame:
+    """Upsert the valid feed events; an explicit JSON null clears a stored detail, a missing member keeps it."""
+    ensure_utc(spark)
+    store = ExposureStore(spark, new_run_dir(spark, "merge-resets"), base_current=table_path(tables_dir, "exposures_current"))
+    staged = os.path.join(store.root, "_staged", "current-rows")
+    events = valid_events(event_feed(spark, tables_dir)).withColumn("_resets", reset_columns(F.col("payload")))
+    flatten_current(events, batch_time, keep=["feed_seq", "_resets"]).write.parquet(staged)
+    merged = merge_rows(store.current(), spark.read.parquet(staged).withColumnRenamed("feed_seq", "_ord"), batch_time)
+    store.write_load("merge-resets", batch_time, None, merged, None, {})
+    return store.current().select(*RESET_COLUMNS)
+
+
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and since when each producer's payloads depart from the event model."""
+    ensure_utc(spark)
+    return schema_drift(event_feed(spark, tables_dir))
+
+
 APPEND_COLUMNS = ["event_id", "feed_seq", "timestamp", "office_id", "asset_id", "exposure_id", "exposure_class",
                   "exposure_status", "event_action", "event_kind", "severity", "risk_score", "confidence", "dst_ip",
                   "dst_port", "protocol", "transport", "network_direction", "scanner_id", "scanner_type",

@@ -2,6 +2,7 @@
 
 * ``exposure_change_log``: every event that altered what is known of an exposure.
 * ``open_backlog_by_day``: how many exposures were open, opened and closed each day.
+* ``exposure_episodes``: the periods in which each exposure was open.
 * ``audit_current_against_history``: where the snapshot and the history disagree.
 
 All work is keyed on single exposures, so an office with very many rows spreads
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from exposure_lake.operators.merge import KEY
 from exposure_lake.plans.state_jobs import replay_history
-from exposure_lake.schema import LIVE_STATUSES
+from exposure_lake.schema import CLOSED_STATUSES, LIVE_STATUSES
 from exposure_lake.session import ensure_utc
 from exposure_lake.sources.tables import exposure_events, exposures_current
 
@@ -96,6 +97,33 @@ def open_backlog_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backlog_by_day(exposure_events(spark, tables_dir))
 
 
+def episodes(history: DataFrame) -> DataFrame:
+    """The periods in which each exposure was open, numbered from 1.
+
+    A live status opens an episode unless one is open, a closing one ends it. Events are followed by
+    their own time, so late ones take their place.
+    """
+    at = F.struct("timestamp", "arrival_seq")
+    order = Window.partitionBy(*KEY).orderBy("timestamp", "arrival_seq")
+    live = F.col("exposure_status").isin(*LIVE_STATUSES)
+    told = history.where(live | F.col("exposure_status").isin(*CLOSED_STATUSES)).select(
+        *KEY, "timestamp", at.alias("at"), "exposure_class", "exposure_status", live.alias("live"), F.coalesce(F.lag(live).over(order), F.lit(False)).alias("was_live"))
+    numbered = told.where("live or was_live").withColumn("episode", F.count_if(F.col("live") & ~F.col("was_live")).over(Window.partitionBy(*KEY).orderBy("at")))
+    ended = F.max(F.when(~F.col("live"), F.struct("timestamp", "exposure_status")))
+    found = numbered.groupBy(*KEY, "episode").agg(
+        F.min_by("exposure_class", "at").alias("exposure_class"), F.min("timestamp").alias("opened_at"), ended.alias("end"), F.count_if("live").alias("observations"))
+    seconds = (F.unix_micros("end.timestamp") - F.unix_micros("opened_at")) / F.lit(1e6)
+    return found.select(
+        *KEY, "episode", "exposure_class", "opened_at", F.col("end.timestamp").alias("closed_at"),
+        F.coalesce("end.exposure_status", F.lit("still_open")).alias("closure_type"), (seconds / 86_400).alias("days_open"), "observations")
+
+
+def exposure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which an exposure of the stored history was open."""
+    ensure_utc(spark)
+    return episodes(exposure_events(spark, tables_dir))
+
+
 def audit_snapshot(current: DataFrame, history: DataFrame) -> DataFrame:
     """Compare a snapshot with the state that replaying the history gives.
 

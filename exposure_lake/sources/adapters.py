@@ -106,8 +106,13 @@ def screened_files(files: DataFrame) -> DataFrame:
 
 
 def normalize(screened: DataFrame, batch_time: dt.datetime) -> DataFrame:
-    """Route each accepted file to its adapter; rejected files become failure rows."""
-    parts = [ADAPTERS[name](screened.filter(F.col("scanner") == name), batch_time).select(*ADAPTED_COLUMNS)
+    """Route each accepted file to its adapter; rejected files become failure rows.
+
+    The type is taken as the sender wrote it, not from the screen, so that Spark
+    filters first and screens only the files of each branch.
+    """
+    kind = scans.scanner_kind(F.col("scanner_type"))
+    parts = [ADAPTERS[name](screened.filter(kind == name), batch_time).select(*ADAPTED_COLUMNS)
              for name in registered_scanners()]
     rejected = screened.filter(~F.col("accepted")).select(
         "file_id", "path", _null("int").alias("item"), _null("int").alias("sub"), "scanner", "office_id",

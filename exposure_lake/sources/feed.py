@@ -13,6 +13,7 @@ native expressions evaluated in one projection; nothing leaves the JVM.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from exposure_lake.functions.jsontext import whole_json
 from exposure_lake.schema import (
     ASSET, CORRELATION, DISPOSITION, EVIDENCE, OFFICE, OWNER, RESOURCE, SCANNER, SERVICE, VECTOR,
 )
+from exposure_lake.sources.scans import parse_iso_time
 
 # Model spec: key -> (json type, required, children). Types: str, int, num, bool,
 # ts (ISO-8601 text), obj, strs (array of strings), objs (array of objects).
@@ -63,8 +65,6 @@ MODEL = {
 # Accepted alternative spellings of two keys.
 ALIASES = {"@timestamp": "timestamp", "class": "class_"}
 
-_ISO = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
-
 # How ``schema_of_variant`` spells each JSON value type the model accepts.
 _INT = r"(?:TINYINT|SMALLINT|INT|BIGINT)"
 _TYPE_RE = {
@@ -130,7 +130,7 @@ def _path(parts) -> str:
 
 
 def _time_ok(text: Column) -> Column:
-    return text.isNull() | (text.rlike(_ISO) & F.try_to_timestamp(text).isNotNull())
+    return text.isNull() | parse_iso_time(text).isNotNull()
 
 
 def _present(v: Column, path: str) -> Column:
@@ -158,18 +158,21 @@ def _value_checks(v: Column) -> list[tuple[Column, str]]:
     return checks
 
 
+# Whole numbers are read in 64 bits, so that one beyond its range meets the range checks instead of becoming NULL.
+_DST_READ = T.StructType([T.StructField("ip", T.StringType()), T.StructField("port", T.LongType())])
+_VECTOR_READ = T.StructType([T.StructField(f.name, _DST_READ) if f.name == "dst" else f for f in VECTOR.fields])
 _EXPOSURE_READ = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("class", T.StringType()),
     T.StructField("class_", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("vector", VECTOR), T.StructField("service", SERVICE), T.StructField("resource", RESOURCE),
+    T.StructField("vector", _VECTOR_READ), T.StructField("service", SERVICE), T.StructField("resource", RESOURCE),
     T.StructField("data_class", T.ArrayType(T.StringType())), T.StructField("confidence", T.DoubleType()),
-    T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType()),
+    T.StructField("first_seen", T.StringType()), T.StructField("last_seen", T.StringType()),
 ])
 _EVENT_READ = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("kind", T.StringType()),
     T.StructField("category", T.ArrayType(T.StringType())), T.StructField("type", T.ArrayType(T.StringType())),
-    T.StructField("action", T.StringType()), T.StructField("severity", T.IntegerType()),
-    T.StructField("created", T.TimestampType()), T.StructField("ingested", T.TimestampType()),
+    T.StructField("action", T.StringType()), T.StructField("severity", T.LongType()),
+    T.StructField("created", T.StringType()), T.StructField("ingested", T.StringType()),
     T.StructField("reason", T.StringType()), T.StructField("risk_score", T.DoubleType()),
     T.StructField("correlation", CORRELATION),
 ])
@@ -178,18 +181,20 @@ _TARGET_READ = T.StructType([T.StructField("asset", ASSET), T.StructField("owner
 
 def canonical_from_variant(v: Column) -> list[Column]:
     """Typed canonical event columns from an accepted payload variant."""
-    ts = F.coalesce(F.try_variant_get(v, "$['@timestamp']", "timestamp"),
-                    F.try_variant_get(v, "$['timestamp']", "timestamp"))
+    ts = parse_iso_time(F.coalesce(F.try_variant_get(v, "$['@timestamp']", "string"),
+                                   F.try_variant_get(v, "$['timestamp']", "string")))
+    event = F.try_variant_get(v, "$['event']", _EVENT_READ.simpleString())
+    event = event.withField("created", parse_iso_time(event["created"])).withField("ingested", parse_iso_time(event["ingested"]))
     x = F.try_variant_get(v, "$['exposure']", _EXPOSURE_READ.simpleString())
     exposure = F.struct(
         x["id"].alias("id"), F.coalesce(x["class"], x["class_"]).alias("class"), x["status"].alias("status"),
         x["vector"].alias("vector"), x["service"].alias("service"), x["resource"].alias("resource"),
         x["data_class"].alias("data_class"), x["confidence"].alias("confidence"),
-        x["first_seen"].alias("first_seen"), x["last_seen"].alias("last_seen"))
+        parse_iso_time(x["first_seen"]).alias("first_seen"), parse_iso_time(x["last_seen"]).alias("last_seen"))
     return [
         F.try_variant_get(v, "$['schema_version']", "string").alias("schema_version"),
         ts.alias("timestamp"),
-        F.try_variant_get(v, "$['event']", _EVENT_READ.simpleString()).alias("event"),
+        event.alias("event"),
         F.try_variant_get(v, "$['office']", OFFICE.simpleString()).alias("office"),
         F.try_variant_get(v, "$['scanner']", SCANNER.simpleString()).alias("scanner"),
         F.try_variant_get(v, "$['target']", _TARGET_READ.simpleString()).alias("target"),
@@ -199,13 +204,35 @@ def canonical_from_variant(v: Column) -> list[Column]:
     ]
 
 
-def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
-    """Parse and check every payload; returns ``accepted``, ``read_errors`` and the event columns.
+#: Stored columns that an event may reset, and the member that each is taken from.
+RESETTABLE = {
+    "risk_score": "event.risk_score", "confidence": "exposure.confidence", "data_class_json": "exposure.data_class",
+    "dst_ip": "exposure.vector.dst.ip", "dst_port": "exposure.vector.dst.port", "network_direction": "exposure.vector.network_direction",
+    "service_json": "exposure.service", "resource_json": "exposure.resource", "asset_ip": "target.asset.ip",
+    "office_region": "office.region", "office_network_zone": "office.network_zone",
+    **{f"service_{m}": f"exposure.service.{m}" for m in ("name", "product", "version", "tls", "auth", "bind_scope")},
+    **{f"asset_{m}": f"target.asset.{m}" for m in ("hostname", "mac", "os", "managed")},
+    **{f"disposition_{m}": f"disposition.{m}" for m in ("ticket", "owner", "sla")},
+}
+
+
+def reset_columns(payload: Column) -> Column:
+    """The stored columns whose member is an explicit JSON null in the payload, or lies in an object that is."""
+    document = F.try_parse_json(payload)
+
+    def is_reset(member: str) -> Column:
+        parts = member.split(".")
+        nulls = [F.coalesce(F.is_variant_null(F.try_variant_get(document, _path(parts[:n]), "variant")), F.lit(False)) for n in range(1, len(parts) + 1)]
+        return reduce(Column.__or__, nulls)
+    return F.array_compact(F.array(*[F.when(is_reset(member), F.lit(column)) for column, member in RESETTABLE.items()]))
+
+
+def check_events(feed: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
+    """Whether each payload matches the model: ``accepted`` and ``read_errors``, with the parsed document in ``_v``.
 
     One ``schema_of_variant`` per row gives the document's full key and type
     tree, matched against the model's precompiled shape pattern; a handful of
     value checks (times, null list members, alias pairs) complete the rules.
-    Event columns are NULL for rejected rows. ``keep`` lists input columns to carry.
     """
     keep = keep if keep is not None else [c for c in feed.columns if c != payload]
     staged = computed_once(feed, keep, [whole_json(F.col(payload)).alias("_v")])
@@ -224,10 +251,17 @@ def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | No
     err = (F.when(vv.isNull(), F.array(F.lit("malformed JSON or repeated key")))
            .when(~shape.startswith("OBJECT<"), F.array(F.lit("payload is not a JSON object")))
            .when(~accepted, detail).otherwise(F.array().cast("array<string>")))
-    checked = computed_once(staged, keep, [accepted.alias("accepted"), err.alias("read_errors"),
-                                           F.lit(False).alias("has_body"), vv.alias("_v")])
-    cols = canonical_from_variant(F.col("_v"))
-    return _finish(checked, keep, cols)
+    return computed_once(staged, keep, [accepted.alias("accepted"), err.alias("read_errors"),
+                                        F.lit(False).alias("has_body"), vv.alias("_v")])
+
+
+def parse_events(feed: DataFrame, payload: str = "payload", keep: list[str] | None = None) -> DataFrame:
+    """Parse and check every payload; returns ``accepted``, ``read_errors`` and the event columns.
+
+    Event columns are NULL for rejected rows. ``keep`` lists input columns to carry.
+    """
+    keep = keep if keep is not None else [c for c in feed.columns if c != payload]
+    return _finish(check_events(feed, payload, keep), keep, canonical_from_variant(F.col("_v")))
 
 
 def _finish(checked: DataFrame, keep: list[str], cols: list[Column]) -> DataFrame:
@@ -245,4 +279,4 @@ def read_events(feed: DataFrame) -> DataFrame:
         "feed_seq", "accepted", F.col("event.id").alias("event_id"), F.col("timestamp").alias("event_time"),
         F.col("office.id").alias("office_id"), F.col("exposure.id").alias("exposure_id"),
         F.col("exposure.class").alias("exposure_class"), F.col("event.action").alias("event_action"),
-        F.col("event.severity").alias("severity"))
+        F.col("event.severity").try_cast("int").alias("severity"))

@@ -133,11 +133,13 @@ NMAP_PORT = T.StructType([
     T.StructField("service", T.StructType([_s("_name"), _s("_product"), _s("_version"), _s("_tunnel")])),
 ])
 NMAP_HOST = T.StructType([
+    T.StructField("status", T.StructType([_s("_state")])),
     T.StructField("address", T.ArrayType(T.StructType([_s("_addr"), _s("_addrtype")]))),
     T.StructField("hostnames", T.StructType([T.StructField("hostname", T.ArrayType(T.StructType([_s("_name")])))])),
     T.StructField("ports", T.StructType([T.StructField("port", T.ArrayType(NMAP_PORT))])),
 ])
-NMAP_RUN = T.StructType([_s("_start"), _s("_version"), T.StructField("host", T.ArrayType(NMAP_HOST))])
+NMAP_RUN = T.StructType([_s("_start"), _s("_version"), T.StructField("scaninfo", T.ArrayType(T.StructType([_s("_protocol"), _s("_services")]))),
+                         T.StructField("host", T.ArrayType(NMAP_HOST))])
 
 #: Epoch seconds of the years 1 to 9999.
 START_RANGE = (-62_135_596_800, 253_402_300_799)
@@ -151,17 +153,18 @@ def _as_int(text: Column) -> Column:
 def parse_nmap(screened: DataFrame) -> DataFrame:
     """Accepted nmap files with the parsed document and a whole-file failure.
 
-    ``file_error`` is set when the root ``start`` is present but no integer or
-    beyond the years 1 to 9999, or any ``portid`` is not an integer within 0-65535; such files yield no rows.
+    ``file_error`` is set when the root ``start`` is neither empty nor an integer
+    within the years 1 to 9999, or the ``portid`` of an open port of a host with
+    an address is not an integer within 0-65535; such files yield no rows.
     """
     nmap = screened.filter(F.col("accepted") & (F.col("scanner") == "nmap"))
     doc = F.from_xml(F.col("content").cast("string"), NMAP_RUN, {"ignoreSurroundingSpaces": "false"})
     parsed = computed_once(nmap, [c for c in nmap.columns if c != "content"], [doc.alias("doc")])
-    ports = F.flatten(F.transform(F.coalesce(F.col("doc.host"), F.array()),
-                                  lambda h: F.coalesce(h["ports"]["port"], F.array())))
-    start = F.col("doc._start")
+    addressed = F.filter(F.coalesce(F.col("doc.host"), F.array()), lambda h: _first_ip(h["address"]).isNotNull())
+    ports = F.flatten(F.transform(addressed, lambda h: F.coalesce(h["ports"]["port"], F.array())))
+    start = F.nullif(F.col("doc._start"), F.lit(""))
     bad_start = start.isNotNull() & ~F.coalesce(_as_int(start).between(*START_RANGE), F.lit(False))
-    bad_port = F.exists(ports, lambda p: p["_portid"].isNotNull() & (
+    bad_port = F.exists(ports, lambda p: (p["state"]["_state"] == "open") & p["_portid"].isNotNull() & (
         _as_int(p["_portid"]).isNull() | ~_as_int(p["_portid"]).between(0, 65535)))
     error = (F.when(F.col("doc").isNull(), F.lit("nmap document could not be read"))
              .when(bad_start, F.lit("scan start is not a time in epoch seconds"))
@@ -201,6 +204,42 @@ def nmap_hosts(parsed: DataFrame) -> DataFrame:
     return out.filter(F.col("asset_ip").isNotNull())
 
 
+def _transport(protocol: Column) -> Column:
+    return F.when(F.coalesce(protocol, F.lit("tcp")) == "tcp", F.lit("tcp")).otherwise(F.lit("udp"))
+
+
+def _scanned_ranges(scaninfo: Column) -> Column:
+    """The port ranges of a scan, from lists such as ``22,80,1000-2000``; unreadable entries are left out."""
+    def ranges(info: Column) -> Column:
+        return F.transform(F.split(F.coalesce(info["_services"], F.lit("")), ","), lambda part: F.named_struct(
+            F.lit("transport"), info["_protocol"],
+            F.lit("low"), F.regexp_extract(part, r"^\s*(\d+)\s*(?:-\s*\d+\s*)?$", 1).try_cast("int"),
+            F.lit("high"), F.regexp_extract(part, r"^\s*(?:\d+\s*-)?\s*(\d+)\s*$", 1).try_cast("int")))
+    listed = F.flatten(F.transform(F.coalesce(scaninfo, F.array()), ranges))
+    return F.filter(listed, lambda r: r["low"].isNotNull() & r["high"].isNotNull())
+
+
+def nmap_host_scans(parsed: DataFrame) -> DataFrame:
+    """What each scan tells about each host with an address: one row per file and host element.
+
+    ``is_up`` is false for hosts that the scan found down. ``ranges`` holds the ports that the scan
+    tried, ``open`` those that it found open, in document order. ``scanned_at`` is the scan's start, else
+    the time at which its file landed. Files that failed as a whole have no rows.
+    """
+    hosts = parsed.filter(F.col("file_error").isNull()).select(
+        "file_id", "office_id", "landed_at", _as_int(F.col("doc._start")).alias("start"),
+        _scanned_ranges(F.col("doc.scaninfo")).alias("ranges"), F.posexplode("doc.host").alias("item", "host"))
+    open_ports = F.filter(F.coalesce(F.col("host.ports.port"), F.array()), lambda p: p["state"]["_state"] == "open")
+    found = F.transform(open_ports, lambda p: F.struct(
+        _transport(p["_protocol"]).alias("transport"), F.coalesce(_as_int(p["_portid"]), F.lit(0)).cast("int").alias("port"),
+        F.coalesce(p["service"]["_name"], F.lit("unknown")).alias("service_name"),
+        p["service"]["_product"].alias("service_product"), p["service"]["_version"].alias("service_version")))
+    return hosts.select(
+        "file_id", "office_id", "landed_at", F.coalesce(F.timestamp_seconds("start"), "landed_at").alias("scanned_at"), "item",
+        _first_ip(F.col("host.address")).alias("asset_ip"), (~F.col("host.status._state").eqNullSafe("down")).alias("is_up"),
+        "ranges", found.alias("open")).filter(F.col("asset_ip").isNotNull())
+
+
 def nmap_rows(parsed: DataFrame, batch_time: dt.datetime) -> DataFrame:
     """Open ports of addressed hosts, plus one row per file that failed as a whole.
 
@@ -236,8 +275,7 @@ def nmap_rows(parsed: DataFrame, batch_time: dt.datetime) -> DataFrame:
         x["asset_ip"].alias("asset_ip"), x["asset_mac"].alias("asset_mac"),
         x["asset_hostname"].alias("asset_hostname"),
         F.coalesce(_as_int(p["_portid"]), F.lit(0)).cast("int").alias("port"),
-        F.when(F.coalesce(p["_protocol"], F.lit("tcp")) == "tcp", F.lit("tcp")).otherwise(F.lit("udp"))
-        .alias("transport"),
+        _transport(p["_protocol"]).alias("transport"),
         F.coalesce(svc["_name"], F.lit("unknown")).alias("service_name"),
         svc["_product"].alias("service_product"), svc["_version"].alias("service_version"),
         F.when(tunnel.isNull(), F.lit(None).cast("boolean")).otherwise(tunnel == "ssl").alias("tls"),
@@ -253,14 +291,14 @@ def nmap_ports(parsed: DataFrame, batch_time: dt.datetime) -> DataFrame:
 
 # ISO-8601 in the forms Python's ``datetime.fromisoformat`` reads: extended or
 # basic date, optional time with optional fraction, optional zone.
-_ISO_PARTS = (r"^(\d{4})-?(\d{2})-?(\d{2})(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?)?"
+ISO_PARTS = (r"^(\d{4})-?(\d{2})-?(\d{2})(?:[T ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d{1,9}))?)?)?)?"
               r"(Z|z|[+-]\d{2}(?::?\d{2})?)?$")
 
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO-8601 text as a timestamp (UTC when it names no zone), else NULL."""
     def part(i: int) -> Column:
-        return F.nullif(F.regexp_extract(text, _ISO_PARTS, i), F.lit(""))
+        return F.nullif(F.regexp_extract(text, ISO_PARTS, i), F.lit(""))
 
     frac = F.coalesce(part(7), F.lit("0"))
     secs = (F.coalesce(part(6), F.lit("0")).cast("decimal(16,6)")
@@ -272,7 +310,7 @@ def parse_iso_time(text: Column) -> Column:
     ts = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
                               F.coalesce(part(4), F.lit("0")).cast("int"),
                               F.coalesce(part(5), F.lit("0")).cast("int"), secs, tz)
-    return F.when(text.rlike(_ISO_PARTS), ts)
+    return F.when(text.rlike(ISO_PARTS), ts)
 
 
 def _member(v: Column, key: str) -> Column:

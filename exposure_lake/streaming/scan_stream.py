@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exposure_lake.plans.scan_ingest import ingest_files
 from exposure_lake.schema import SCAN_FILES
@@ -51,3 +52,20 @@ def start_scan_stream(stream: DataFrame, store: ExposureStore, checkpoint: str,
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def landing_ledger(store: ExposureStore) -> DataFrame:
+    """One row for every file that scan loads have taken: what became of it, and why if it was quarantined.
+
+    ``events`` counts the history rows stored from the file. Only committed loads count, so a
+    batch that failed and ran again is told once.
+    """
+    spark, staged = store.spark, f"{store.root}/_staged"
+
+    def table(name: str) -> DataFrame:
+        return spark.read.option("basePath", staged).parquet(f"{staged}/load=*/{name}")
+    loads = store.load_records().select(F.get_json_object("stats", "$.folder").alias("load"))
+    sizes = table("files").select("load", "file_id", F.col("length").alias("file_size"))
+    status = F.when(F.col("status") == "success", "loaded").otherwise("quarantined")
+    return table("report").join(loads, "load", "left_semi").join(sizes, ["load", "file_id"]).select(
+        "file_id", status.alias("status"), "file_size", "events", "error")

@@ -16,7 +16,7 @@ BASE = {
     "schema_version": "1.0.0", "@timestamp": "2024-05-01T10:00:00Z",
     "event": {"id": "e-1", "kind": "event", "category": ["network"], "type": ["info"],
               "action": "exposure_opened", "severity": 70, "risk_score": 55.5},
-    "office": {"id": "o1", "name": "Office One"},
+    "office": {"id": "o1", "name": "Harbour Street"},
     "scanner": {"id": "s1", "type": "nmap"},
     "target": {"asset": {"id": "10.0.0.1", "ip": ["10.0.0.1"], "managed": True}},
     "exposure": {"id": "x1", "class": "remote_admin_exposed", "status": "open",
@@ -72,15 +72,17 @@ def test_strict_reading(spark):
         "[1, 2]",                                                   # 14 not an object
         variant(exposure__vector__dst__port=None, disposition=None),  # 15 nulls for optional
         variant(event__risk_score=100),                             # 16 integer for number
+        variant(**{"@timestamp": "20240501T100000Z"}, exposure__first_seen="2024-05-01"),  # 17 other ISO-8601 forms
     ]
     got = {r.feed_seq: r for r in _parse(spark, payloads).collect()}
     accepted = {k for k, r in got.items() if r.accepted}
-    assert accepted == {0, 4, 6, 15, 16}
+    assert accepted == {0, 4, 6, 15, 16, 17}
     for k, r in got.items():
         assert (len(r.read_errors) == 0) == r.accepted
         if not r.accepted:
             assert r.event is None
     assert got[4].timestamp is not None and got[6].exposure["class"] == "remote_admin_exposed"
+    assert got[17].timestamp == got[0].timestamp and got[17].exposure["first_seen"].isoformat() == "2024-05-01T00:00:00"
     assert got[0].event["severity"] == 70 and got[0].target["asset"]["managed"] is True
 
 
@@ -94,11 +96,13 @@ def test_rules(spark):
         variant(event__severity=150, exposure__confidence=1.5, event__kind="Alert"),
         variant(exposure__first_seen="2024-05-02T00:00:00Z", exposure__last_seen="2024-05-01T00:00:00Z"),
     ]
+    payloads += [variant(event__severity=3_000_000_000), variant(exposure__vector__dst__port=2**40)]  # beyond 32 bits
     checked = with_rule_errors(_parse(spark, payloads).filter("accepted"))
     got = {r.feed_seq: r for r in checked.collect()}
     assert got[0].valid and got[4].valid
     assert not got[1].valid and not got[2].valid and not got[3].valid and not got[6].valid
     assert len(got[5].errors) == 3
+    assert got[7].errors == ["event.severity outside 0-100"] and got[8].errors == ["vector.dst.port outside 0-65535"]
 
 
 def test_text_limits(spark):

@@ -76,14 +76,14 @@ def test_nmap_ports_and_assets(spark):
             (2, "p/2.xml", "o1", "nmap", nmap_doc(h1, start=None)),
             (3, "p/3.xml", "o1", "nmap", nmap_doc(host([("10.0.0.2", "ipv4")], port("22") + port("x", "closed")))),
             (4, "p/4.xml", "o1", "nmap", nmap_doc(h1, start="12.5")),
-            (5, "p/5.xml", "o1", "nmap", nmap_doc(host([("10.0.0.2", "ipv4")], port("70000"))))]
+            (5, "p/5.xml", "o1", "nmap", nmap_doc(host([("10.0.0.2", "ipv4")], port("70000")))),
+            (6, "p/6.xml", "o1", "nmap", nmap_doc(host([("02:CC", "mac")], port("x")) + host([("10.0.0.3", "ipv4")], port("22")), start=""))]
     parsed = scans.parse_nmap(screened_files(files_df(spark, rows)))
     errors = {r.file_id: r.file_error for r in parsed.select("file_id", "file_error").collect()}
-    assert errors[1] is None and errors[2] is None
-    assert errors[3] and errors[4] and errors[5]
+    assert [i for i, error in sorted(errors.items()) if error] == [4, 5]
     hosts = scans.nmap_hosts(parsed)
     assets = {(r.file_id, r.item): r for r in hosts.collect()}
-    assert set(assets) == {(1, 0), (1, 2), (2, 0)}
+    assert set(assets) == {(1, 0), (1, 2), (2, 0), (3, 0), (6, 1)}
     assert assets[(1, 0)].asset_ip == "fd00::6d" and assets[(1, 0)].asset_mac == "06:BB"
     assert assets[(1, 0)].asset_hostname == "NAS-1.corp" and assets[(1, 0)].open_ports == 4
     assert assets[(1, 2)].asset_ip == "10.0.0.7" and assets[(1, 2)].open_ports == 0
@@ -95,7 +95,7 @@ def test_nmap_ports_and_assets(spark):
     assert tls_other.tls is False
     assert bare.service_name == "unknown" and bare.service_product is None
     assert ssh.scan_time == dt.datetime(2024, 1, 10, 12, 15, 3)
-    assert ports[(2, 0, 0)].scan_time == dt.datetime(2024, 8, 1)
+    assert ports[(2, 0, 0)].scan_time == ports[(6, 1, 0)].scan_time == dt.datetime(2024, 8, 1)
     assert ssh.scanner_version == "7.94"
 
 
@@ -160,6 +160,7 @@ def test_port_classes_and_scores(spark):
     ("//10.0.0.5:22", "unknown", "10.0.0.5", None, 22),
     ("http://10.0.0.1:70000", "http", "10.0.0.1", None, 70000),
     ("10.0.0.1:22", "unknown", None, None, None),
+    ("http://[::1/x", "http", None, None, 1),
 ])
 def test_endpoints(spark, url, scheme, ip, hostname, port):
     row = resolve_endpoints(spark.createDataFrame([(url,)], "host string")).first()
