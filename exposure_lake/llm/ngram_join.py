@@ -35,6 +35,8 @@ from exposure_lake.llm.workspace import key_filter, may_hold, slot, stored
 MAX_WIDESPREAD = 250_000
 #: Repeats within one batch of rows from which an n-gram counts as widespread.
 WIDESPREAD_IN_BATCH = 8
+#: Documents whose n-grams a task holds at a time.
+FEW_ROWS = 1_000
 #: Narrow fragments in which n-grams are only numbered, a byte for each.
 NARROW = 256
 #: Parts, from 1, into which the holders of a widespread n-gram are dealt; part 0 has all holders of any other.
@@ -47,6 +49,13 @@ def _signature(grams: np.ndarray) -> int:
     return int(mix(np.array([total]))[0] >> np.uint64(1))
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps that give out many rows for each."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, FEW_ROWS):
+            yield batch.slice(first, FEW_ROWS)
+
+
 def set_summaries(docs: DataFrame, width: int) -> DataFrame:
     """``(doc_id, n_shingles, node, lengths)`` for each document, and ``(gram, n)`` for n-grams that repeat.
 
@@ -87,7 +96,7 @@ def prefix_rows(docs: DataFrame, width: int, percent: int, grams, counts) -> Dat
     """Each set's first n-grams in the global order: ``(gram, part, rank, size, node)``."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, often = grams.value, counts.value
-        for batch in batches:
+        for batch in _few(batches):
             seen, rows = set(), []
             for g in shingle_sets(utf8(batch["text"]), width):
                 node = _signature(g) if len(g) else None
@@ -178,7 +187,7 @@ def count_overlaps(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: in
     """The pairs ``(a, b)`` of nodes that are similar enough, by partial overlaps summed per pair."""
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift = np.uint64(64 - fragments.bit_length() + 1)
-        for batch in batches:
+        for batch in _few(batches):
             rows = []
             batch = batch.filter(pa.array(may_hold(wanted.value, batch["slot"].to_numpy())))
             for g in shingle_sets(utf8(batch["text"]), width):
@@ -205,14 +214,20 @@ def open_groups(meetings: DataFrame, found: DataFrame) -> DataFrame:
     """The sets that meet at an n-gram without all being linked yet.
 
     ``main`` is the component that most of them belong to, and ``main_node`` its
-    first set there.
+    first set there. A passage that several sets share gives many n-grams at which
+    the same sets meet; only the first of these in the global order is kept. Every
+    rank is smallest there, so a pair that can link anywhere in the passage can link there.
     """
     member = stored(meetings.where("more").select("gram", "rank", "size", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")), "members")
     parts = member.groupBy("gram", "component").agg(
-        F.count("*").alias("n"), F.min("node").alias("main_node"), F.min_by("size", "node").alias("main_size"), F.min_by("rank", "node").alias("main_rank"))
-    largest = (parts.groupBy("gram").agg(F.count("*").alias("parts"), F.max_by(F.struct(F.col("component").alias("main"), "main_node", "main_size", "main_rank"), "n").alias("largest"))
-               .where("parts > 1").select("gram", "largest.*"))
+        F.count("*").alias("n"), F.min("node").alias("main_node"), F.min_by("size", "node").alias("main_size"), F.min_by("rank", "node").alias("main_rank"),
+        F.sum("rank").alias("ranks"), F.bit_xor(F.xxhash64("node")).alias("same"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("same_too"))
+    largest = parts.groupBy("gram").agg(
+        F.count("*").alias("parts"), F.max_by(F.struct(F.col("component").alias("main"), "main_node", "main_size", "main_rank"), "n").alias("largest"),
+        F.sum("n").alias("members"), F.sum("ranks").alias("ranks"), F.bit_xor("same").alias("same"), F.bit_xor("same_too").alias("same_too")).where("parts > 1")
+    largest = (largest.groupBy("members", "same", "same_too").agg(F.min_by(F.struct("gram", "largest"), F.struct("ranks", "gram")).alias("first"))
+               .select("first.gram", "first.largest.*"))
     return stored(member.join(largest, "gram"), "open")
 
 
