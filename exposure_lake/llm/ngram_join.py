@@ -73,7 +73,11 @@ def set_summaries(docs: DataFrame, width: int) -> DataFrame:
             none = pa.nulls(len(sets), pa.int64())
             lengths = [np.minimum(np.diff(np.append(np.searchsorted(g, bounds), len(g))), 255).astype(np.uint8).tobytes() for g in sets]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, nodes, pa.array(lengths, pa.binary()), none, none], names)
-            grams, n = np.unique(np.concatenate(sets), return_counts=True)
+            grams = np.concatenate(sets)
+            del sets
+            grams.sort()
+            starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))[:len(grams)]
+            grams, n = grams[starts], np.diff(np.append(starts, len(grams)))
             often = n >= WIDESPREAD_IN_BATCH
             none = pa.nulls(int(often.sum()), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.nulls(len(none), batch["doc_id"].type), none, none, pa.nulls(len(none), pa.binary()), pa.array(grams[often].view(np.int64)), pa.array(n[often])], names)
