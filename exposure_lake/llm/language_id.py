@@ -8,7 +8,6 @@ and has the same size however much text there is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 15
 CHUNK_CHARS = 200_000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _STEP = np.uint32(0x9E3779B1)
 
 
@@ -34,8 +32,11 @@ class LanguageModel:
 
 
 def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams, three for each character, and the first place of each text."""
-    points = np.frombuffer(" ".join([*texts, "  "]).encode("utf-32-le", "replace"), np.uint32)
+    """Buckets of the n-grams that begin at each character and at the text's end, and the first place of each text.
+
+    Three spaces stand between texts and the last two are left out, so no n-gram reaches into the next text.
+    """
+    points = np.frombuffer("   ".join([*texts, "  "]).encode("utf-32-le", "replace"), np.uint32)
     h = (points + np.uint32(1)) * _STEP
     second = h[:-1] * np.uint32(31) + h[1:]
     third = second[:-1] * np.uint32(31) + h[2:]
@@ -43,8 +44,11 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for column, x in enumerate((h[:len(third)], second[:len(third)], third)):
         x = (x ^ (x >> np.uint32(15))) * _STEP
         out[:, column] = x >> np.uint32(17)
-    begin = np.cumsum([0] + [len(t) + 1 for t in texts])
-    return out, begin
+    sizes = np.array([len(t) + 1 for t in texts])
+    between = np.cumsum(sizes + 2)
+    own = np.ones(len(out), bool)
+    own[between - 1] = own[between - 2] = False
+    return out[own], np.append(0, np.cumsum(sizes))
 
 
 def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
@@ -71,9 +75,9 @@ def train(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
             for lang in set(langs):
                 own = [t for t, x in zip(texts, langs, strict=True) if x == lang]
                 for _, some in _chunks(own):
-                    grams, begin = _grams(some)
+                    grams, _ = _grams(some)
                     total = totals.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
-                    total[:BUCKETS] += np.bincount(grams[:begin[-1]].ravel(), minlength=BUCKETS)
+                    total[:BUCKETS] += np.bincount(grams.ravel(), minlength=BUCKETS)
                     total[BUCKETS] += len(some)
         for lang, total in totals.items():
             used = np.flatnonzero(total)
@@ -117,7 +121,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 odds = np.exp(total - total.max(axis=1, keepdims=True))
                 best = total.argmax(axis=1)
                 for i, (k, text) in enumerate(zip(best, some, strict=True)):
-                    if _LETTER.search(text):
+                    if any(map(str.isalpha, text)):
                         langs[first + i] = m.languages[k]
                         scores[first + i] = odds[i, k] / odds[i].sum()
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(langs, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])

@@ -28,6 +28,19 @@ def test_language_of_unseen_texts(spark):
     assert language_id.identify(docs.where("doc_id < 0"), model).count() == 0
 
 
+def test_language_does_not_depend_on_other_rows(spark):
+    rows = [(t, "en") for t in _sentences(ENGLISH, 40, 1)] + [(t, "de") for t in _sentences(GERMAN, 40, 2)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    texts = [t[i % 7:i % 7 + 1 + i % 5] for i, t in enumerate(_sentences(ENGLISH, 100, 8) + _sentences(GERMAN, 100, 9))] + ["½ ②", "", "a"]
+
+    def found(order):
+        docs = spark.createDataFrame([(i, texts[i]) for i in order], "doc_id long, text string").coalesce(1)
+        return {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language_id.identify(docs, model).collect()}
+    forwards = found(range(len(texts)))
+    assert forwards == found(range(len(texts) - 1, -1, -1)) and forwards[200] == ("und", 0.0)
+    assert found([3]) == {3: forwards[3]}
+
+
 def test_language_without_examples_is_undetermined(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = language_id.train(spark.createDataFrame([], "text string, lang string"))
