@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3
  h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-SKIPPED = frozenset("""aside audio button canvas datalist dialog embed footer head iframe input math menu nav noscript object
+SKIPPED = frozenset("""aside audio button canvas datalist dialog embed footer head iframe input menu nav noscript object
  option script select style svg template textarea title video""".split())
 #: Elements that can stand in a head; any other ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
@@ -32,6 +32,8 @@ BOILERPLATE = frozenset("""ad ads advert adverts advertisement adverts alert ban
  contentinfo cookie cookies copyright disqus feedback footer footnav gdpr login masthead menu modal nav navbar navigation newsletter notice notices
  notification outbrain pagination pager paywall popup privacy promo promoted promotion recommended related replies reply respond search share sharing shoutbox
  sidebar signup social sponsor sponsored subscribe taboola tags toolbar topbar widget widgets""".split())
+#: Those among them that also hold beside a word such as "article" or "main", as in "article-comments".
+NEVER_CONTENT = frozenset("comment comments disqus menu nav navbar navigation replies".split())
 CONTENT = frozenset("article body content entry main post story text".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -65,7 +67,7 @@ def _marks(tag: str, attrs: list[tuple[str, str | None]], parent: Node) -> tuple
         while parent and parent.tag not in ("article", "main"):
             parent = parent.parent
         return parent is None, 0.0
-    if names & BOILERPLATE and tag not in ("html", "body", "article", "main") and not names & {"article", "content", "main"}:
+    if names & BOILERPLATE and tag not in ("html", "body", "article", "main") and (names & NEVER_CONTENT or not names & {"article", "content", "main"}):
         return True, 0.0
     return False, 25.0 * (tag in ("article", "main") or bool(names & CONTENT))
 
@@ -193,8 +195,12 @@ def _blocks(node: Node) -> list[str]:
 
 def main_text(html: str | None) -> str:
     """The article of one page, its blocks two line breaks apart; empty if there is none."""
+    html = html or ""
+    comment = html.rfind("<!--")
+    if comment >= 0 and "-->" not in html[comment:]:  # without an end it would swallow the rest or show its tags
+        html = html[:comment] + html[comment + 4:]
     tree = _Tree()
-    tree.feed(html or "")
+    tree.feed(html)
     tree.close()
     if tree.forms:
         _leave_out_forms(tree.root, tree.forms)

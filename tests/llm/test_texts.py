@@ -123,3 +123,12 @@ def test_empty_tables_give_empty_results(spark, ranks):
     assert byte_bpe.token_digests(none, ranks).count() == 0
     assert license_scan.find_licenses(none).count() == 0
     assert surrogates.replace_entities(none, "k").count() == 0
+
+
+def test_comments_menus_and_open_comments_are_left_out():
+    words = "the harbour opened early, the boats left, and the market filled with people who came for fish " * 3
+    words = words.strip()
+    page = ('<body><div class="main-navigation"><p>Home, news, sport, weather, travel and more of our pages for you</p></div><p>{0}</p><p>{0} <math><mi>x</mi></math></p>'
+            '<div class="article-comments"><p>{0} I do not agree, not at all, with any of this.</p></div></body>')
+    assert html_extract.main_text(page.format(words)) == f"{words}\n\n{words} x"
+    assert html_extract.main_text(f"<body><p>{words}</p><!-- <p>{words}</p></body>") == f"{words}\n\n{words}"
