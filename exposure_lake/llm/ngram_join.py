@@ -1,7 +1,7 @@
 """Group documents whose sets of word n-grams have a high Jaccard similarity.
 
-The n-grams of all documents stand in one global order: rare ones first, by
-hash, then the widespread ones by how often they occur. That order serves twice.
+The n-grams of all documents stand in one global order: rare ones first, by an
+estimate of how many documents hold them, then by hash. That order serves twice.
 
 * Two similar sets must share one of the first n-grams of each (their prefix),
   so only documents that meet there are compared.
@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,15 +32,17 @@ from exposure_lake.llm.components import connected_components
 from exposure_lake.llm.words import mix, shingle_sets, utf8
 from exposure_lake.llm.workspace import key_filter, may_hold, slot, stored
 
-#: n-grams that are kept last in the order and sent to every task: 16 bytes each.
-MAX_WIDESPREAD = 250_000
-#: Repeats within one batch of rows from which an n-gram counts as widespread.
-WIDESPREAD_IN_BATCH = 8
+#: Counters for n-grams, each shared by all n-grams with the same low bits; a task adds to its own copy of them.
+COUNTERS = 1 << 22
+#: Counters that travel together when those of all tasks are added up.
+COUNTERS_TOGETHER = 1 << 16
+#: Documents above the average of a counter from which the holders of an n-gram are dealt into parts.
+CROWD = 2_000
 #: Documents whose n-grams a task holds at a time.
 FEW_ROWS = 1_000
 #: Narrow fragments in which n-grams are only numbered, a byte for each.
 NARROW = 256
-#: Parts, from 1, into which the holders of a widespread n-gram are dealt; part 0 has all holders of any other.
+#: Parts, from 1, into which the holders of an n-gram with a crowd are dealt; part 0 has all holders of any other.
 SPREAD = 64
 
 
@@ -57,49 +60,75 @@ def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def set_summaries(docs: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, n_shingles, node, lengths)`` for each document, and ``(gram, n)`` for n-grams that repeat.
+    """``(doc_id, n_shingles, node, lengths)`` for each document, and ``(block, counters)`` for each task.
 
     ``lengths`` holds the number of n-grams in each narrow fragment, 255 at most.
-    Each row has one of the two; the counts are those of one batch of documents.
+    Each row has one of the two; ``counters`` is a compressed block of the task's
+    counters, in which equal sets count once.
     """
+    names = ["doc_id", "n_shingles", "node", "lengths", "block", "counters"]
+    id_type = docs.schema["doc_id"].dataType
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "node", "lengths", "gram", "n"]
         bounds = np.arange(NARROW, dtype=np.uint64) << np.uint64(56)
-        for batch in batches:
-            sets = list(shingle_sets(utf8(batch["text"]), width))
-            if not sets:
-                continue
-            sizes, nodes = pa.array([len(g) for g in sets], pa.int64()), pa.array([_signature(g) if len(g) else None for g in sets], pa.int64())
-            none = pa.nulls(len(sets), pa.int64())
-            lengths = [np.minimum(np.diff(np.append(np.searchsorted(g, bounds), len(g))), 255).astype(np.uint8).tobytes() for g in sets]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, nodes, pa.array(lengths, pa.binary()), none, none], names)
-            grams = np.concatenate(sets)
-            del sets
-            grams.sort()
-            starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))[:len(grams)]
-            grams, n = grams[starts], np.diff(np.append(starts, len(grams)))
-            often = n >= WIDESPREAD_IN_BATCH
-            none = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(none), batch["doc_id"].type), none, none, pa.nulls(len(none), pa.binary()), pa.array(grams[often].view(np.int64)), pa.array(n[often])], names)
+        counters, seen, ids = np.zeros(COUNTERS, np.uint32), set(), None
+        for batch in _few(batches):
+            ids, sizes, nodes, lengths = batch["doc_id"], [], [], []
+            for g in shingle_sets(utf8(batch["text"]), width):
+                node = _signature(g) if len(g) else None
+                sizes.append(len(g))
+                nodes.append(node)
+                lengths.append(np.minimum(np.diff(np.append(np.searchsorted(g, bounds), len(g))), 255).astype(np.uint8).tobytes())
+                if node not in seen:
+                    seen.add(node)
+                    np.add.at(counters, _counter(g), np.uint32(1))
+            none = pa.nulls(len(sizes), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(lengths, pa.binary()), none, pa.nulls(len(sizes), pa.binary())], names)
+        if ids is not None:
+            blocks = np.minimum(counters, 65535).astype(np.uint16).reshape(-1, COUNTERS_TOGETHER)
+            none = pa.nulls(len(blocks), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(len(blocks), ids.type), none, none, pa.nulls(len(blocks), pa.binary()), pa.array(range(len(blocks)), pa.int32()),
+                 pa.array([pa.compress(b.tobytes(), "zstd", asbytes=True) for b in blocks], pa.binary())], names)
     return docs.select("doc_id", "text").mapInArrow(
-        summarise, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, lengths binary, gram long, n long")
+        summarise, f"doc_id {id_type.simpleString()}, n_shingles long, node long, lengths binary, block int, counters binary")
+
+
+def _counter(grams: np.ndarray) -> np.ndarray:
+    """The counter of each n-gram."""
+    return (grams & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
-def widespread_grams(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent n-grams and their counts, sorted by n-gram.
+def gram_frequencies(blocks: DataFrame, crowd: int) -> tuple[np.ndarray, int]:
+    """How often the n-grams of each counter occur, in steps that fit 16 bits, and the step from which they have a crowd.
 
-    They only decide the order in which n-grams are looked at, never the result.
+    The tasks' counters are added up by block on the executors; what reaches the
+    driver has the same size for any corpus. Frequencies only decide the order in
+    which n-grams are looked at and how work is dealt out, never the result.
     """
-    top = counts.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(MAX_WIDESPREAD).toArrow()
-    grams, n = top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order], n[order]
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, packed in zip(batch["block"].to_pylist(), batch["counters"], strict=True):
+                some = np.frombuffer(pa.decompress(packed.as_buffer(), 2 * COUNTERS_TOGETHER, "zstd"), np.uint16)
+                totals[block] = totals.get(block, 0) + some.astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(totals, pa.int32()), pa.array([np.minimum(t, 2**32 - 1).astype(np.uint32).tobytes() for t in totals.values()], pa.binary())], ["block", "counters"])
+
+    total = np.zeros((COUNTERS // COUNTERS_TOGETHER, COUNTERS_TOGETHER), np.uint32)
+    added = blocks.select("block", "counters").repartition("block").mapInArrow(add, "block int, counters binary").toArrow()
+    for block, counters in zip(added["block"].to_pylist(), added["counters"].to_pylist(), strict=True):
+        total[block] = np.frombuffer(counters, np.uint32)
+    mean = total.mean()
+    step = max(1, int(mean) // 256)
+    return np.minimum(total.ravel() // step, 65535).astype(np.uint16), int((mean + max(crowd, 6 * mean ** 0.5)) // step)
 
 
-def prefix_rows(docs: DataFrame, width: int, percent: int, grams, counts) -> DataFrame:
+def prefix_rows(docs: DataFrame, width: int, percent: int, frequencies: Broadcast, crowded: int) -> DataFrame:
     """Each set's first n-grams in the global order: ``(gram, part, rank, size, node)``."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, often = grams.value, counts.value
+        often = frequencies.value
         for batch in _few(batches):
             seen, rows = set(), []
             for g in shingle_sets(utf8(batch["text"]), width):
@@ -107,14 +136,11 @@ def prefix_rows(docs: DataFrame, width: int, percent: int, grams, counts) -> Dat
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                n = np.zeros(len(g), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, g), len(common) - 1)
-                    n = np.where(common[at] == g, often[at], 0)
+                n = often[_counter(g)]
                 size = len(g)
                 first = size - -(-percent * size // 100) + 1
                 order = np.argsort(n, kind="stable")[:first]
-                part = np.where(n[order] > 0, 1 + node % SPREAD, 0)
+                part = np.where(n[order] >= crowded, 1 + node % SPREAD, 0)
                 rows.append((g[order].view(np.int64), part, np.arange(len(order)), np.full(len(order), size), np.full(len(order), node)))
             if rows:
                 columns = [np.concatenate(x) for x in zip(*rows, strict=True)]
@@ -235,23 +261,23 @@ def open_groups(meetings: DataFrame, found: DataFrame) -> DataFrame:
     return stored(member.join(largest, "gram"), "open")
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments: int = 8) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments: int = 8, crowd: int = CROWD) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` in a hundred.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     for every row ``doc_id``, ``n_shingles`` (the size of its set) and
     ``component_id``, the smallest ``doc_id`` reachable by links. A null or blank
     text has an empty set and stands alone. Equal sets always link; rows that
-    repeat a ``doc_id`` each return a row. ``fragments`` is a power of two.
+    repeat a ``doc_id`` each return a row. ``fragments`` is a power of two. The
+    documents of an n-gram that about ``crowd`` or more hold are dealt to several tasks.
     """
     spark = docs.sparkSession
     both = stored(set_summaries(docs, width), "sets")
-    summaries = both.where("gram is null").select("doc_id", "n_shingles", "node")
+    summaries = both.where("block is null").select("doc_id", "n_shingles", "node")
     sets = stored(both.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"), F.min("lengths").alias("lengths")), "distinct-sets")
-    grams, counts = widespread_grams(both.where("gram is not null"))
-    grams, counts = spark.sparkContext.broadcast(grams), spark.sparkContext.broadcast(counts)
-    prefixes = prefix_rows(docs, width, percent, grams, counts)
+    frequencies, crowded = gram_frequencies(both.where("block is not null"), crowd)
+    prefixes = prefix_rows(docs, width, percent, spark.sparkContext.broadcast(frequencies), crowded)
     meetings = stored(prefixes.repartition("gram", "part").sortWithinPartitions("gram", "part", "rank", "size", "node").mapInArrow(
         _with_pivots, "gram long, part int, rank int, size int, node long, pivot long, pivot_size int, pivot_rank int, more boolean"), "meetings")
 

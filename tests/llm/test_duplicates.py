@@ -60,7 +60,8 @@ def test_similar_groups_match_brute_force(spark):
     assert got == {i: (len(sets[i]), low[i]) for i in range(len(texts))}
 
 
-def test_near_copies_of_any_number_form_one_group(spark):
+@pytest.mark.parametrize("crowd", [8, ngram_join.CROWD])
+def test_near_copies_of_any_number_form_one_group(spark, crowd):
     rng = random.Random(11)
     rows, expected = [], {}
     for g, size in enumerate([10, 15, 20, 30, 45, 60, 90, 130, 200] * 4):
@@ -69,7 +70,7 @@ def test_near_copies_of_any_number_form_one_group(spark):
             expected[len(rows)] = len(rows) if not rows or rows[-1][2] != g else expected[len(rows) - 1]
             rows.append((len(rows), _edited(rng, base, 1), g))
     docs = _docs(spark, [r[:2] for r in rows]).coalesce(1)
-    assert {r["doc_id"]: r["component_id"] for r in ngram_join.similar_groups(docs).collect()} == expected
+    assert {r["doc_id"]: r["component_id"] for r in ngram_join.similar_groups(docs, crowd=crowd).collect()} == expected
 
 
 def _kept(texts, window):
