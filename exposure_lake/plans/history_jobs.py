@@ -3,6 +3,7 @@
 * ``exposure_change_log``: every event that altered what is known of an exposure.
 * ``open_backlog_by_day``: how many exposures were open, opened and closed each day.
 * ``exposure_episodes``: the periods in which each exposure was open.
+* ``office_kri_by_month``: each office's key risk indicators at every month's end.
 * ``audit_current_against_history``: where the snapshot and the history disagree.
 
 All work is keyed on single exposures, so an office with very many rows spreads
@@ -124,6 +125,43 @@ def exposure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes(exposure_events(spark, tables_dir))
 
 
+def kri_by_month(history: DataFrame) -> DataFrame:
+    """Key risk indicators of each office as they stood at the end of every month.
+
+    The current snapshot no longer tells them, so they come from the events of the
+    30 days before each month's end. Such days belong to one month, or to two where
+    the next month is shorter; an event is counted in each. Exposures are reduced to
+    one row a month first, so a busy exposure or office doesn't hold up one task.
+    Events without a time are left out.
+    """
+    at = F.struct("timestamp", "arrival_seq")
+    dated = history.where(F.col("timestamp").isNotNull()).select(
+        *KEY, "timestamp", at.alias("at"), "asset_id", "exposure_status", "severity", "risk_score", F.trunc("timestamp", "month").alias("own"))
+    recent = F.col("timestamp") >= F.add_months("month", 1).cast("timestamp") - F.expr("interval 30 days")
+    placed = (dated.select("*", F.explode(F.array("own", F.add_months("own", 1))).alias("month")).withColumn("recent", recent)
+              .where((F.col("own") == F.col("month")) | (F.col("recent") & (F.col("month") <= dated.agg(F.max("own")).scalar()))))
+    states = placed.groupBy(*KEY, "month").agg(
+        F.max_by(F.struct("exposure_status", "severity", "asset_id"), F.when(F.col("recent"), F.col("at"))).alias("state"),
+        F.max_by("risk_score", F.when(F.col("risk_score").isNotNull(), F.col("at"))).alias("risk"))
+    risk = F.last("risk", ignorenulls=True).over(Window.partitionBy(*KEY).orderBy("month"))
+    active = (states.withColumn("risk", risk).where(F.col("state.exposure_status").isin(*LIVE_STATUSES)).groupBy("month", "office_id").agg(
+        F.count("*").alias("active_exposures"), F.count_distinct("state.asset_id").alias("exposed_assets"),
+        F.count_if(F.col("state.severity") >= 90).alias("critical_exposures"), F.sum("risk").alias("total_risk_score")))
+    scanned = placed.where("recent").groupBy("month", "office_id").agg(F.count_distinct("asset_id").alias("scanned_assets"))
+    both = scanned.unionByName(active, allowMissingColumns=True).groupBy("month", "office_id").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("active_exposures", "exposed_assets", "scanned_assets", "critical_exposures")],
+        F.max("total_risk_score").alias("total_risk_score"))
+    share = F.round(F.try_divide(F.lit(100.0) * F.col("exposed_assets"), F.col("scanned_assets")), 2)
+    return both.select("month", "office_id", "active_exposures", "exposed_assets", "scanned_assets", share.alias("exposure_rate_pct"),
+                       "critical_exposures", "total_risk_score")
+
+
+def office_kri_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether offices improve: their risk indicators at the end of every month of the stored history."""
+    ensure_utc(spark)
+    return kri_by_month(exposure_events(spark, tables_dir))
+
+
 def audit_snapshot(current: DataFrame, history: DataFrame) -> DataFrame:
     """Compare a snapshot with the state that replaying the history gives.
 
