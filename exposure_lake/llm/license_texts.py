@@ -92,3 +92,20 @@ limitations under the License."""),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
 ]
+
+#: Digests of the canonical form of long licence texts, as their publishers give them out.
+KNOWN_DIGESTS = [
+    ("Apache-2.0", "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543"),
+    ("Artistic-1.0-Perl", "08f1dc258c8f9e175155356aa1dd0dead8cfdec586bc1bb4c8b1452699a91702"),
+    ("CC0-1.0", "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e"),
+    ("GFDL-1.2-only", "78f09476d6a64cea1df4919b86fba920c1300c4a6386f8e29e1ffe2b71261d0e"),
+    ("GFDL-1.3-only", "832d5d32b34e0e82d2380449fc42f833562da417bc1a9c180db0dfb3e93786e2"),
+    ("GPL-1.0-only", "191e74f03d193f5c58ac48dada2a8099fccb6a8808369d1b119835bd9c2a6cde"),
+    ("GPL-2.0-only", "8149e79bc8b7ff79127858639deec0f0a2b04d3dab77e75806c2d92660877475"),
+    ("GPL-3.0-only", "2c1fde43bd643b5133404cc5775dd5cdf35db727bcc8358d128d650753a0dfd9"),
+    ("LGPL-2.0-only", "b1ae7fbe9ad455881d1f74d5f10ac4b784d9fd58a74a4cb3884ce32170f2c751"),
+    ("LGPL-2.1-only", "49b36c7095b4b9eaabeac8c2c9305fad577a186fa5d17120470a96090b21e007"),
+    ("LGPL-3.0-only", "11a7eabf884f5575b70a6cff6628e05126a0a629a3b4fb202a995d21f65452b8"),
+    ("MPL-1.1", "d8d0b06e50958b0eba5a23fe34f89208823600494dec35f53d75d38796963973"),
+    ("MPL-2.0", "6fedd8db6adb0e102fc0f69b9e1501d2edaf25940e34910831cab46f9f5d4e4d"),
+]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import textwrap
 
 import pytest
 import tiktoken
@@ -48,6 +50,28 @@ def test_licences_are_found_in_other_spellings(spark):
     assert sorted((r["doc_id"], r["license_id"]) for r in found) == [(0, name), (1, name)]
 
 
+COMMON_LICENSES = "/usr/share/common-licenses"
+
+
+@pytest.mark.skipif(not os.path.isdir(COMMON_LICENSES), reason="the system has no licence texts")
+def test_long_licences_are_found_at_any_line_width(spark):
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}
+    texts = [("MIT", "Copyright (c) 2020 A. Person\n\n" + KNOWN_LICENSES[0][1]), ("BSD-3-Clause", KNOWN_LICENSES[10][1])]
+    for name, license_id in files.items():
+        with open(os.path.join(COMMON_LICENSES, name), encoding="utf-8") as file:
+            texts.append((license_id, file.read()))
+    rows, expected = [], set()
+    for license_id, text in texts:
+        for width in (None, 45, 60, 72, 100, 10_000):
+            paragraphs = re.split(r"\n\s*\n", text)
+            wrapped = text if width is None else "\n\n".join(textwrap.fill(p, width) for p in paragraphs)
+            expected.add((len(rows), license_id))
+            rows.append((len(rows), wrapped))
+    changed = [(len(rows), rows[12][1].replace("Contributor", "Sponsor", 1))]
+    found = license_scan.find_licenses(spark.createDataFrame(rows + changed, "doc_id long, text string")).where("scope = 'text'").collect()
+    assert len(found) == len(expected) and {(r.doc_id, r.license_id) for r in found} == expected
+
+
 def test_benchmark_items_are_found_whole_and_not_by_topic(spark):
     item = "which river flows past the old stone bridge near the northern market town and where does it finally reach the sea"
     items = spark.createDataFrame([("q1", item), ("q2", None), ("q3", "")], "item_id string, text string")
