@@ -1,7 +1,10 @@
 """Replace personal data in texts by keyed surrogates of the same kind.
 
 Found are e-mail addresses, phone and card numbers, IPv4 addresses, passwords and
-tokens, and persons that are named with a title or a common given name. A
+tokens, and persons that are named with a title or a common given name, also where
+the same text later mentions one of their names alone. Phone numbers are found with
+a country code in any grouping, and in usual national groupings; ten digits in a row could be
+any number and stay. A
 surrogate follows from a secret key and the entity, so one entity has the same
 surrogate in every document and in every spelling that only differs in format.
 It keeps what the text around it relies on: digits stay digits, a card number
@@ -38,10 +41,13 @@ PATTERNS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)+",
     "secret": r"(?<![\p{L}\d])(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z\d+/_-]{8,}+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"(?<![\p{L}\d+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d])",
+    "phone": r"(?<![\p{L}\d+.-])(?:\+\d(?:[ .()/-]{0,3}\d){7,14}+|0[1-9](?:[ .-]\d\d){4}|0\d{2,4}[ /-]\d{5,8}|[679]\d\d(?: \d\d){3}|8[ -]?\(?\d{3}\)?[ -]?\d{3}-\d\d-\d\d)(?![\p{L}\d])"
+             r"|(?<![\p{L}\d+.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\d])",
     "card": r"(?<![\p{L}\d.-])\d(?:[ -]?\d){12,18}+(?![\p{L}\d])",
     "person": rf"(?<!\p{{L}})(?=[\p{{Lu}}г])(?:(?:{'|'.join(FEMALE_TITLES + MALE_TITLES)})\.? {_NAME}(?: {_NAME})?|(?:{'|'.join(FEMALE_NAMES + MALE_NAMES)}) {_NAME})(?!\p{{L}})",
 }
+#: Country codes at the start of an international number; all others have three digits.
+COUNTRY_CODE = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
@@ -142,7 +148,7 @@ def _surrogate(u, key: str, attempt):
     email = F.concat(local, F.lit("@"), _filled(host, _digest(key, "domain", domain, F.lit(0))), F.substr(domain, F.length(host) + 1))
     digest = _digest(key, "number", value, attempt)
     digits = F.translate(digest, "abcdef", "314159")
-    code = _digits(F.regexp_extract(shape, r"^\+\d{1,3}(?=\D)", 0))
+    code = F.when(F.startswith(shape, F.lit("+")), F.regexp_extract(value, COUNTRY_CODE, 0)).otherwise(F.regexp_extract(value, "^0", 0))
     phone = _in_format(shape, F.concat(code, F.lit("2"), digits))
     body = F.concat(F.left(value, F.lit(1)), F.substr(digits, F.lit(1), F.length(value) - 2))
     card = F.when(_card_is_valid(value), _in_format(shape, F.concat(body, _check_digit(body)))).otherwise(shape)
@@ -180,10 +186,17 @@ def _redrawn(docs: DataFrame, key: str) -> DataFrame | None:
         units = stored(units.join(again, ["kind", "value"], "left").withColumn("attempt", F.col("attempt") + F.coalesce("again", F.lit(0))).drop("again"), "entities")
 
 
+def _rename(text, names):
+    """Put new names where a text mentions one of the old ones alone."""
+    old = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.transform(names, lambda n: n["old"]), "|"), F.lit(r")(?!\p{L})"))
+    mentions = F.transform(F.regexp_extract_all(text, old, F.lit(0)), lambda m: F.element_at(F.filter(names, lambda n: n["old"] == m), 1)["new"])
+    return F.array_join(F.zip_with(F.split(text, old, F.lit(-1)), mentions, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """Replace all personal data found in ``text``; other columns stay as they are.
 
-    Adds ``n_entities``, the number of replacements. A text without personal data
+    Adds ``n_entities``, the number of entities found, without later mentions of a name alone. A text without personal data
     comes back unchanged, and a null text stays null. Numbers of a card's length
     without a right check digit aren't card numbers and stay. Who knows ``key``
     can test guesses about a surrogate, so keep it secret.
@@ -200,16 +213,21 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         docs = docs.withColumn("_hash", F.xxhash64("text")).join(per_text.withColumnRenamed("text_hash", "_hash"), "_hash", "left").drop("_hash")
         attempts = F.coalesce("_attempts", attempts)
 
+    def drawn(e):
+        return F.transform(_units(e), lambda u: _surrogate(u, key, F.coalesce(attempts[F.concat_ws("|", u["kind"], u["value"])], F.lit(0))))
+
     def new(e):
-        units = F.transform(_units(e), lambda u: _surrogate(u, key, F.coalesce(attempts[F.concat_ws("|", u["kind"], u["value"])], F.lit(0))))
+        units = drawn(e)
         name = F.concat(_person(e)[0], F.array_join(units, " "))
         before = F.regexp_extract(e, r"^[^=:]*[=:]\s*[\"']?", 0)
         return F.when(_kind(e) == "person", name).when(_kind(e) == "secret", F.concat(before, units[0])).otherwise(units[0])
 
     names = [c for c in docs.columns if c != "_attempts"]
-    docs = docs.withColumn("_found", _entities())
-    gaps = F.split("text", ANY, -1)
-    text = F.array_join(F.zip_with(gaps, F.transform("_found", new), lambda gap, e: F.concat(gap, F.coalesce(e, F.lit("")))), "")
+    people = F.filter(F.array_distinct("_found"), lambda e: _kind(e) == "person")
+    docs = docs.withColumn("_found", _entities()).withColumn("_new", F.transform("_found", new)).withColumn("_names", F.flatten(F.transform(
+        people, lambda e: F.zip_with(_units(e), drawn(e), lambda u, name: F.struct(u["shape"].alias("old"), name.alias("new"))))))
+    gaps = F.transform(F.split("text", ANY, -1), lambda gap: F.when(F.size("_names") > 0, _rename(gap, F.col("_names"))).otherwise(gap))
+    text = F.array_join(F.zip_with(gaps, "_new", lambda gap, e: F.concat(gap, F.coalesce(e, F.lit("")))), "")
     has = F.coalesce(F.size("_found") > 0, F.lit(False))
     out = {"text": F.when(has, text).otherwise(F.col("text"))}
     return docs.select(*[out.get(c, F.col(c)).alias(c) for c in names], F.when(has, F.size("_found")).otherwise(0).alias("n_entities"))

@@ -115,6 +115,22 @@ def test_surrogates_keep_format_and_identity(spark):
     assert "Keller" not in got[3]["text"] and got[3]["text"].startswith("Mrs ") and " Mr " in got[3]["text"]
 
 
+def test_phone_numbers_and_later_mentions_of_a_person(spark):
+    phones = ["+49 30 901820", "+49 170 5550123", "+33 1 23 45 67 89", "+14155550123", "+49 (0)30 901820", "01 23 45 67 89", "030 901820", "0170/5550123",
+              "612 34 56 78", "8 (495) 123-45-67", "(415) 555-0123"]
+    plain = ["In 2024-05-06 it cost 1 234 567 in 10 20 30 towns.", "Keller said nothing."]
+    texts = [f"Call {p}, now." for p in phones] + plain + ["Anna Keller called. Keller said Anna was late; Kellers didn't."]
+    found = [r["text"] for r in surrogates.replace_entities(_docs(spark, texts), "key").orderBy("doc_id").collect()]
+    for phone, text in zip(phones, found):
+        new = text.removeprefix("Call ").removesuffix(", now.")
+        assert new != phone and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", phone)
+        assert phone[0] not in "+0(" or new[0] == phone[0]
+    assert [t[5:8] for t in found[:3]] == ["+49", "+49", "+33"] and found[3].startswith("Call +1")
+    assert found[len(phones):-1] == plain
+    given, family = re.match(r"(\w+) (\w+) called", found[-1]).groups()
+    assert found[-1] == f"{given} {family} called. {family} said {given} was late; Kellers didn't." and "Anna" != given and "Keller" != family
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     words = "The harvest was late this year, the farmers said, because the rain had not stopped since early spring."
     page = f"""<html><head><title>t</title><style>p {{}}</style></head><body><nav><a href=a>Home</a> <a href=b>News</a></nav>
