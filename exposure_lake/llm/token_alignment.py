@@ -216,7 +216,7 @@ def _align_blocks(docs: DataFrame, a_source: str, b_source: bytes, block_charact
                         continue
                     digest = hashlib.sha256(";".join(map(block.groups.__getitem__, used.tolist())).encode()).hexdigest()
                     rows.append((*block.sizes[used].sum(axis=0).tolist(), digest, used))
-                n_used = np.array([len(r[5]) for r in rows])
+                n_used = np.array([len(r[5]) for r in rows], np.int64)
                 seen = np.unique(np.repeat(np.arange(len(rows)), n_used) << 32 | np.concatenate([r[5] for r in rows] or [np.zeros(0, np.int64)]))
                 links, of = block.links_of(seen & 0xFFFFFFFF)
                 held = np.unique((seen >> 32)[of] << A_BITS + B_BITS | links) & (1 << A_BITS + B_BITS) - 1

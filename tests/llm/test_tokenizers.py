@@ -94,3 +94,11 @@ def test_alignment_equals_a_search_over_all_pairs_of_tokens(docs, rows):
         assert (r["n_best"], r["count_sum"]) == (sum(count[p] == best[p[0]] for p in some), sum(count[p] for p in some))
     for r in token_alignment.align(docs, a_source, b_source).collect():
         assert [len(r["a"]), len(r["b"]), len(r["a_cuts"])] == expected[r["doc_id"]][:3] and r["a_cuts"][-1:] == [len(r["a"])][:len(r["a_cuts"])]
+
+
+def test_a_long_text_may_be_the_last_of_its_batch(spark):
+    words = token_alignment.RUN_CHARACTERS // 4 + 1
+    docs = spark.createDataFrame([(1, "cat"), (2, " ".join(["cat"] * words))], "doc_id int, text string").coalesce(1)
+    a_source, b_source = jobs.tokenizer_file("byte_bpe_50k.json").decode(), jobs.tokenizer_file("piece_bpe_32k.model")
+    one, many = token_alignment.alignment_statistics(docs, a_source, b_source).orderBy("doc_id").collect()
+    assert one["n_a"] > 0 and [many[c] for c in ("n_a", "n_b", "n_links")] == [words * one[c] for c in ("n_a", "n_b", "n_links")]
