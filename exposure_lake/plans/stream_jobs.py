@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from exposure_lake.functions.timecols import DEFAULT_AS_OF
 from exposure_lake.schema import EXPOSURE_EVENTS
 from exposure_lake.session import ensure_utc, new_run_dir
-from exposure_lake.sources.tables import table_path
+from exposure_lake.sources.tables import stream_path, table_path
 from exposure_lake.store import ExposureStore
 from exposure_lake.streaming.late_events import day_counts, start_day_counts
 from exposure_lake.streaming.scan_stream import landing_ledger, scan_file_stream, start_scan_stream
@@ -33,7 +33,7 @@ def _streamed(spark: SparkSession, tables_dir: str, batch_time: dt.datetime) ->
     ensure_utc(spark)
     root = new_run_dir(spark, "stream-scans")
     store = ExposureStore(spark, root, base_current=table_path(tables_dir, "exposures_current"))
-    files = scan_file_stream(spark, tables_dir, name_glob="scan_files.parquet")
+    files = scan_file_stream(spark, stream_path(tables_dir, "scan_files"))
     _finish(start_scan_stream(files, store, os.path.join(root, "_checkpoint"), batch_time))
     return store
 
@@ -52,6 +52,6 @@ def stream_late_events(spark: SparkSession, tables_dir: str, grace: str = "1 day
     """Stream the stored history by arrival; count each day's events, and apart from them those that came too late."""
     ensure_utc(spark)
     folder = new_run_dir(spark, "day-counts")
-    events = spark.readStream.schema(EXPOSURE_EVENTS).option("pathGlobFilter", "exposure_events.parquet").parquet(tables_dir)
+    events = spark.readStream.schema(EXPOSURE_EVENTS).parquet(stream_path(tables_dir, "exposure_events"))
     _finish(*start_day_counts(events, folder, grace))
     return day_counts(spark, folder)

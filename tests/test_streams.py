@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
 
 import pytest
 
+from exposure_lake.plans.stream_jobs import stream_landing_folder, stream_late_events
+from exposure_lake.schema import EXPOSURE_EVENTS, EXPOSURES_CURRENT
 from exposure_lake.store import ExposureStore
 from exposure_lake.streaming.late_events import day_counts, start_day_counts
 from exposure_lake.streaming.scan_stream import landing_ledger, scan_file_stream, start_scan_stream
@@ -52,3 +55,20 @@ def test_every_landed_file_is_in_the_ledger_once(spark, tmp_path, files_per_batc
     assert got == {0: ("loaded", len(good), 2, True), 1: ("loaded", len(good), 2, True), 2: ("quarantined", 0, 0, False),
                    3: ("quarantined", 8, 0, False), 4: ("loaded", 2, 0, True)}
     assert ExposureStore(spark, root).history().count() == 4
+
+
+@pytest.mark.parametrize("one_file", [True, False])
+def test_stored_tables_are_streamed_from_one_file_or_a_folder(spark, tmp_path, one_file):
+    start = dt.datetime(2024, 1, 1)
+    tables = {
+        "scan_files": files_df(spark, [(i, f"{i}.json", "o1", "nuclei", "[]") for i in range(3)]),
+        "exposures_current": spark.createDataFrame([], EXPOSURES_CURRENT),
+        "exposure_events": spark.createDataFrame(
+            [{"timestamp": start, "created_at": start, "office_id": "o1", "exposure_id": str(i)} for i in range(3)], EXPOSURE_EVENTS)}
+    for name, rows in tables.items():
+        rows.repartition(1 if one_file else 2).write.parquet(str(tmp_path / ("written" if one_file else "tables") / f"{name}.parquet"))
+        if one_file:
+            (tmp_path / "tables").mkdir(exist_ok=True)
+            shutil.copy(next((tmp_path / "written" / f"{name}.parquet").glob("part-*.parquet")), tmp_path / "tables" / f"{name}.parquet")
+    assert sorted((r.file_id, r.status) for r in stream_landing_folder(spark, str(tmp_path / "tables")).collect()) == [(i, "loaded") for i in range(3)]
+    assert [r.events for r in stream_late_events(spark, str(tmp_path / "tables")).collect()] == [3]
