@@ -40,10 +40,11 @@ def stage_batch(spark: SparkSession, files: DataFrame, batch_time: dt.datetime,
 
     The screened files are kept for the two passes that read them (verdicts,
     adapter rows); every file is parsed once, in the adapter pass, and the
-    events and failures are then derived from the staged rows.
+    events and failures are then derived from the staged rows. Files are dealt out
+    first: scans compress so well that thousands may come from one part of a table.
     """
     paths = {name: os.path.join(folder, name) for name in ("files", "rows", "events", "failures")}
-    screened = screened_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    screened = screened_files(files.repartition("path")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         screened.select(*FILE_COLUMNS).write.parquet(paths["files"])
         normalize(screened, batch_time).write.parquet(paths["rows"])

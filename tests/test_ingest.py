@@ -9,7 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from exposure_lake.plans.scan_ingest import ingest_files, load_history
+from exposure_lake.plans.scan_ingest import ingest_files, load_history, stage_batch
 from exposure_lake.session import work_root
 from exposure_lake.sources.scans import MAX_FILE_BYTES
 from exposure_lake.sources.tables import landed_file_stream, landed_files
@@ -64,6 +64,12 @@ def test_batch_report_and_replay(spark):
     assert len(again) == 5 and store.history().count() == 6
 
 
+def test_files_of_one_part_are_parsed_by_several_tasks(spark, tmp_path):
+    files = files_df(spark, [(i, f"land/o1/{i}.json", "o1", "nuclei", "[]") for i in range(40)]).coalesce(1)
+    staged = stage_batch(spark, files, BATCH, str(tmp_path / "staged"))["files"]
+    assert staged.count() == 40 and staged.select(F.input_file_name()).distinct().count() > 2
+
+
 def test_split_batches_give_the_same_state(spark):
     whole = _store(spark)
     ingest_files(spark, _files(spark), whole, BATCH, "all")
