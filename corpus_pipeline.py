@@ -45,8 +45,7 @@ def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The tokens of each document, and whether decoding them gives its text."""
-    ranks = byte_bpe.read_ranks(rank_file())
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, byte_bpe.read_ranks(rank_file()))
     return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -15,8 +15,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 #: The split pattern that belongs to the rank files of this kind of vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a worker remembers in each of two generations.
-REMEMBERED_PIECES = 120_000
+#: Encoded pieces that a task remembers in each of two generations.
+REMEMBERED_PIECES = 250_000
 #: Answers about neighbouring tokens that a worker remembers.
 REMEMBERED_PAIRS = 200_000
 #: Texts are returned in batches of about this many tokens.
@@ -46,7 +47,6 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.key = hash(frozenset(ranks.items()))
         self.longest = max(map(len, ranks), default=1)
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.halves: dict[int, tuple[int, int]] = {}
@@ -136,7 +136,7 @@ class PrefixEncoding:
 
 
 class _Pieces(dict):
-    """Encodings of split pieces, worked out when first asked for.
+    """Encodings of split pieces as the bytes of 32-bit integers, worked out when first asked for.
 
     When there are too many, those not asked for since the last time are dropped.
     """
@@ -144,15 +144,14 @@ class _Pieces(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
-        self.older: dict[str, tuple[int, ...]] = {}
-
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        if piece in self.older:
-            self[piece] = ids = self.older[piece]
-            return ids
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        ids = tuple(PrefixEncoding(self.vocabulary, data).ids()) if whole is None else (whole,)
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            data = piece.encode()
+            whole = self.vocabulary.ranks.get(data)
+            ids = array("i", PrefixEncoding(self.vocabulary, data).ids() if whole is None else (whole,)).tobytes()
         self[piece] = ids
         return ids
 
@@ -162,57 +161,60 @@ class _Pieces(dict):
             self.clear()
 
 
-_remembered: dict[int, _Pieces] = {}
-
-
-def _pieces_of(shared: Broadcast) -> _Pieces:
-    """What this worker has encoded with a vocabulary, also for earlier tasks."""
-    if shared.value.key not in _remembered:
-        _remembered.clear()
-        _remembered[shared.value.key] = _Pieces(shared.value)
-    return _remembered[shared.value.key]
-
-
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *parts])))
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Encode whole texts; returns ``(doc_id, ids)``.
-
-    Each match of ``pattern`` is encoded by itself and text that looks like a
-    special token is ordinary text. Null texts have no tokens. The vocabulary
-    goes to every executor; its size is that of the rank file, not of the data.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
-
+def _encoder(shared: Broadcast, pattern: str) -> BatchFunction:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, pieces = regex.compile(pattern).findall, _pieces_of(shared)
+        split, pieces = regex.compile(pattern).findall, _Pieces(shared.value)
         for batch in batches:
             first, size, parts = 0, 0, []
             for i, text in enumerate(value.as_py() for value in batch["text"]):
                 pieces.trim()
-                parts.append(np.frombuffer(array("i", chain.from_iterable(map(pieces.__getitem__, split(text or "")))), np.int32))
+                parts.append(np.frombuffer(b"".join(map(pieces.__getitem__, split(text or ""))), np.int32))
                 size += len(parts[-1])
                 if size > BATCH_TOKENS:
                     yield pa.RecordBatch.from_arrays([batch["doc_id"][first:i + 1], _lists(parts)], ["doc_id", "ids"])
                     first, size, parts = i + 1, 0, []
             yield pa.RecordBatch.from_arrays([batch["doc_id"][first:], _lists(parts)], ["doc_id", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    return encoded
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Turn ``(doc_id, ids)`` back into bytes; adds ``decoded``. Null ids give empty bytes."""
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
-
+def _decoder(token_bytes: Callable[[], dict[int, bytes]]) -> BatchFunction:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        token = token_bytes().__getitem__
         for batch in batches:
             out = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(out, pa.binary())], ["doc_id", "ids", "decoded"])
+    return decoded
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encode whole texts; returns ``(doc_id, ids)``.
+
+    Each match of ``pattern`` is encoded by itself and text that looks like a
+    special token is ordinary text. Null texts have no tokens. The vocabulary
+    goes to every executor; its size is that of the rank file, not of the data.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+    return docs.select("doc_id", "text").mapInArrow(_encoder(shared, pattern), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Turn ``(doc_id, ids)`` back into bytes; adds ``decoded``. Null ids give empty bytes."""
+    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {kind}, ids array<int>, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(lambda: shared.value), f"doc_id {kind}, ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """What ``decode`` returns for the result of ``encode``, in one pass: one worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+    encoded, decoded = _encoder(shared, pattern), _decoder(lambda: shared.value.token_bytes)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decoded(encoded(batches)), f"doc_id {kind}, ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -221,7 +223,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     ``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: the digests are of the
     decimal ids joined by commas and of the decoded bytes.
     """
-    return decode(encode(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

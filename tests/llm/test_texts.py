@@ -33,6 +33,13 @@ def test_encoding_equals_the_public_tokenizer_and_decodes(spark, ranks):
     assert {r["doc_id"]: bytes(r["decoded"]) for r in rows} == {i: (t or "").encode() for i, t in enumerate(TEXTS)}
 
 
+def test_one_pass_encodes_and_decodes_like_two(spark, ranks):
+    docs = _docs(spark, TEXTS)
+    one, two = byte_bpe.encode_and_decode(docs, ranks), byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    assert sorted(one.collect()) == sorted(two.collect())
+    assert one._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_prefix_encoding_follows_appends_and_edits(ranks):
     vocabulary = byte_bpe.Vocabulary(ranks)
     whole = byte_bpe.PrefixEncoding(vocabulary, b"internationalisation")
