@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ COUNTED_PIECES = 150_000
 #: Texts are handled in runs of about this many characters.
 RUN_CHARACTERS = 1_000_000
 
+#: Stands behind the ids of a piece. No id has such bytes, nor do two neighbours where they meet: ids are far below 2 ** 24.
+PIECE_END = b"\xff" * 4
+
 #: Below this character all versions of Unicode agree on letters, digits and case.
 SETTLED = "԰"
 #: Control characters that Python takes for white space and the vocabulary doesn't.
@@ -60,8 +64,14 @@ def byte_alphabet() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+def token_texts(source: str) -> dict[int, str]:
+    """Each token as the vocabulary file writes it, by id."""
+    config = json.loads(source)
+    return {i: token for token, i in config["model"]["vocab"].items()} | {t["id"]: t["content"] for t in config["added_tokens"]}
+
+
 class WordVocabulary:
-    """Tokens, merges and special tokens of a vocabulary file, given as its JSON text."""
+    """Merges and special tokens of a vocabulary file, given as its JSON text."""
 
     def __init__(self, source: str):
         config = json.loads(source)
@@ -69,7 +79,6 @@ class WordVocabulary:
         ids, end = model["vocab"], model["end_of_word_suffix"]
         alphabet = byte_alphabet()
         self.source = source
-        self.tokens = {i: token for token, i in ids.items()} | {t["id"]: t["content"] for t in config["added_tokens"]}
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self.inner, self.final = np.array([ids[c] for c in alphabet]), np.array([ids[c + end] for c in alphabet])
         self.byte_of = {c: b for b, c in enumerate(alphabet)}
@@ -168,22 +177,23 @@ class _Splitter:
             return [p for p in _SPACE.split(text) if p]
         return text.split()
 
-    def words(self, pieces: list[str]) -> list[list[str]]:
-        """The words of each piece in lower case. Pieces with characters that newer versions of Unicode changed are left to the public library."""
-        settled = [p if p.isascii() or max(p) < SETTLED else "" for p in pieces]
-        lower = unicodedata.normalize("NFC", "\n".join(settled)).replace("Σ", "σ").lower()  # sigma has one small form here
-        found: list[list[str]] = [[]]
-        for word in self.words_in(lower):
-            if word == "\n":
-                found.append([])
-            else:
-                found[-1].append(word)
-        for i, piece in enumerate(pieces):
-            if not settled[i] and piece:
-                self.public = self.public or Tokenizer.from_str(self.vocabulary.source)
-                split = self.public.pre_tokenizer.pre_tokenize_str(self.public.normalizer.normalize_str(piece))
-                found[i] = [bytes(map(self.vocabulary.byte_of.__getitem__, word)).decode() for word, _ in split]
-        return found
+    def words(self, pieces: list[str]) -> tuple[list[str], list[str]]:
+        """The pieces in another order, and in that order the words of all in lower case, with a line feed behind each piece.
+
+        Pieces with characters that newer versions of Unicode changed come last; they are left to the public library.
+        """
+        settled, others = [], []
+        for piece in pieces:
+            (settled if piece.isascii() or max(piece) < SETTLED else others).append(piece)
+        lower = unicodedata.normalize("NFC", "\n".join([*settled, ""])).replace("Σ", "σ").lower()  # sigma has one small form here
+        words = self.words_in(lower)
+        if others:
+            self.public = self.public or Tokenizer.from_str(self.vocabulary.source)
+        for piece in others:
+            split = self.public.pre_tokenizer.pre_tokenize_str(self.public.normalizer.normalize_str(piece))
+            words += [bytes(map(self.vocabulary.byte_of.__getitem__, word)).decode() for word, _ in split]
+            words.append("\n")
+        return settled + others, words
 
 
 def word_counts(docs: DataFrame, source: str) -> DataFrame:
@@ -193,21 +203,22 @@ def word_counts(docs: DataFrame, source: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, seen = _Splitter(WordVocabulary(shared.value)), Counter()
 
-        def passed_on() -> pa.RecordBatch:
+        def passed_on() -> list[pa.RecordBatch]:
             for token in splitter.vocabulary.special:
                 del seen[token]
-            words = Counter()
-            for some, n in zip(splitter.words(list(seen)), seen.values()):
-                for word in some:
-                    words[word] += n
+            pieces, words = splitter.words(list(seen))
+            found = pa.array(words, pa.string())
+            ends = np.flatnonzero(pc.equal(found, "\n").to_numpy(zero_copy_only=False))
+            n = np.repeat(np.array([seen[p] for p in pieces], np.int64), np.diff(ends, prepend=-1))
             seen.clear()
-            return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
+            counts = pa.table({"word": found, "n": n}).filter(pc.field("word") != "\n").group_by("word", use_threads=False).aggregate([("n", "sum")])
+            return pa.table({"word": counts["word"], "n": counts["n_sum"]}).to_batches()
         for batch in batches:
             for text in batch["text"]:
                 seen.update(splitter.pieces(text.as_py() or ""))
                 if len(seen) > COUNTED_PIECES:
-                    yield passed_on()
-        yield passed_on()
+                    yield from passed_on()
+        yield from passed_on()
     return docs.select("text").mapInArrow(count, "word string, n long").where(F.octet_length("word") <= LONGEST_WORD)
 
 
@@ -249,14 +260,14 @@ def _encoder(shared: Broadcast, lexicon: str) -> BatchFunction:
                 if size > REMEMBERED_CHARACTERS:
                     known, size = {token: array("i", [i]).tobytes() for token, i in vocabulary.special.items()}, 0
                 cut = [splitter.pieces(text) for text in texts]
-                fresh = list(set(chain.from_iterable(cut)) - known.keys())
-                words_of = splitter.words(fresh)
-                words = list(set(chain.from_iterable(words_of)))
+                fresh, in_order = splitter.words(list(set(chain.from_iterable(cut)).difference(known)))
+                words = list(set(in_order) - {"\n"})
                 in_bytes = [word.encode() for word in words]
                 found = frequent.look_up(in_bytes)
                 unseen = iter(vocabulary.merge([word for word, ids in zip(in_bytes, found) if ids is None]))
                 ids_of = {word: array("i", next(unseen) if ids is None else ids).tobytes() for word, ids in zip(words, found)}
-                known.update((piece, b"".join(map(ids_of.__getitem__, some))) for piece, some in zip(fresh, words_of))
+                ids_of["\n"] = PIECE_END
+                known.update(zip(fresh, b"".join(map(ids_of.__getitem__, in_order)).split(PIECE_END)))
                 size += sum(map(len, fresh))
                 parts = [np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32) for pieces in cut]
                 offsets = np.cumsum([0] + [len(p) for p in parts]).astype(np.int32)
@@ -267,7 +278,7 @@ def _encoder(shared: Broadcast, lexicon: str) -> BatchFunction:
 
 def _decoder(shared: Broadcast) -> BatchFunction:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = WordVocabulary(shared.value).tokens.__getitem__
+        token = token_texts(shared.value).__getitem__
         for batch in batches:
             out = [" ".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else "" for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(out, pa.string())], ["doc_id", "ids", "decoded"])

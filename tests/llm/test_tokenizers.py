@@ -53,6 +53,12 @@ def test_an_empty_table_has_no_tokens(spark):
     assert word_bpe.token_digests(empty, jobs.tokenizer_file("word_bpe_49k.json").decode()).count() == 0
 
 
+def test_words_of_all_pieces_come_in_one_list():
+    splitter = word_bpe._Splitter(word_bpe.WordVocabulary(jobs.tokenizer_file("word_bpe_49k.json").decode()))
+    assert splitter.words(["It's", "東京", "x,"]) == (["It's", "x,", "東京"], ["it", "'s", "\n", "x", ",", "\n", "東京", "\n"])
+    assert splitter.words([]) == ([], [])
+
+
 def test_lexicon_maps_its_words_alone_and_shares_their_ends(tmp_path):
     rng = random.Random(1)
     words = {bytes(rng.choice(b"ab\xff") for _ in range(rng.randrange(1, 9))): tuple(rng.choices(range(4), k=rng.randrange(1, 4))) for _ in range(500)}
