@@ -6,7 +6,7 @@ far. Within a group, tokens that share a byte are linked.
 
 Neither tokenizer joins a space to what stands before it, so a text falls into pieces,
 each with one leading space, that can be aligned on their own. Pieces repeat a lot; each
-is aligned once per block of documents.
+is aligned once per block of documents, or taken from the block before.
 
 How many documents link a pair of tokens is counted in each block, then summed. The sums
 go back to the blocks that hold the pair, so neither the links of all documents nor one
@@ -68,16 +68,28 @@ class Tokenizers:
         names = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.a_lengths, self.b_lengths = (np.array([len(t) for t in x]) for x in (self.a_bytes, self.b_bytes))
+        self.written = [f"{i}{mark}" for i in range(max(len(self.a_bytes), len(names))) for mark in ",|;"]  # an id and what stands behind it in a group
+        self.written_lengths = np.array([len(t) for t in self.written])
 
-    def encode(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """The ids of both for each piece; both are empty where the tokens' bytes aren't the piece."""
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of both for all pieces in a row, and how many each piece has; none where the tokens' bytes aren't the piece."""
         a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
         b = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        for i, piece in enumerate(pieces):
-            data = piece.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a[i])) != data or b"".join(map(self.b_bytes.__getitem__, b[i])) != data:
-                a[i], b[i] = [], []
-        return a, b
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(pieces)) for x in (a, b))
+        a_ids, b_ids = (list(chain.from_iterable(x)) for x in (a, b))
+        data = "".join(pieces).encode()
+        a_flat, b_flat = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+        if not (self._cover(data, pieces, self.a_bytes, a_ids, self.a_lengths[a_flat], n_a) and self._cover(data, pieces, self.b_bytes, b_ids, self.b_lengths[b_flat], n_b)):
+            whole = np.array([b"".join(map(self.a_bytes.__getitem__, x)) == p.encode() == b"".join(map(self.b_bytes.__getitem__, y)) for p, x, y in zip(pieces, a, b)], bool)
+            a_flat, b_flat = a_flat[np.repeat(whole, n_a)], b_flat[np.repeat(whole, n_b)]
+            n_a, n_b = n_a * whole, n_b * whole
+        return a_flat, b_flat, n_a, n_b
+
+    @staticmethod
+    def _cover(data: bytes, pieces: list[str], token_bytes: list[bytes], ids: list[int], lengths: np.ndarray, n: np.ndarray) -> bool:
+        """Whether tokens have the bytes of the pieces, each piece its own."""
+        ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in pieces])
+        return b"".join(map(token_bytes.__getitem__, ids)) == data and np.array_equal(np.append(0, np.cumsum(lengths))[np.cumsum(n)], ends)
 
 
 def coalesce(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -101,10 +113,12 @@ def coalesce(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray,
 
 
 class _Block:
-    """The aligned pieces of some documents, each numbered in the order of its first use."""
+    """The aligned pieces of some documents, each with a number. Pieces that the block before holds are taken from there."""
 
-    def __init__(self, tokenizers: Tokenizers):
-        self.tokenizers = tokenizers
+    def __init__(self, tokenizers: Tokenizers, before: _Block | None = None):
+        self.tokenizers, self.before = tokenizers, before
+        if before:
+            before.before = None
         self.number: dict[str, int] = {}
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 4), np.int64)  # tokens of A and of B, groups, links
@@ -114,25 +128,42 @@ class _Block:
     def add(self, pieces: list[str]) -> None:
         """Align pieces that the block doesn't hold yet."""
         sizes, links = [self.sizes], [self.links]
+        if self.before:
+            held = [p for p in pieces if p in self.before.number]
+            there = np.fromiter(map(self.before.number.__getitem__, held), np.int64, len(held))
+            self.groups += map(self.before.groups.__getitem__, there.tolist())
+            sizes.append(self.before.sizes[there])
+            links.append(self.before.links_of(there)[0])
+            self._enter(held)
+            pieces = [p for p in pieces if p not in self.before.number]
         for at in range(0, len(pieces), CALL_PIECES):
             some = pieces[at:at + CALL_PIECES]
-            a, b = self.tokenizers.encode(some)
-            a_ids, b_ids = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
-            a_cuts, b_cuts, of_a, of_b = coalesce(self.tokenizers.a_lengths[a_ids], self.tokenizers.b_lengths[b_ids])
-            a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
-            ends = list(zip(a_cuts.tolist(), b_cuts.tolist()))
-            groups = [f"{','.join(a_text[i:k])}|{','.join(b_text[j:m])}" for (i, j), (k, m) in zip([(0, 0), *ends], ends)]
-            n_a, n_b = (np.array([len(ids) for ids in x]) for x in (a, b))
+            a, b, n_a, n_b = self.tokenizers.encode(some)
+            a_cuts, b_cuts, of_a, of_b = coalesce(self.tokenizers.a_lengths[a], self.tokenizers.b_lengths[b])
+            self.groups += self._written(a, b, a_cuts, b_cuts, np.cumsum(n_a + n_b))
             last = np.cumsum(n_a)
             n_groups, n_links = (np.diff(np.searchsorted(x, last, side), prepend=0) for x, side in ((a_cuts, "right"), (of_a, "left")))
-            to = np.cumsum(n_groups).tolist()
-            self.groups += [";".join(groups[i:j]) for i, j in zip([0, *to], to)]
             sizes.append(np.stack([n_a, n_b, n_groups, n_links], axis=1))
-            links.append(a_ids[of_a] << B_BITS | b_ids[of_b])
-        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
+            links.append(a[of_a] << B_BITS | b[of_b])
+        self._enter(pieces)
         self.sizes, self.links = np.concatenate(sizes), np.concatenate(links)
+
+    def _enter(self, pieces: list[str]) -> None:
+        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
         self.characters += sum(map(len, pieces))
 
+    def _written(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray, ends: np.ndarray) -> list[str]:
+        """The groups of each piece as text; ``ends`` tells how many tokens of both stand before a piece's end."""
+        a_places = np.arange(len(a)) + np.repeat(np.append(0, b_cuts)[:-1], np.diff(a_cuts, prepend=0))
+        b_places = np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))
+        tokens = np.zeros(len(a) + len(b), np.int64)
+        tokens[a_places], tokens[b_places] = 3 * a, 3 * b
+        tokens[a_places[a_cuts - 1]] += 1
+        tokens[b_places[b_cuts - 1]] += 2
+        text = "".join(map(self.tokenizers.written.__getitem__, tokens.tolist()))
+        stops = np.append(0, np.cumsum(self.tokenizers.written_lengths[tokens]))[ends].tolist()
+        return [text[i:max(i, j - 1)] for i, j in zip([0, *stops], stops)]
+
     def links_of(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All links of the given pieces, and the position in ``pieces`` that each belongs to."""
         n, end = self.sizes[pieces, 3], np.cumsum(self.sizes[:, 3])[pieces]
@@ -175,10 +206,10 @@ def align(docs: DataFrame, a_source: str, b_source: bytes) -> DataFrame:
             for doc_ids, texts in _runs(batch):
                 rows = []
                 for text in texts:
-                    a, b = both.encode(pieces_of(text)) if text else ([], [])
-                    whole = all(a)
-                    a, b = (list(chain.from_iterable(x)) if whole else [] for x in (a, b))
-                    a_cuts, b_cuts, _, _ = coalesce(both.a_lengths[np.array(a, np.int64)], both.b_lengths[np.array(b, np.int64)])
+                    a, b, n_a, _ = both.encode(pieces_of(text) if text else [])
+                    if not n_a.all():
+                        a, b = a[:0], b[:0]
+                    a_cuts, b_cuts, _, _ = coalesce(both.a_lengths[a], both.b_lengths[b])
                     rows.append((a, b, a_cuts, b_cuts))
                 yield pa.RecordBatch.from_arrays([doc_ids, *(pa.array([r[i] for r in rows], pa.list_(pa.int32())) for i in range(4))], names)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -228,7 +259,7 @@ def _align_blocks(docs: DataFrame, a_source: str, b_source: bytes, block_charact
                 block.used += int(n_used.sum())
                 if block.characters > block_characters or block.used > BLOCK_PIECES:
                     yield summary()
-                    number, block, tallies = number + 1, _Block(both), []
+                    number, block, tallies = number + 1, _Block(both, block), []
         if block.number:
             yield summary()
     return docs.select("doc_id", "text").mapInArrow(blocks, schema)

@@ -102,6 +102,20 @@ def test_alignment_equals_a_search_over_all_pairs_of_tokens(docs, rows):
         assert [len(r["a"]), len(r["b"]), len(r["a_cuts"])] == expected[r["doc_id"]][:3] and r["a_cuts"][-1:] == [len(r["a"])][:len(r["a_cuts"])]
 
 
+def test_a_block_takes_aligned_pieces_from_the_one_before(monkeypatch):
+    both = token_alignment.Tokenizers(jobs.tokenizer_file("byte_bpe_50k.json").decode(), jobs.tokenizer_file("piece_bpe_32k.model"))
+    encoded, encode = [], both.encode
+    monkeypatch.setattr(both, "encode", lambda pieces: encoded.extend(pieces) or encode(pieces))
+    first = token_alignment._Block(both)
+    first.add([" the", " internationalisation", " cat"])
+    second = token_alignment._Block(both, first)
+    second.add([" dog", " internationalisation"])
+    assert encoded == [" the", " internationalisation", " cat", " dog"]
+    old, new = (block.number[" internationalisation"] for block in (first, second))
+    assert first.groups[old] == second.groups[new] and first.sizes[old].tolist() == second.sizes[new].tolist()
+    assert first.links_of(np.array([old]))[0].tolist() == second.links_of(np.array([new]))[0].tolist()
+
+
 def test_a_long_text_may_be_the_last_of_its_batch(spark):
     words = token_alignment.RUN_CHARACTERS // 4 + 1
     docs = spark.createDataFrame([(1, "cat"), (2, " ".join(["cat"] * words))], "doc_id int, text string").coalesce(1)
