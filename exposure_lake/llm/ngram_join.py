@@ -11,11 +11,11 @@ estimate of how many documents hold them, then by hash. That order serves twice.
   n-grams of that fragment, and the counts are summed per pair.
 
 Documents with equal sets are one node of the graph. Inside a group that meets
-at an n-gram, each member is first compared with one pivot, then, if it is not yet
-in the largest linked part, with one set of that part. What is linked by then needs
-no further comparison; members still outside are compared with all others of their
-group. So a large group of near copies costs two comparisons per member, and no
-link between different groups is missed.
+at an n-gram, each member is first compared with one pivot, then, if they are not yet
+linked, with the first set of the whole group and the first of its largest linked part.
+What is linked by then needs no further comparison; members still outside are compared
+with all others of their group that they can link with. So a large group of near copies
+costs a few comparisons per member, and no link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -243,21 +243,23 @@ def count_overlaps(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: in
 def open_groups(meetings: DataFrame, found: DataFrame) -> DataFrame:
     """The sets that meet at an n-gram without all being linked yet.
 
-    ``main`` is the component that most of them belong to, and ``main_node`` its
-    first set there. A passage that several sets share gives many n-grams at which
-    the same sets meet; only the first of these in the global order is kept. Every
-    rank is smallest there, so a pair that can link anywhere in the passage can link there.
+    ``main`` is the first set, in the order of ranks, of the component that most of
+    them belong to, and ``lead`` the first set of all. Sets that come first have the
+    fewest rare n-grams of their own, so most near copies link with them. A passage that
+    several sets share gives many n-grams at which the same sets meet; only the first of
+    these in the global order is kept. Every rank is smallest there, so a pair that can
+    link anywhere in the passage can link there.
     """
     member = stored(meetings.where("more").select("gram", "rank", "size", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node")), "members")
     parts = member.groupBy("gram", "component").agg(
-        F.count("*").alias("n"), F.min("node").alias("main_node"), F.min_by("size", "node").alias("main_size"), F.min_by("rank", "node").alias("main_rank"),
+        F.count("*").alias("n"), F.min(F.struct("rank", "size", "node", "component")).alias("head"),
         F.sum("rank").alias("ranks"), F.bit_xor(F.xxhash64("node")).alias("same"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("same_too"))
     largest = parts.groupBy("gram").agg(
-        F.count("*").alias("parts"), F.max_by(F.struct(F.col("component").alias("main"), "main_node", "main_size", "main_rank"), "n").alias("largest"),
+        F.count("*").alias("parts"), F.struct(F.max_by("head", "n").alias("main"), F.min("head").alias("lead")).alias("heads"),
         F.sum("n").alias("members"), F.sum("ranks").alias("ranks"), F.bit_xor("same").alias("same"), F.bit_xor("same_too").alias("same_too")).where("parts > 1")
-    largest = (largest.groupBy("members", "same", "same_too").agg(F.min_by(F.struct("gram", "largest"), F.struct("ranks", "gram")).alias("first"))
-               .select("first.gram", "first.largest.*"))
+    largest = (largest.groupBy("members", "same", "same_too").agg(F.min_by(F.struct("gram", "heads"), F.struct("ranks", "gram")).alias("first"))
+               .select("first.gram", "first.heads.*"))
     return stored(member.join(largest, "gram"), "open")
 
 
@@ -284,25 +286,25 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, fragments
     pairs = (meetings.where("node <> pivot").where(_can_link(percent, "size", "rank", "pivot_size", "pivot_rank"))
              .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
     pairs = stored(pairs, "pairs")
-    links = stored(count_overlaps(docs, sets, stored(rule_out(pairs, sets, percent), "close-pairs"), width, percent, fragments), "links")
+    links = count_overlaps(docs, sets, stored(rule_out(pairs, sets, percent), "close-pairs"), width, percent, fragments)
     found = stored(connected_components(links), "components")
 
     groups = open_groups(meetings, found)
-    near = (groups.where("component <> main").where(_can_link(percent, "size", "rank", "main_size", "main_rank"))
-            .select(F.greatest("node", "main_node").alias("a"), F.least("node", "main_node").alias("b")).distinct())
+    near = (groups.select("rank", "size", "node", "component", F.explode(F.array("main", "lead")).alias("head"))
+            .where("component <> head.component").where(_can_link(percent, "size", "rank", "head.size", "head.rank"))
+            .select(F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct())
     near = stored(near.join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not near.isEmpty():
-        links = links.union(stored(count_overlaps(docs, sets, stored(rule_out(near, sets, percent), "close-pairs"), width, percent, fragments), "links"))
-        found = stored(connected_components(links), "components")
+        more = count_overlaps(docs, sets, stored(rule_out(near, sets, percent), "close-pairs"), width, percent, fragments)
+        found = stored(connected_components(more.union(found)), "components")
         groups = open_groups(meetings, found)
 
-    outside = groups.where("component <> main").select("gram", *[F.col(c).alias(f"{c}_o") for c in ("rank", "size", "node", "component")])
+    outside = groups.where("component <> main.component").select("gram", *[F.col(c).alias(f"{c}_o") for c in ("rank", "size", "node", "component")])
     rest = (outside.join(groups, "gram").where("component <> component_o").where(_can_link(percent, "size", "rank", "size_o", "rank_o"))
             .select(F.greatest("node", "node_o").alias("a"), F.least("node", "node_o").alias("b")).distinct())
     rest = stored(rule_out(rest.join(pairs.union(near), ["a", "b"], "left_anti"), sets, percent), "close-pairs")
     if not rest.isEmpty():
-        more = stored(count_overlaps(docs, sets, rest, width, percent, fragments), "links")
-        found = stored(connected_components(links.union(more)), "components")
+        found = stored(connected_components(count_overlaps(docs, sets, rest, width, percent, fragments).union(found)), "components")
 
     of_set = sets.select("node", F.col("doc_id").alias("low")).join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = of_set.groupBy("component").agg(F.min("low").alias("component_id"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from exposure_lake.llm import embedding_dedup, ngram_join, substring_dedup
+from exposure_lake.llm.components import connected_components
 
 DOCS = "doc_id long, text string, node string, size int, spans string"
 
@@ -89,6 +90,37 @@ def _kept(texts, window):
     return out
 
 
+def test_comparisons_grow_with_the_number_of_copies(spark, monkeypatch):
+    """Copies that are a little too different for the original are not compared with every other copy."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(150)]
+    texts = [" ".join(words)]
+    for i in range(400):
+        copy = list(words)
+        for place in rng.sample(range(5, 145, 6), i % 6 + 1):
+            copy[place] = f"v{rng.random()}"
+        texts.append(" ".join(copy))
+    compared, rule_out = [], ngram_join.rule_out
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return rule_out(pairs, *rest)
+
+    monkeypatch.setattr(ngram_join, "rule_out", counted)
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.similar_groups(_docs(spark, enumerate(texts)), crowd=50).collect()}
+    assert all(got[i] == 0 for i in range(len(texts)) if i == 0 or (i - 1) % 6 < 4)
+    assert sum(compared) < 10 * len(texts)
+
+
+def test_components_of_chains_and_stars(spark):
+    rng = random.Random(6)
+    names = [f"n{i:03}" for i in rng.sample(range(1000), 300)]
+    links = list(zip(names[:150], names[1:151], strict=True)) + [(names[200], n) for n in names[201:250]] + [(names[260], names[260])]
+    low = _components({n for link in links[:-1] for n in link}, links[:-1])
+    found = connected_components(spark.createDataFrame(links, "a string, b string").repartition(7)).collect()
+    assert len(found) == len(low) and {r["node"]: r["component"] for r in found} == low
+
+
 @pytest.mark.parametrize("window", [4, 50])
 def test_repeated_spans_match_brute_force(spark, window):
     rng = random.Random(window)
