@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -60,7 +60,7 @@ def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """Split texts into runs of about a megabyte; a longer text stands alone."""
+    """Split texts into runs of about a quarter of a megabyte; a longer text stands alone."""
     first, size = 0, 0
     for i, t in enumerate(texts):
         if size and size + len(t) > CHUNK_BYTES:
