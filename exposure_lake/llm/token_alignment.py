@@ -19,6 +19,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,6 +39,8 @@ BLOCK_CHARACTERS, BLOCK_PIECES = 2_000_000, 8_000_000
 RUN_CHARACTERS = 2_000_000
 #: Pieces that are encoded in one call.
 CALL_PIECES = 10_000
+#: Pieces that are joined to one text for a tokenizer, which costs less than a text for each.
+ROW_PIECES = 2_000
 #: Bits for an id of the second tokenizer and for one of the first in the number of a pair.
 B_BITS, A_BITS = 21, 22
 
@@ -53,6 +56,17 @@ def pieces_of(text: str) -> list[str]:
     return [" " + word for word in text[1:].split(" ")]
 
 
+def _rows(pieces: list[str]) -> Iterator[list[str]]:
+    """Runs of pieces that can be encoded as one text: only the last may end in white space, which would join the next one's."""
+    first = 0
+    for i, piece in enumerate(pieces, 1):
+        if i - first == ROW_PIECES or piece[-1].isspace():
+            yield pieces[first:i]
+            first = i
+    if first < len(pieces):
+        yield pieces[first:]
+
+
 class Tokenizers:
     """A byte-level BPE tokenizer (A) and a sentencepiece one (B) with the bytes of all their tokens."""
 
@@ -73,6 +87,27 @@ class Tokenizers:
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids of both for all pieces in a row, and how many each piece has; none where the tokens' bytes aren't the piece."""
+        found = [self._encode_joined(row) or self._encode_each(row) for row in _rows(pieces)]
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else self._encode_each([])
+
+    def _encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
+        """The same from one text that holds all pieces; nothing if the tokens' bytes aren't the pieces."""
+        text = "".join(pieces)
+        data = text.encode()
+        ends = np.cumsum([len(p) for p in pieces] if len(data) == len(text) else [len(p.encode()) for p in pieces])
+        flat, sizes = [], []
+        for ids, token_bytes, lengths in ((self.a.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.a_bytes, self.a_lengths),
+                                          (self.b.encode(text[1:], num_threads=1), self.b_bytes, self.b_lengths)):
+            flat.append(np.array(ids, np.int64))
+            stops = np.append(0, np.cumsum(lengths[flat[-1]]))
+            last = np.searchsorted(stops, ends)
+            if b"".join(map(token_bytes.__getitem__, ids)) != data or not np.array_equal(stops[last], ends):
+                return None
+            sizes.append(np.diff(last, prepend=0))
+        return *flat, *sizes
+
+    def _encode_each(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The same with every piece as a text of its own."""
         a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
         b = self.b.encode([p[1:] for p in pieces], num_threads=1)
         n_a, n_b = (np.fromiter(map(len, x), np.int64, len(pieces)) for x in (a, b))
@@ -92,6 +127,12 @@ class Tokenizers:
         return b"".join(map(token_bytes.__getitem__, ids)) == data and np.array_equal(np.append(0, np.cumsum(lengths))[np.cumsum(n)], ends)
 
 
+@lru_cache(maxsize=1)
+def _tokenizers(a_source: str, b_source: bytes) -> Tokenizers:
+    """The tokenizers, kept for the next task of the same process."""
+    return Tokenizers(a_source, b_source)
+
+
 def coalesce(a_lengths: np.ndarray, b_lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Group and link two sequences of tokens that cover the same bytes.
 
@@ -182,6 +223,12 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[str]]]:
     yield batch["doc_id"][first:], texts
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The different numbers in order; sorts them, which is faster here than numpy's table of them."""
+    numbers = np.sort(numbers)
+    return numbers[np.append(True, numbers[1:] != numbers[:-1])[:len(numbers)]]
+
+
 def _tally(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sum counts per pair."""
     found, at = np.unique(np.concatenate(pairs), return_inverse=True)
@@ -201,7 +248,7 @@ def align(docs: DataFrame, a_source: str, b_source: bytes) -> DataFrame:
     names = ["doc_id", "a", "b", "a_cuts", "b_cuts"]
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = Tokenizers(*shared.value)
+        both = _tokenizers(*shared.value)
         for batch in batches:
             for doc_ids, texts in _runs(batch):
                 rows = []
@@ -225,7 +272,7 @@ def _align_blocks(docs: DataFrame, a_source: str, b_source: bytes, block_charact
     names = [c.split()[0] for c in schema.split(", ")]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, number = Tokenizers(*shared.value), TaskContext.get().partitionId() << 32
+        both, number = _tokenizers(*shared.value), TaskContext.get().partitionId() << 32
         block, tallies = _Block(both), []
 
         def summary() -> pa.RecordBatch:
@@ -238,7 +285,7 @@ def _align_blocks(docs: DataFrame, a_source: str, b_source: bytes, block_charact
             doc_kind = batch["doc_id"].type
             for doc_ids, texts in _runs(batch):
                 cut = [pieces_of(text) if text else [] for text in texts]
-                block.add(list(dict.fromkeys(p for p in chain.from_iterable(cut) if p not in block.number)))
+                block.add([p for p in dict.fromkeys(chain.from_iterable(cut)) if p not in block.number])
                 rows = []
                 for pieces in cut:
                     used = np.fromiter(map(block.number.__getitem__, pieces), np.int32)
@@ -248,9 +295,9 @@ def _align_blocks(docs: DataFrame, a_source: str, b_source: bytes, block_charact
                     digest = hashlib.sha256(";".join(map(block.groups.__getitem__, used.tolist())).encode()).hexdigest()
                     rows.append((*block.sizes[used].sum(axis=0).tolist(), digest, used))
                 n_used = np.array([len(r[5]) for r in rows], np.int64)
-                seen = np.unique(np.repeat(np.arange(len(rows)), n_used) << 32 | np.concatenate([r[5] for r in rows] or [np.zeros(0, np.int64)]))
+                seen = _distinct(np.repeat(np.arange(len(rows)), n_used) << 32 | np.concatenate([r[5] for r in rows] or [np.zeros(0, np.int64)]))
                 links, of = block.links_of(seen & 0xFFFFFFFF)
-                held = np.unique((seen >> 32)[of] << A_BITS + B_BITS | links) & (1 << A_BITS + B_BITS) - 1
+                held = _distinct((seen >> 32)[of] << A_BITS + B_BITS | links) & (1 << A_BITS + B_BITS) - 1
                 tallies = [_tally([held, *(t[0] for t in tallies)], [np.ones(len(held)), *(t[1] for t in tallies)])]
                 columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(4)]
                 columns += [pa.array([r[4] for r in rows], pa.string()), pa.array([r[5].tobytes() for r in rows], pa.binary())]

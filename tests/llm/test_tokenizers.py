@@ -122,3 +122,21 @@ def test_a_long_text_may_be_the_last_of_its_batch(spark):
     a_source, b_source = jobs.tokenizer_file("byte_bpe_50k.json").decode(), jobs.tokenizer_file("piece_bpe_32k.model")
     one, many = token_alignment.alignment_statistics(docs, a_source, b_source).orderBy("doc_id").collect()
     assert one["n_a"] > 0 and [many[c] for c in ("n_a", "n_b", "n_links")] == [words * one[c] for c in ("n_a", "n_b", "n_links")]
+
+
+def test_pieces_are_encoded_together_as_if_alone():
+    both = token_alignment.Tokenizers(jobs.tokenizer_file("byte_bpe_50k.json").decode(), jobs.tokenizer_file("piece_bpe_32k.model"))
+    pieces = [" the", " cat's", " 東京é", "  two", " end\n", " \n", " a\n b", " x"]
+    encode_batch, texts = both.a.encode_batch_fast, []
+
+    class Recorder:
+        def encode_batch_fast(self, some, **options):
+            texts.extend(some)
+            return encode_batch(some, **options)
+    both.a = Recorder()
+    for some in (pieces, [*pieces, " ▁", " dog"]):  # the second tokenizer doesn't keep this mark
+        together, alone = both.encode(some), [both._encode_each([p]) for p in some]
+        assert [x.tolist() for x in together] == [np.concatenate(x).tolist() for x in zip(*alone, strict=True)]
+    texts.clear()
+    both.encode([" the", " cat", " sat"])
+    assert texts == [" the cat sat"]
