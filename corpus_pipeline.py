@@ -12,27 +12,26 @@ from pyspark.sql import functions as F
 
 from exposure_lake.llm import byte_bpe, decontamination, language_id, ngram_join, surrogates
 from exposure_lake.llm.jobs import rank_file, surrogate_key
-from exposure_lake.llm.workspace import stored
+from exposure_lake.llm.workspace import stored, without
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised."""
     found = language_id.identify(docs, language_id.train(docs))
-    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rejected = found.where(F.col("lang_pred") == language_id.UNDETERMINED)
+    return without(docs, rejected, "doc_id")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = stored(ngram_join.similar_groups(docs), "groups")
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    extra = ngram_join.similar_groups(docs).where("doc_id <> component_id")
+    return without(docs, extra, "doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     leaks = decontamination.contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, leaks, "doc_id")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -118,11 +118,13 @@ def gram_frequencies(blocks: DataFrame, crowd: int) -> tuple[np.ndarray, int]:
 
     total = np.zeros((COUNTERS // COUNTERS_TOGETHER, COUNTERS_TOGETHER), np.uint32)
     added = blocks.select("block", "counters").repartition("block").mapInArrow(add, "block int, counters binary").toArrow()
-    for block, counters in zip(added["block"].to_pylist(), added["counters"].to_pylist(), strict=True):
-        total[block] = np.frombuffer(counters, np.uint32)
+    for block, counters in zip(added["block"].to_pylist(), added["counters"], strict=True):
+        total[block] = np.frombuffer(counters.as_buffer(), np.uint32)
+    del added, counters
     mean = total.mean()
     step = max(1, int(mean) // 256)
-    return np.minimum(total.ravel() // step, 65535).astype(np.uint16), int((mean + max(crowd, 6 * mean ** 0.5)) // step)
+    total //= np.uint32(step)
+    return np.minimum(total, 65535, out=total).astype(np.uint16).ravel(), int((mean + max(crowd, 6 * mean ** 0.5)) // step)
 
 
 def prefix_rows(docs: DataFrame, width: int, percent: int, frequencies: Broadcast, crowded: int) -> DataFrame:

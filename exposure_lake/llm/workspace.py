@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,18 +50,18 @@ def held_out(doc_id) -> F.Column:
 SLOTS = 1 << 25
 
 
-def slot(key: str) -> F.Column:
-    """The place of a key in every filter."""
-    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).alias("slot")
+def slot(key: str, *salt: int) -> F.Column:
+    """The place of a key in every filter with the same salt."""
+    return F.pmod(F.xxhash64(key, *map(F.lit, salt)), F.lit(SLOTS)).alias("slot")
 
 
-def key_filter(keys: DataFrame, key: str) -> Broadcast:
+def key_filter(keys: DataFrame, key: str, *salt: int) -> Broadcast:
     """A small filter for rows that may have one of the keys, to use before a join.
 
     It holds a bit for each slot. Rows of other keys may pass, never the reverse,
     so the join that follows decides; large texts needn't be shuffled for it.
     """
-    place = keys.select((slot(key) + 1).alias("place"))
+    place = keys.select((slot(key, *salt) + 1).alias("place"))
     parts = place.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toArrow()
     bits = np.zeros((SLOTS // 32768, 4096), np.uint8)
     for part, some in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
@@ -71,3 +72,27 @@ def key_filter(keys: DataFrame, key: str) -> Broadcast:
 def may_hold(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Which slots are set in a filter."""
     return (bits[slots >> 3] >> (slots & 7) & 1).astype(bool)
+
+
+def may_be_among(keys: DataFrame, key: str, *salt: int) -> F.Column:
+    """True for every row whose key is among the given ones, and by chance for a few others."""
+    bits = key_filter(keys, key, *salt)
+
+    @F.arrow_udf("boolean")
+    def look_up(slots: pa.Array) -> pa.Array:
+        return pa.array(may_hold(bits.value, slots.to_numpy(zero_copy_only=False)))
+    return look_up(slot(key, *salt))
+
+
+def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose key isn't among those of ``dropped``; rows without a key stay.
+
+    A filter of these keys passes most rows that stay. A second one, of the keys that
+    the first takes for dropped ones by mistake, finds their rows, and only these are
+    joined. All other rows, texts included, are never shuffled.
+    """
+    dropped = stored(dropped.select(key).distinct(), "dropped")
+    doubtful = rows.where(may := may_be_among(dropped, key))
+    mistaken = doubtful.select(key).join(dropped, key, "left_anti")
+    rest = doubtful.where(may_be_among(mistaken, key, 1)).join(dropped, key, "left_anti")
+    return rows.where(~may).union(rest.select(*rows.columns))
