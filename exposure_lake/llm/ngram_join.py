@@ -120,7 +120,6 @@ def gram_frequencies(blocks: DataFrame, crowd: int) -> tuple[np.ndarray, int]:
     added = blocks.select("block", "counters").repartition("block").mapInArrow(add, "block int, counters binary").toArrow()
     for block, counters in zip(added["block"].to_pylist(), added["counters"], strict=True):
         total[block] = np.frombuffer(counters.as_buffer(), np.uint32)
-    del added, counters
     mean = total.mean()
     step = max(1, int(mean) // 256)
     total //= np.uint32(step)
